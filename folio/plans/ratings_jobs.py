@@ -262,3 +262,134 @@ def ratings_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
         hist.select("user_id", layouts.text_history(F.col("history")).alias("history")),
         f"{root}/export", "itemrating")
     return hist
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables (registered as views under their own
+# names) that state what the queries above return.  Tests compare each query
+# with its statement.
+
+USABLE_RATINGS_SQL = """
+SELECT user_id, item_id, rating, ts, batch FROM ratings
+WHERE rating BETWEEN 1.0 AND 5.0 AND ts IS NOT NULL
+"""
+
+RATING_PAIRS_SQL = """
+SELECT user_id, {'item_id': item_id, 'rating': rating} AS pair FROM ratings WHERE rating IS NOT NULL
+"""
+
+HEAVIEST_USER_RATINGS_SQL = """
+WITH top AS (SELECT user_id FROM ratings GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+SELECT item_id, rating FROM ratings WHERE user_id = (SELECT user_id FROM top) AND rating IS NOT NULL
+"""
+
+USER_HISTORIES_SQL = """
+SELECT user_id, count(*) AS n_ratings,
+       list({'item_id': item_id, 'rating': rating} ORDER BY item_id, rating) AS history
+FROM ratings WHERE rating IS NOT NULL GROUP BY user_id
+"""
+
+DISTINCT_USERS_SQL = "SELECT DISTINCT user_id FROM ratings"
+
+ITEM_COUNTS_SQL = """
+SELECT count(DISTINCT item_id) FILTER (WHERE rating IS NOT NULL) AS n_items,
+       count(DISTINCT item_id) AS n_items_all
+FROM ratings
+"""
+
+ITEM_INDEX_SQL = """
+SELECT item_id, CAST(row_number() OVER (ORDER BY item_id) - 1 AS INTEGER) AS item_idx
+FROM (SELECT DISTINCT item_id FROM ratings WHERE rating IS NOT NULL)
+"""
+
+ENCODED_RATINGS_SQL = f"""
+WITH idx AS ({ITEM_INDEX_SQL})
+SELECT r.user_id, r.item_id, idx.item_idx, r.rating
+FROM ratings r JOIN idx ON r.item_id = idx.item_id WHERE r.rating IS NOT NULL
+"""
+
+MATRIX_CELLS_SQL = f"""
+WITH idx AS ({ITEM_INDEX_SQL}),
+cells AS (SELECT user_id, item_id, max(rating) AS rating FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, item_id)
+SELECT c.user_id, c.item_id, idx.item_idx, CAST(trunc(c.rating) AS DOUBLE) AS rating
+FROM cells c JOIN idx ON c.item_id = idx.item_id
+"""
+
+SPARSE_MATRIX_SQL = f"""
+WITH cells AS ({MATRIX_CELLS_SQL}),
+width AS (SELECT count(DISTINCT item_id) AS n FROM ratings WHERE rating IS NOT NULL)
+SELECT user_id, CAST((SELECT n FROM width) AS INTEGER) AS size,
+       list(item_idx ORDER BY item_idx) AS indices, list(rating ORDER BY item_idx) AS "values"
+FROM cells GROUP BY user_id
+"""
+
+SORTED_RATINGS_SQL = "SELECT * FROM ratings ORDER BY user_id, item_id, rating NULLS FIRST"
+
+FIRST_HISTORY_SQL = f"SELECT * FROM ({USER_HISTORIES_SQL}) ORDER BY user_id LIMIT 1"
+
+TEXT_HISTORIES_SQL = """
+SELECT user_id, count(*) AS n_pairs,
+       list({'item_id': item_id, 'rating': printf('%.1f', rating)} ORDER BY item_id, rating) AS history
+FROM ratings WHERE rating IS NOT NULL GROUP BY user_id
+"""
+
+HISTORIES_IN_USER_ORDER_SQL = """
+SELECT user_id, count(*) AS n_pairs,
+       list({'item_id': item_id, 'rating': rating} ORDER BY item_id, rating) AS history
+FROM ratings WHERE rating IS NOT NULL GROUP BY user_id ORDER BY user_id
+"""
+
+HISTORY_LAYOUTS_SQL = f"""
+SELECT l.layout, h.user_id, h.n_pairs, h.history
+FROM (VALUES ('positional'), ('pair'), ('itemrating')) AS l(layout), ({TEXT_HISTORIES_SQL}) AS h
+"""
+
+MERGED_CATALOG_SQL = """
+SELECT DISTINCT item_id, false AS is_new FROM item_catalog
+UNION ALL
+SELECT DISTINCT item_id, true AS is_new FROM ratings WHERE item_id NOT IN (SELECT item_id FROM item_catalog)
+"""
+
+CATALOG_FIRST_BATCH_SQL = """
+SELECT DISTINCT item_id, CAST(NULL AS INTEGER) AS added_batch FROM item_catalog
+UNION ALL
+SELECT item_id, min(batch) AS added_batch FROM ratings
+WHERE item_id NOT IN (SELECT item_id FROM item_catalog) GROUP BY item_id
+"""
+
+# Valid record lines of the stored export: ``line_no, user_id, pairs`` (pairs of text).
+HISTORY_RECORDS_SQL = """
+SELECT line_no, json_extract_string(value, '$[0]') AS user_id,
+       TRY_CAST(json_extract(value, '$[1]') AS VARCHAR[][]) AS pairs
+FROM history_lines
+WHERE NOT regexp_full_match(value, '\\s*') AND json_valid(value)
+  AND json_type(value) = 'ARRAY' AND json_array_length(value) = 2
+  AND json_extract_string(value, '$[0]') IS NOT NULL
+  AND json_type(value, '$[0]') = 'VARCHAR'
+  AND TRY_CAST(json_extract(value, '$[1]') AS VARCHAR[][]) IS NOT NULL
+  AND list_bool_and(list_transform(TRY_CAST(json_extract(value, '$[1]') AS VARCHAR[][]),
+        lambda p: len(p) = 2 AND p[1] IS NOT NULL AND p[2] IS NOT NULL)) IS NOT false
+"""
+
+PARSED_HISTORIES_SQL = f"""
+SELECT user_id, len(h) AS n_pairs, h AS history FROM (
+  SELECT user_id, list_sort(list_transform(flatten(list(pairs)),
+         lambda p: {{'item_id': p[1], 'rating': p[2]}})) AS h
+  FROM ({HISTORY_RECORDS_SQL}) GROUP BY user_id)
+"""
+
+FLAT_HISTORY_PAIRS_SQL = f"""
+SELECT line_no, user_id, p[1] AS item_id, TRY_CAST(p[2] AS DOUBLE) AS rating
+FROM (SELECT line_no, user_id, unnest(pairs) AS p FROM ({HISTORY_RECORDS_SQL}))
+"""
+
+UPSERTED_HISTORIES_SQL = f"""
+WITH all_pairs AS (
+  SELECT user_id, item_id, rating FROM ({FLAT_HISTORY_PAIRS_SQL})
+  UNION ALL
+  SELECT user_id, item_id, rating FROM ratings WHERE rating IS NOT NULL
+)
+SELECT user_id, count(*) AS n_pairs,
+       list({{'item_id': item_id, 'rating': rating}} ORDER BY item_id, rating NULLS FIRST) AS history
+FROM all_pairs GROUP BY user_id
+"""

@@ -369,3 +369,120 @@ def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str |
                                        "n_test", "n_correct", "accuracy")
         results = r if results is None else results.unionByName(r)
     return results
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables (registered as views under their own
+# names) that state what the queries above return.  Tests compare each query
+# with its statement.
+
+USABLE_REVIEWS_SQL = """
+SELECT DISTINCT review_id, review_text, overall FROM reviews
+WHERE review_text IS NOT NULL AND overall IS NOT NULL
+"""
+
+SENTIMENT_LABELS_SQL = """
+SELECT DISTINCT review_id, CAST(trunc(overall) AS INTEGER) AS rating,
+       CAST(trunc(overall) >= 4 AS INTEGER) AS class_label
+FROM reviews WHERE overall IS NOT NULL
+"""
+
+SPACE_TOKENS_SQL = """
+SELECT DISTINCT review_id, string_split(review_text, ' ') AS tokens FROM reviews WHERE review_text IS NOT NULL
+"""
+
+TOKENS_WITHOUT_STOP_WORDS_SQL = """
+WITH s AS (SELECT list(word) AS stops FROM stop_words),
+r AS (SELECT DISTINCT review_id, review_text FROM reviews WHERE review_text IS NOT NULL)
+SELECT review_id, list_filter(string_split(review_text, ' '), lambda t: NOT list_contains(s.stops, lower(t))) AS tokens
+FROM r, s
+"""
+
+PREPARED_CORPUS_SQL = f"""
+WITH s AS (SELECT list(word) AS stops FROM stop_words), u AS ({USABLE_REVIEWS_SQL})
+SELECT review_id,
+       list_filter(string_split(review_text, ' '), lambda t: NOT list_contains(s.stops, lower(t))) AS tokens,
+       CAST(trunc(overall) AS INTEGER) AS rating, CAST(trunc(overall) >= 4 AS INTEGER) AS class_label
+FROM u, s
+"""
+
+WORD_TOKENS_SQL = """
+SELECT DISTINCT review_id, regexp_extract_all(lower(review_text), '[\\p{L}\\p{N}_]{2,}') AS words
+FROM reviews WHERE review_text IS NOT NULL
+"""
+
+ALL_REVIEWS_SQL = "SELECT DISTINCT review_id, reviewer_id, asin, review_text, overall FROM reviews"
+
+USABLE_WORDS_SQL = f"""
+SELECT review_id, regexp_extract_all(lower(review_text), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS words,
+       CAST(trunc(overall) >= 4 AS INTEGER) AS class_label
+FROM ({USABLE_REVIEWS_SQL})
+"""
+
+VOCABULARY_SQL = f"""
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_idx
+FROM (SELECT DISTINCT unnest(words) AS term FROM ({USABLE_WORDS_SQL}))
+"""
+
+TERM_COUNTS_SQL = f"""
+SELECT review_id, class_label, term, count(*) AS count
+FROM (SELECT review_id, class_label, unnest(words) AS term FROM ({USABLE_WORDS_SQL}))
+GROUP BY review_id, class_label, term
+"""
+
+BAG_OF_WORDS_SQL = f"""
+SELECT c.review_id, c.term, v.term_idx, c.count
+FROM ({TERM_COUNTS_SQL}) c JOIN ({VOCABULARY_SQL}) v ON c.term = v.term
+"""
+
+DOCUMENT_FREQUENCIES_SQL = f"""
+SELECT term, count(*) AS df, (SELECT count(*) FROM ({USABLE_WORDS_SQL})) AS n_docs
+FROM (SELECT DISTINCT review_id, unnest(words) AS term FROM ({USABLE_WORDS_SQL}))
+GROUP BY term
+"""
+
+TFIDF_SQL = f"""
+WITH d AS ({DOCUMENT_FREQUENCIES_SQL})
+SELECT c.review_id, c.term, c.count * ln((d.n_docs + 1.0) / (d.df + 1.0)) AS weight
+FROM ({TERM_COUNTS_SQL}) c JOIN d ON c.term = d.term
+"""
+
+TFIDF_L2_SQL = f"""
+WITH d AS ({DOCUMENT_FREQUENCIES_SQL}),
+raw AS (SELECT c.review_id, c.term, c.count * (ln((d.n_docs + 1.0) / (d.df + 1.0)) + 1.0) AS raw
+        FROM ({TERM_COUNTS_SQL}) c JOIN d ON c.term = d.term)
+SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight FROM raw
+"""
+
+MULTINOMIAL_MODEL_SQL = f"""
+WITH c AS ({TERM_COUNTS_SQL}),
+docs AS (SELECT class_label, count(*) AS n_c FROM ({USABLE_WORDS_SQL}) GROUP BY class_label),
+v AS (SELECT count(*) AS v FROM ({VOCABULARY_SQL})),
+s AS (SELECT class_label, term, sum(count) AS s FROM c GROUP BY class_label, term),
+tot AS (SELECT class_label, sum(s) AS t FROM s GROUP BY class_label),
+grid AS (SELECT docs.class_label, voc.term FROM docs, ({VOCABULARY_SQL}) voc)
+SELECT g.class_label, g.term,
+       ln((coalesce(s.s, 0) + 1.0) / (coalesce(tot.t, 0) + (SELECT v FROM v))) AS log_theta,
+       ln((docs.n_c + 1.0) / ((SELECT sum(n_c) FROM docs) + (SELECT count(*) FROM docs))) AS log_prior
+FROM grid g JOIN docs ON g.class_label = docs.class_label
+LEFT JOIN s ON s.class_label = g.class_label AND s.term = g.term
+LEFT JOIN tot ON tot.class_label = g.class_label
+"""
+
+NB_TERM_COUNTS_SQL = f"""
+WITH docs AS (SELECT class_label, count(*) AS class_docs FROM ({USABLE_WORDS_SQL}) GROUP BY class_label)
+SELECT c.class_label, c.term, sum(c.count) AS term_count, docs.class_docs
+FROM ({TERM_COUNTS_SQL}) c JOIN docs ON c.class_label = docs.class_label
+GROUP BY c.class_label, c.term, docs.class_docs
+"""
+
+STREAMED_NB_COUNTS_SQL = f"""
+WITH p AS ({PREPARED_CORPUS_SQL}),
+docs AS (SELECT class_label, count(*) AS class_docs FROM p GROUP BY class_label),
+t AS (SELECT class_label, lower(unnest(tokens)) AS term FROM p),
+s AS (SELECT class_label, term, count(*) AS term_count FROM t WHERE term <> '' GROUP BY class_label, term)
+SELECT s.class_label, s.term, s.term_count, docs.class_docs FROM s JOIN docs ON s.class_label = docs.class_label
+UNION ALL
+SELECT class_label, CAST(NULL AS VARCHAR), 0, class_docs FROM docs
+WHERE class_label NOT IN (SELECT class_label FROM s)
+"""

@@ -338,3 +338,49 @@ def mlp_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         F.col("n_correct").cast("long"),
         F.try_divide(F.col("n_correct").cast("double"), F.lit(float(n_test))).alias("accuracy"),
         F.lit(share).cast("double").alias("majority_share"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables (registered as views under their own
+# names) that state what the queries above return.  Tests compare each query
+# with its statement.
+
+VALID_POINTS_SQL = """
+SELECT DISTINCT point_id, CAST(features AS DOUBLE[]) AS features FROM points
+WHERE features IS NOT NULL AND len(features) = 8
+  AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+
+VALID_LABELED_POINTS_SQL = """
+SELECT DISTINCT point_id, label, CAST(features AS DOUBLE[]) AS features FROM labeled_points
+WHERE label IS NOT NULL AND features IS NOT NULL AND len(features) = 50
+  AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+
+EXPORTED_VECTORS_SQL = f"""
+SELECT 'points' AS kind, point_id, CAST(NULL AS INTEGER) AS label, features FROM ({VALID_POINTS_SQL})
+UNION ALL
+SELECT 'labeled' AS kind, point_id, label, features FROM ({VALID_LABELED_POINTS_SQL})
+"""
+
+LABELED_CELLS_SQL = f"""
+SELECT point_id, label, generate_subscripts(features, 1) - 1 AS feature, unnest(features) AS value
+FROM ({VALID_LABELED_POINTS_SQL})
+"""
+
+GAUSSIAN_MODEL_SQL = f"""
+WITH cells AS ({LABELED_CELLS_SQL}),
+n AS (SELECT count(*) AS n FROM ({VALID_LABELED_POINTS_SQL})),
+fl AS (SELECT 1e-9 * max(v) AS floor FROM (SELECT var_pop(value) AS v FROM cells GROUP BY feature)),
+cls AS (SELECT label, count(*) AS n_c FROM ({VALID_LABELED_POINTS_SQL}) GROUP BY label)
+SELECT c.label, CAST(c.feature AS INTEGER) AS feature, cls.n_c, ln(cls.n_c / (SELECT n FROM n)) AS log_prior,
+       avg(c.value) AS mean, var_pop(c.value) + (SELECT floor FROM fl) AS variance
+FROM cells c JOIN cls ON c.label = cls.label
+GROUP BY c.label, c.feature, cls.n_c
+"""
+
+GAUSSIAN_MOMENTS_SQL = f"""
+SELECT label, CAST(feature AS INTEGER) AS feature, count(*) AS n, avg(value) AS mean,
+       var_pop(value) * count(*) AS m2
+FROM ({LABELED_CELLS_SQL}) GROUP BY label, feature
+"""
