@@ -19,7 +19,7 @@ from folio.operators.sampling import chunk_rows as assign_chunks
 from folio.operators.sampling import sample_rows as bernoulli_sample
 from folio.operators.sampling import split_exact as exact_split
 from folio.operators.sampling import split_weighted
-from folio.session import new_work_dir
+from folio.session import materialise, new_work_dir
 from folio.sources import schemas
 from folio.sources.tables import clean_reviews, read_table, stop_word_list
 
@@ -216,7 +216,7 @@ def multinomial_nb_update(spark: SparkSession, data_dir: str, out_dir: str | Non
     logged, so folding a chunk again changes nothing.
     """
     root = _out(spark, out_dir, "nb-counts")
-    words = assign_chunks(_usable_words(spark, data_dir), n_chunks, seed)
+    words = materialise(assign_chunks(_usable_words(spark, data_dir), n_chunks, seed))
     terms = FoldedState(spark, f"{root}/terms", sum_merge(["class_label", "term"], ["term_count"]))
     docs = FoldedState(spark, f"{root}/docs", sum_merge(["class_label"], ["class_docs"]))
     for c in range(n_chunks):
@@ -253,11 +253,11 @@ def sentiment_hashed_nb(spark: SparkSession, data_dir: str, weights: list[float]
     fitted on training reviews over all ``buckets`` (a bucket unseen in training
     gets ln(N+1)); the model uses smoothing 1 and the smoothed prior.
     """
-    stemmed = stemmed_corpus(spark, data_dir)
+    stemmed = materialise(stemmed_corpus(spark, data_dir))
     if weights is None:
         weights = [9999.0, 1.0] if stemmed.count() >= SMALL_CORPUS else [0.8, 0.2]
     parts = split_weighted(stemmed, weights, seed, id_col="review_id")
-    tf = FT.hashing_tf(parts, buckets, keep=["class_label", "part"])
+    tf = materialise(FT.hashing_tf(parts, buckets, keep=["class_label", "part"]))
     train_docs = parts.filter("part = 0").select("review_id", "class_label")
     test_docs = parts.filter("part = 1").select("review_id", "class_label")
     n_train = train_docs.count()
@@ -281,16 +281,17 @@ def compare_nb_predictions(spark: SparkSession, data_dir: str, test_share: float
                            seed: int = 0) -> tuple[dict[str, DataFrame], int]:
     """Predictions of both models on the exact 70/30 split of vocabulary TF-IDF features."""
     stemmed = stemmed_corpus(spark, data_dir)
-    words = stemmed.select("review_id", "class_label",
-                           TX.word_tokens(F.array_join("stems", " ")).alias("words"))
+    words = materialise(stemmed.select("review_id", "class_label",
+                                       TX.word_tokens(F.array_join("stems", " ")).alias("words")))
     split = exact_split(words.select("review_id"), test_share, seed)
-    labelled = words.join(split, "review_id")
+    labelled = materialise(words.join(split, "review_id"))
     train_docs = labelled.filter(~F.col("is_test")).select("review_id", "class_label")
     test_docs = labelled.filter(F.col("is_test")).select("review_id", "class_label")
     counts = FT.term_counts(labelled, keep=["class_label", "is_test"])
     weights = FT.tfidf_l2(counts.select("review_id", "term", "count"), train_docs.select("review_id"))
-    feats = weights.join(counts.select("review_id", "term", "class_label", "is_test"), ["review_id", "term"]) \
-        .withColumnRenamed("weight", "value")
+    feats = materialise(
+        weights.join(counts.select("review_id", "term", "class_label", "is_test"), ["review_id", "term"])
+        .withColumnRenamed("weight", "value"))
     train_feats = feats.filter(~F.col("is_test"))
     test_feats = feats.filter(F.col("is_test")).select("review_id", "term", "value")
     vocab = train_feats.select("term").distinct()
@@ -332,15 +333,16 @@ def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str |
     stored after each chunk.
     """
     root = _out(spark, out_dir, "nb-incremental")
-    texts = TX.text_label_pairs(stemmed_corpus(spark, data_dir))
+    texts = materialise(TX.text_label_pairs(stemmed_corpus(spark, data_dir)))
     parts = split_weighted(texts, [0.9, 0.1], seed, id_col="review_id")
     chunked = assign_chunks(parts, n_chunks, seed).withColumn(
         "chunk", F.when(F.col("part") == 1, F.lit(n_chunks)).otherwise(F.col("chunk")))
     hashed = FT.hashing_vectorize(chunked, buckets, keep=["class_label", "chunk"])
-    docs = chunked.select("review_id", "chunk", "class_label")
+    docs = materialise(chunked.select("review_id", "chunk", "class_label"))
     weighted = FT.tfidf_per_chunk(hashed.select("review_id", F.col("bucket").alias("term"), "value"),
                                   docs.select("review_id", "chunk"), value_col="value")
-    feats = weighted.join(docs.select("review_id", "class_label"), "review_id").withColumnRenamed("weight", "value")
+    feats = materialise(
+        weighted.join(docs.select("review_id", "class_label"), "review_id").withColumnRenamed("weight", "value"))
 
     mult_state = FoldedState(spark, f"{root}/multinomial", sum_merge(["class_label", "term"], ["s"]))
     gauss_state = FoldedState(spark, f"{root}/gaussian", sum_merge(["class_label", "term"], ["s1", "s2"]))

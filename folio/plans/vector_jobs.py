@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from folio.functions.literals import literal_table
 from folio.operators import clustering as KM
 from folio.operators import naive_bayes as NB
 from folio.operators.incremental import FoldedState, moment_merge
 from folio.operators.neural import mlp_train, mlp_transform
 from folio.operators.sampling import chunk_rows, split_weighted as weighted_split
-from folio.session import new_work_dir
+from folio.session import materialise, new_work_dir
 from folio.sources import generators
 from folio.sources.tables import clean_labeled_points, clean_points, read_table
 
@@ -25,11 +25,7 @@ POINT_DIM = 8
 LABELED_DIM = 50
 MLP_LAYERS = [50, 50, 50, 50, 10]
 
-_CENTERS = T.StructType([
-    T.StructField("cluster", T.IntegerType()),
-    T.StructField("center", T.ArrayType(T.DoubleType())),
-    T.StructField("size", T.LongType()),
-])
+_CENTERS = [("cluster", "int"), ("center", "array<double>"), ("size", "bigint")]
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -53,7 +49,7 @@ def _centers_df(spark: SparkSession, centers: list[list[float]], sizes: list[int
     """Model-sized result table built from the collected centres."""
     rows = [(j, [float(x) for x in c], int(sizes[j]) if sizes is not None else None)
             for j, c in enumerate(centers)]
-    df = spark.createDataFrame(rows, _CENTERS)
+    df = literal_table(spark, rows, _CENTERS)
     if cost is not None:
         df = df.withColumn("cost", F.lit(float(cost)))
     if method is not None:
@@ -142,8 +138,8 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
 
 def kmeans_plus_plus(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
     draws = KM.kmeans_plus_plus(_frame(spark, data_dir), k, [seed], POINT_DIM)[0]
-    schema = "draw int, point_id bigint, features array<double>"
-    return spark.createDataFrame([(i, pid, x) for i, (pid, x) in enumerate(draws)], schema)
+    schema = [("draw", "int"), ("point_id", "bigint"), ("features", "array<double>")]
+    return literal_table(spark, [(i, pid, x) for i, (pid, x) in enumerate(draws)], schema)
 
 
 def best_of(frame: DataFrame, k: int, restarts: int = 10, tol: float = 1e-4,
@@ -212,7 +208,8 @@ def minibatch_cost_trace(spark: SparkSession, data_dir: str, k: int = 4, n_chunk
     for c, absorbed, cost in trace:
         running += cost
         rows.append((c, absorbed, cost, running))
-    return spark.createDataFrame(rows, "chunk int, points_absorbed long, chunk_cost double, running_cost double")
+    return literal_table(spark, rows, [("chunk", "int"), ("points_absorbed", "bigint"),
+                                       ("chunk_cost", "double"), ("running_cost", "double")])
 
 
 def compare_clusterings(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4) -> DataFrame:
@@ -279,7 +276,7 @@ def gaussian_nb_update(spark: SparkSession, data_dir: str, out_dir: str | None =
                        n_chunks: int = 10, seed: int = 0) -> DataFrame:
     """Fold labelled points chunk by chunk into stored (label, feature) count, mean and m2."""
     root = _out(spark, out_dir, "gaussian-state")
-    points = chunk_rows(valid_labeled(spark, data_dir), n_chunks, seed, id_col="point_id")
+    points = materialise(chunk_rows(valid_labeled(spark, data_dir), n_chunks, seed, id_col="point_id"))
     state = FoldedState(spark, root, moment_merge(["label", "feature"]))
     for c in range(n_chunks):
         state.fold(str(c), NB.dense_moments(points.filter(F.col("chunk") == c)))

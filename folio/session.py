@@ -64,3 +64,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialise(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used after an expensive stage that several later actions read: it cuts the
+    lineage (later actions do not recompute the stage) and, unlike a cache, it
+    survives the loss of an executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
