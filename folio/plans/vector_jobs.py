@@ -239,7 +239,7 @@ def kmeans_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     frame = KM.coordinate_frame(points.usable, POINT_DIM)
     init = [x for _, x in KM.kmeans_plus_plus(frame, k, [seed], POINT_DIM)[0]]
     res = KM.kmeans_lloyd(frame, init, POINT_DIM, 100)
-    out = _centers_df(spark, res.centers, res.sizes, res.cost)
+    out = _centers_df(spark, res.centers, res.final_sizes, res.cost)
     out.write.mode("overwrite").parquet(f"{root}/report")
     return out
 
