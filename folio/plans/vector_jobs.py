@@ -142,12 +142,17 @@ def kmeans_plus_plus(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
     return literal_table(spark, [(i, pid, x) for i, (pid, x) in enumerate(draws)], schema)
 
 
+def seeded_runs(frame: DataFrame, k: int, seeds: list[int], tol: float = 1e-4,
+                max_rounds: int = 100) -> list[KM.KMeansResult]:
+    """One k-means run per seed (k-means++ start), all runs sharing each pass over the points."""
+    inits = [[x for _, x in draws] for draws in KM.kmeans_plus_plus(frame, k, seeds, POINT_DIM)]
+    return KM.kmeans_multi(frame, inits, POINT_DIM, max_rounds, tol)
+
+
 def best_of(frame: DataFrame, k: int, restarts: int = 10, tol: float = 1e-4,
             max_rounds: int = 100, first_seed: int = 0) -> KM.KMeansResult:
-    """Lowest-cost run of ``restarts`` k-means++ seeded runs, all sharing each pass."""
-    seeds = list(range(first_seed, first_seed + restarts))
-    inits = [[x for _, x in draws] for draws in KM.kmeans_plus_plus(frame, k, seeds, POINT_DIM)]
-    runs = KM.kmeans_multi(frame, inits, POINT_DIM, max_rounds, tol)
+    """Lowest-cost run of ``restarts`` k-means++ seeded runs."""
+    runs = seeded_runs(frame, k, list(range(first_seed, first_seed + restarts)), tol, max_rounds)
     return min(runs, key=lambda r: r.cost)
 
 
@@ -215,9 +220,10 @@ def minibatch_cost_trace(spark: SparkSession, data_dir: str, k: int = 4, n_chunk
 def compare_clusterings(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4) -> DataFrame:
     """Single-run, best-of-ten and mini-batch k-means on the same points, side by side."""
     frame = _frame(spark, data_dir)
-    single = KM.kmeans_multi(frame, [[x for _, x in KM.kmeans_plus_plus(frame, k, [1], POINT_DIM)[0]]],
-                             POINT_DIM, 100)[0]
-    best = best_of(frame, k, 10)
+    seeds = list(range(10))
+    runs = seeded_runs(frame, k, seeds)
+    single = runs[seeds.index(1)]
+    best = min(runs, key=lambda r: r.cost)
     mb_centers, _, _ = minibatch_trace(frame, k)
     _, mb_cost = KM.cost(frame, mb_centers)
     out = (

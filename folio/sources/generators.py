@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 from folio.functions.random import hashed_uniform
 
 
-def normal(seed: int, stream: str, id_col: str = "point_id") -> Column:
-    """Standard normal per row via Box-Muller on two hashed uniforms."""
-    u1 = hashed_uniform(seed, stream + ":a", id_col)
-    u2 = hashed_uniform(seed, stream + ":b", id_col)
+def normal(seed: int, stream: str, *ids: Column | str) -> Column:
+    """Standard normal per row (and per extra id, e.g. a coordinate index) via Box-Muller."""
+    ids = ids or ("point_id",)
+    u1 = hashed_uniform(seed, stream + ":a", *ids)
+    u2 = hashed_uniform(seed, stream + ":b", *ids)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
-def blob_center(seed: int, blob: Column, j: int, box: tuple[float, float]) -> Column:
-    """Coordinate j of a blob's centre: uniform in the box, a hash of (seed, blob) only."""
-    u = hashed_uniform(seed, f"center{j}", blob)
+def blob_center(seed: int, blob: Column, j: Column, box: tuple[float, float]) -> Column:
+    """Coordinate j of a blob's centre: uniform in the box, a hash of (seed, blob, j) only."""
+    u = hashed_uniform(seed, "center", blob, j)
     return F.lit(box[0]) + F.lit(box[1] - box[0]) * u
 
 
@@ -38,13 +39,16 @@ def generate_blobs(spark: SparkSession, n: int, dim: int = 8, k: int = 4, std: f
     """``point_id, blob, features``: blob = point_id mod k; centre plus N(0, std^2) noise.
 
     Centres are uniform in ``box`` per coordinate and derived from (seed, blob),
-    so any number of centres and dimensions costs nothing on the driver.
+    so any number of centres and dimensions costs nothing on the driver.  The
+    coordinates are one lambda over the coordinate index, so the expression
+    stays the same size for any dimension.
     """
     base = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
     df = base.select(F.col("id").alias("point_id"), (F.col("id") % k).cast("int").alias("blob"))
-    coords = [blob_center(seed, F.col("blob"), j, box) + F.lit(std) * normal(seed, f"blob{j}")
-              for j in range(dim)]
-    return df.select("point_id", "blob", F.array(*coords).alias("features"))
+    coords = F.transform(
+        F.sequence(F.lit(0), F.lit(dim - 1)),
+        lambda j: blob_center(seed, F.col("blob"), j, box) + F.lit(std) * normal(seed, "blob", F.col("point_id"), j))
+    return df.select("point_id", "blob", coords.alias("features"))
 
 
 def generate_classification(spark: SparkSession, n: int, n_features: int = 50, n_classes: int = 10,
@@ -72,7 +76,7 @@ def generate_classification(spark: SparkSession, n: int, n_features: int = 50, n
     base = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
     df = base.select(F.col("id").alias("point_id"),
                      (F.col("id") % n_clusters).cast("int").alias("_cl"))
-    df = df.withColumns({f"_z{i}": normal(seed, f"z{i}") for i in range(n_informative)})
+    df = df.withColumns({f"_z{i}": normal(seed, f"z{i}", "point_id") for i in range(n_informative)})
     informative = []
     for j in range(n_informative):
         value = F.element_at(v_flat, F.col("_cl") * n_informative + (j + 1))
@@ -80,8 +84,9 @@ def generate_classification(spark: SparkSession, n: int, n_features: int = 50, n
             a_ij = F.element_at(a_flat, F.col("_cl") * (n_informative * n_informative) + (i * n_informative + j + 1))
             value = value + F.col(f"_z{i}") * a_ij
         informative.append(value)
-    noise = [normal(seed, f"noise{j}") for j in range(n_features - n_informative)]
+    noise = F.transform(F.sequence(F.lit(0), F.lit(n_features - n_informative - 1)),
+                        lambda j: normal(seed, "noise", F.col("point_id"), j))
     true_label = (F.col("_cl") % n_classes).cast("int")
     flipped = F.floor(hashed_uniform(seed, "flip_label", "point_id") * n_classes).cast("int")
     label = F.when(hashed_uniform(seed, "flip", "point_id") < F.lit(flip_y), flipped).otherwise(true_label)
-    return df.select("point_id", label.alias("label"), F.array(*informative, *noise).alias("features"))
+    return df.select("point_id", label.alias("label"), F.concat(F.array(*informative), noise).alias("features"))
