@@ -143,6 +143,54 @@ def approx_raters_per_batch(spark: SparkSession, data_dir: str, rsd: float = 0.0
         F.count(F.lit(1)).alias("n_rows"))
 
 
+def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rated rows, distinct items, mean / lowest / highest rating and the rating time span.
+
+    One grouped aggregate with map-side partial aggregation; the distinct-item
+    count is planned as a (user, item) pre-aggregation, so a heavy user is spread
+    over many tasks before its single result row is formed.
+    """
+    return R.rated(_ratings(spark, data_dir)).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("item_id").alias("n_items"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated item: rated rows, distinct raters and mean rating, with the catalogue's title
+    and shelf and whether the catalogue holds the item.
+
+    Ratings are aggregated before the catalogue join, so the join sees one row
+    per item however popular the item is.
+    """
+    stats = R.rated(_ratings(spark, data_dir)).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+    )
+    catalog = read_table(spark, data_dir, "item_catalog").select(
+        "item_id", "title", "category", F.lit(True).alias("in_catalog"))
+    return stats.join(catalog, "item_id", "left").select(
+        "item_id", "n_ratings", "n_users", "mean_rating", "title", "category",
+        F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"))
+
+
+def category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated rows, distinct items and mean rating per catalogue shelf; items without a shelf
+    (missing from the catalogue or with no category) are reported under a null shelf."""
+    items = item_popularity(spark, data_dir)
+    return items.groupBy("category").agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_items"),
+        (F.sum(F.col("mean_rating") * F.col("n_ratings")) / F.sum("n_ratings")).alias("mean_rating"),
+    )
+
+
 # ------------------------------------------------------------------ end-to-end jobs
 
 
@@ -393,3 +441,22 @@ SELECT user_id, count(*) AS n_pairs,
        list({{'item_id': item_id, 'rating': rating}} ORDER BY item_id, rating NULLS FIRST) AS history
 FROM all_pairs GROUP BY user_id
 """
+
+USER_RATING_STATS_SQL = """
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT item_id) AS n_items, avg(rating) AS mean_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ratings WHERE rating IS NOT NULL GROUP BY user_id
+"""
+
+ITEM_POPULARITY_SQL = """
+WITH s AS (SELECT item_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
+           FROM ratings WHERE rating IS NOT NULL GROUP BY item_id)
+SELECT s.item_id, s.n_ratings, s.n_users, s.mean_rating, c.title, c.category, c.item_id IS NOT NULL AS in_catalog
+FROM s LEFT JOIN item_catalog c ON s.item_id = c.item_id
+"""
+
+CATEGORY_RATINGS_SQL = """
+SELECT c.category, count(*) AS n_ratings, count(DISTINCT r.item_id) AS n_items, avg(r.rating) AS mean_rating
+FROM ratings r LEFT JOIN item_catalog c ON r.item_id = c.item_id
+WHERE r.rating IS NOT NULL GROUP BY c.category
+"""

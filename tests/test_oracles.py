@@ -30,6 +30,9 @@ CASES = [
     (R.flatten_histories, R.FLAT_HISTORY_PAIRS_SQL),
     (R.merge_user_histories, R.UPSERTED_HISTORIES_SQL),
     (R.ratings_store_upsert, R.UPSERTED_HISTORIES_SQL),
+    (R.user_rating_stats, R.USER_RATING_STATS_SQL),
+    (R.item_popularity, R.ITEM_POPULARITY_SQL),
+    (R.category_ratings, R.CATEGORY_RATINGS_SQL),
     (T.load_reviews, T.USABLE_REVIEWS_SQL),
     (T.label_sentiment, T.SENTIMENT_LABELS_SQL),
     (T.tokenize, T.SPACE_TOKENS_SQL),
@@ -61,7 +64,7 @@ def test_matches_sql(spark, sf001, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0] in (
     R.load_ratings, R.user_histories, R.count_items, R.item_index, R.ratings_to_matrix, R.parse_history_lines,
-    R.merge_user_histories, R.merge_item_catalog, T.load_reviews, T.label_sentiment, T.prepare_review_corpus,
+    R.merge_user_histories, R.merge_item_catalog, R.item_popularity, R.category_ratings, T.load_reviews, T.label_sentiment, T.prepare_review_corpus,
     T.tfidf_l2, T.multinomial_nb_fit, V.load_points, V.load_labeled_points, V.gaussian_nb_fit)]
 
 
