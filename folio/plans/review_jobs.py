@@ -36,7 +36,7 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """``review_id, review_text, overall``, one row per review id (rows sharing an id are copies)."""
-    return _reviews(spark, data_dir).select("review_id", "review_text", "overall").dropDuplicates(["review_id"])
+    return _reviews(spark, data_dir).select("review_id", "review_text", "overall").distinct()
 
 
 def usable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def text_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 1.0, seed: int = 5) -> DataFrame:
     reviews = _reviews(spark, data_dir).select(
-        "review_id", "reviewer_id", "asin", "review_text", "overall").dropDuplicates(["review_id"])
+        "review_id", "reviewer_id", "asin", "review_text", "overall").distinct()
     return bernoulli_sample(reviews, fraction, seed)
 
 

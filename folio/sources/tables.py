@@ -70,8 +70,8 @@ def clean_reviews(reviews: DataFrame) -> Loaded:
     """One row per usable review_id with the fields the learners use.
 
     Rows sharing a review_id are copies of one review, so duplicates are removed
-    with a keyed aggregate (partial aggregation on the map side keeps the shuffle
-    at one row per id per partition).
+    with ``distinct`` on the projected columns: a hash aggregate with map-side
+    partial aggregation, which never sorts the review text.
     """
     reason = (
         F.when(F.col("review_text").isNull(), F.lit("null_review_text"))
@@ -79,8 +79,7 @@ def clean_reviews(reviews: DataFrame) -> Loaded:
     )
     split = _split(reviews, reason)
     usable = (
-        split.usable.select("review_id", "review_text", "overall")
-        .dropDuplicates(["review_id"])
+        split.usable.select("review_id", "review_text", "overall").distinct()
     )
     return Loaded(usable, split.quarantined)
 
@@ -90,9 +89,12 @@ def load_reviews(spark: SparkSession, data_dir: str) -> Loaded:
 
 
 def clean_points(points: DataFrame, dim: int = 8) -> Loaded:
-    """One row per point_id whose features hold exactly ``dim`` finite values."""
+    """One row per point_id whose features hold exactly ``dim`` finite values.
+
+    Rows sharing a point_id are copies, so ``distinct`` removes the repeats.
+    """
     split = _split(points, vector_reason(F.col("features"), dim))
-    return Loaded(split.usable.dropDuplicates(["point_id"]), split.quarantined)
+    return Loaded(split.usable.distinct(), split.quarantined)
 
 
 def load_points(spark: SparkSession, data_dir: str, dim: int = 8) -> Loaded:
@@ -107,7 +109,7 @@ def clean_labeled_points(points: DataFrame, dim: int = 50) -> Loaded:
     reason = F.when(F.col("label").isNull(), F.lit("unlabelled")).otherwise(
         vector_reason(F.col("features"), dim))
     split = _split(points, reason)
-    return Loaded(split.usable.dropDuplicates(["point_id"]), split.quarantined)
+    return Loaded(split.usable.distinct(), split.quarantined)
 
 
 def load_labeled_points(spark: SparkSession, data_dir: str, dim: int = 50) -> Loaded:
