@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.operators.ranking import dense_index
+from folio.session import materialise
 
 # A key with more rows than this is nested in sub-groups.  At least this many rows,
 # or a thousandth of all rows, so at most about a thousand keys can ever be hot.
@@ -46,11 +47,16 @@ def hot_keys(long_df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS,
              share: float = HOT_KEY_SHARE) -> list:
     """Keys holding more than ``max(min_rows, share * total)`` rows.
 
-    The threshold bounds the result to at most ``1 / share`` keys, so the list is
-    safe to bring to the driver and ship back as a literal.
+    One pass over the rows builds the per-key counts (partially aggregated on the
+    map side), which are materialised; the total and the hot keys are then read
+    from that much smaller table.  The threshold bounds the result to at most
+    ``1 / share`` keys, so the list is safe to bring to the driver and ship back
+    as a literal.
     """
-    limit = max(min_rows, int(share * long_df.count()))
-    hot = long_df.groupBy(key).count().filter(F.col("count") > limit).select(key)
+    counts = materialise(long_df.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).collect()[0][0] or 0
+    limit = max(min_rows, int(share * total))
+    hot = counts.filter(F.col("n") > limit).select(key)
     return [r[0] for r in hot.limit(int(1 / share) + 1).collect()]
 
 

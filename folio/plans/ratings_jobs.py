@@ -286,10 +286,12 @@ def merge_user_histories(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def ratings_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          batches: list[int] | None = None) -> DataFrame:
-    """Apply rating batches one by one to the history store and the item catalogue, then export.
+    """Apply rating batches to the history store and the item catalogue, then export.
 
-    Re-running resumes after the last recorded batch; replaying a batch changes nothing.
-    The export is one ``{user, itemrating}`` JSON line per user.
+    All batches not yet recorded are applied in one partitioned write per table
+    (each batch is its own partition, so the result is the same as applying them
+    one by one).  Re-running resumes after the recorded batches; replaying a batch
+    changes nothing.  The export is one ``{user, itemrating}`` JSON line per user.
     """
     root = _out(spark, out_dir, "ratings-store")
     ratings = _ratings(spark, data_dir)
@@ -299,12 +301,9 @@ def ratings_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     parse_lines(read_table(spark, data_dir, "history_lines")).rejected \
         .write.mode("overwrite").parquet(f"{root}/rejected_lines")
     wanted = batches or [r[0] for r in ratings.select("batch").distinct().orderBy("batch").collect()]
-    done = store.applied_batches()
-    for b in sorted(wanted):
-        if b in done:
-            continue
-        catalog.add_batch(ratings, b)
-        store.apply(ratings, [b])
+    pending = sorted(set(wanted) - store.applied_batches())
+    catalog.add_batches(ratings, pending)
+    store.apply(ratings, pending)
     hist = store.histories()
     layouts.write_history_layout(
         hist.select("user_id", layouts.text_history(F.col("history")).alias("history")),

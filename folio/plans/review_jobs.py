@@ -344,13 +344,13 @@ def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str |
     feats = materialise(
         weighted.join(docs.select("review_id", "class_label"), "review_id").withColumnRenamed("weight", "value"))
 
-    mult_state = FoldedState(spark, f"{root}/multinomial", sum_merge(["class_label", "term"], ["s"]))
-    gauss_state = FoldedState(spark, f"{root}/gaussian", sum_merge(["class_label", "term"], ["s1", "s2"]))
+    # The multinomial model needs per (class, term) value sums, the Gaussian one those
+    # sums and the sums of squares: one state table serves both.
+    term_state = FoldedState(spark, f"{root}/terms", sum_merge(["class_label", "term"], ["s1", "s2"]))
     doc_state = FoldedState(spark, f"{root}/docs", sum_merge(["class_label"], ["n"]))
     for c in range(n_chunks):
         part = feats.filter(F.col("chunk") == c)
-        mult_state.fold(str(c), NB.multinomial_sums(part))
-        gauss_state.fold(str(c), NB.moments(part))
+        term_state.fold(str(c), NB.moments(part))
         doc_state.fold(str(c), docs.filter(F.col("chunk") == c).groupBy("class_label")
                        .agg(F.count(F.lit(1)).alias("n")))
     doc_counts = {r[0]: r[1] for r in doc_state.state().collect()} if doc_state.state() is not None else {}
@@ -362,10 +362,11 @@ def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str |
         if not doc_counts:
             pred = test_docs.select("review_id", F.lit(None).cast("int").alias("prediction"), "class_label")
         elif name == "multinomial":
-            model = NB.multinomial_model(mult_state.state(), doc_counts, vocab, 1.0, "empirical", classes=[0, 1])
+            sums = term_state.state().select("class_label", "term", F.col("s1").alias("s"))
+            model = NB.multinomial_model(sums, doc_counts, vocab, 1.0, "empirical", classes=[0, 1])
             pred = NB.multinomial_predict(model, test_feats, test_docs)
         else:
-            table, info = NB.gaussian_model(gauss_state.state(), doc_counts, buckets, classes=[0, 1])
+            table, info = NB.gaussian_model(term_state.state(), doc_counts, buckets, classes=[0, 1])
             pred = NB.gaussian_predict(table, info, test_feats, test_docs)
         r = _accuracy_row(pred).select(F.lit(name).alias("model"), F.lit(n_chunks).alias("n_chunks"),
                                        "n_test", "n_correct", "accuracy")
