@@ -64,6 +64,7 @@ def flatten_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rated row keyed by user with its (item_id, rating) pair; timestamp and batch dropped."""
     return R.rating_pairs(_ratings(spark, data_dir))
 
 
@@ -77,18 +78,22 @@ def lookup_user(spark: SparkSession, data_dir: str, user_id: str | None = None)
 
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has each user rated: ``user_id, n_ratings, history`` with pairs sorted by item then rating."""
     return R.user_histories(_ratings(spark, data_dir))
 
 
 def user_histories_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histories of :func:`user_histories`, returned in ascending user order."""
     return R.user_histories_sorted(_ratings(spark, data_dir))
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user id that occurs in the ratings, whatever the rating."""
     return R.distinct_users(_ratings(spark, data_dir))
 
 
 def count_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct items over rated rows (the matrix width) and over all rows."""
     return R.count_items(_ratings(spark, data_dir))
 
 
@@ -100,24 +105,29 @@ def item_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def encode_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated row with the dictionary number of its item."""
     ratings = _ratings(spark, data_dir)
     return R.encode_items(ratings, R.item_index(ratings))
 
 
 def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form user x item matrix: one cell per (user, item), the truncated highest rating."""
     ratings = _ratings(spark, data_dir)
     return R.user_item_cells(ratings, R.item_index(ratings))
 
 
 def sort_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rating rows in ascending (user, item, rating) order, null ratings first."""
     return R.sort_by_user(_ratings(spark, data_dir))
 
 
 def first_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the smallest user id that has a rating."""
     return R.first_history(_ratings(spark, data_dir))
 
 
 def chunk_users(spark: SparkSession, data_dir: str, n_chunks: int = 100, seed: int = 0) -> DataFrame:
+    """Every user with its chunk (a hash of seed and user id) and its row count."""
     return assign_user_chunks(_ratings(spark, data_dir), n_chunks, seed)
 
 
@@ -311,7 +321,7 @@ def ratings_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     return hist
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB statements over the input tables (registered as views under their own
 # names) that state what the queries above return.  Tests compare each query
 # with its statement.

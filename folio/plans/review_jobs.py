@@ -40,6 +40,7 @@ def _distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with text and a star rating, one row per review id."""
     return clean_reviews(_reviews(spark, data_dir)).usable
 
 
@@ -66,48 +67,59 @@ def _usable_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable reviews: ``review_id, review_text, overall``, text kept exactly as stored."""
     return usable_reviews(spark, data_dir)
 
 
 def reviews_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows set aside by :func:`load_reviews`, with the reason."""
     return clean_reviews(_reviews(spark, data_dir)).quarantined
 
 
 def label_sentiment(spark: SparkSession, data_dir: str, threshold: int = 4) -> DataFrame:
+    """Truncated star rating and positive/negative label for every review with a rating."""
     return TX.label_sentiment(_distinct_reviews(spark, data_dir), threshold)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review text split at single spaces, empty tokens kept."""
     return TX.tokenize(_distinct_reviews(spark, data_dir))
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space tokens minus those whose lower-case form is a stop word."""
     return TX.remove_stopwords(tokenize(spark, data_dir), stop_word_list(spark, data_dir))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased word tokens of two or more letters, digits or underscores."""
     return TX.tokenize_words(_distinct_reviews(spark, data_dir))
 
 
 def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lower-cased corpus tokens with their Porter stem and number of occurrences."""
     return TX.token_stems(corpus(spark, data_dir))
 
 
 def text_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stemmed review as one space-joined text with its label."""
     return TX.text_label_pairs(stemmed_corpus(spark, data_dir))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 1.0, seed: int = 5) -> DataFrame:
+    """A Bernoulli sample of the distinct reviews decided by seed and review id."""
     reviews = _reviews(spark, data_dir).select(
         "review_id", "reviewer_id", "asin", "review_text", "overall").distinct()
     return bernoulli_sample(reviews, fraction, seed)
 
 
 def split_exact(spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = 0) -> DataFrame:
+    """Prepared reviews with ``is_test`` true for exactly ceil(share x n) of them."""
     return exact_split(corpus(spark, data_dir).select("review_id"), test_share, seed)
 
 
 def chunk_rows(spark: SparkSession, data_dir: str, n_chunks: int = 9, seed: int = 0) -> DataFrame:
+    """Prepared reviews cut into equal-weight random chunks."""
     return assign_chunks(corpus(spark, data_dir).select("review_id"), n_chunks, seed)
 
 
@@ -129,6 +141,7 @@ def prepare_review_corpus(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def read_prepared_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Read a prepared-corpus folder back into ``review_id, tokens, rating, class_label``."""
     raw = spark.read.schema(schemas.TOKENIZED_REVIEW).json(path)
     return raw.select("review_id", F.col("reviewText").alias("tokens"), "rating",
                       F.col("classLabel").alias("class_label"))
@@ -150,37 +163,45 @@ def stem_review_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All words of the usable reviews numbered 0..V-1 in code-point order."""
     return FT.fit_vocabulary(_usable_words(spark, data_dir))
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each vocabulary word in each usable review."""
     words = _usable_words(spark, data_dir)
     return FT.bag_of_words(words, FT.fit_vocabulary(words))
 
 
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews containing each word, with the number of usable reviews."""
     return FT.document_frequencies(_usable_words(spark, data_dir))
 
 
 def hashing_tf(spark: SparkSession, data_dir: str, buckets: int = FT.HASH_BUCKETS_SMALL) -> DataFrame:
+    """Stems per review counted into a small number of hash buckets."""
     return FT.hashing_tf(stemmed_corpus(spark, data_dir), buckets)
 
 
 def hashing_vectorize(spark: SparkSession, data_dir: str, buckets: int = FT.HASH_BUCKETS_LARGE) -> DataFrame:
+    """Unit-length signed-hash vectors (2^18 buckets) of the stemmed review texts."""
     return FT.hashing_vectorize(text_label_pairs(spark, data_dir), buckets)
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts weighted by ln((N+1)/(df+1)) with N and df over all usable reviews."""
     words = _usable_words(spark, data_dir)
     return FT.tfidf(FT.term_counts(words), words.select("review_id"))
 
 
 def tfidf_l2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts weighted by ln((N+1)/(df+1)) + 1, each review scaled to unit length."""
     words = _usable_words(spark, data_dir)
     return FT.tfidf_l2(FT.term_counts(words), words.select("review_id"))
 
 
 def tfidf_per_chunk(spark: SparkSession, data_dir: str, n_chunks: int = 9, seed: int = 0) -> DataFrame:
+    """Smoothed, unit-length TF-IDF with N and df taken inside each random chunk."""
     words = _usable_words(spark, data_dir)
     chunks = assign_chunks(corpus(spark, data_dir).select("review_id"), n_chunks, seed)
     return FT.tfidf_per_chunk(FT.term_counts(words), chunks).select("review_id", "chunk", "term", "weight")
@@ -201,6 +222,7 @@ def multinomial_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multinomial_nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multinomial naive Bayes fitted on all usable reviews, predicting each of them."""
     words = _usable_words(spark, data_dir)
     feats = _count_features(words)
     docs = words.select("review_id", "class_label")
@@ -374,7 +396,7 @@ def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str |
     return results
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB statements over the input tables (registered as views under their own
 # names) that state what the queries above return.  Tests compare each query
 # with its statement.

@@ -33,10 +33,12 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def valid_points(spark: SparkSession, data_dir: str, dim: int = POINT_DIM) -> DataFrame:
+    """Point vectors with exactly ``dim`` finite values, one row per point id."""
     return clean_points(read_table(spark, data_dir, "points"), dim).usable
 
 
 def valid_labeled(spark: SparkSession, data_dir: str, dim: int = LABELED_DIM) -> DataFrame:
+    """Labelled vectors with a label and exactly ``dim`` finite values, one row per point id."""
     return clean_labeled_points(read_table(spark, data_dir, "labeled_points"), dim).usable
 
 
@@ -61,18 +63,22 @@ def _centers_df(spark: SparkSession, centers: list[list[float]], sizes: list[int
 
 
 def load_points(spark: SparkSession, data_dir: str, dim: int = POINT_DIM) -> DataFrame:
+    """Valid, distinct point vectors."""
     return valid_points(spark, data_dir, dim)
 
 
 def points_quarantine(spark: SparkSession, data_dir: str, dim: int = POINT_DIM) -> DataFrame:
+    """Point rows set aside by :func:`load_points`, with the reason."""
     return clean_points(read_table(spark, data_dir, "points"), dim).quarantined
 
 
 def load_labeled_points(spark: SparkSession, data_dir: str, dim: int = LABELED_DIM) -> DataFrame:
+    """Valid, distinct labelled vectors."""
     return valid_labeled(spark, data_dir, dim)
 
 
 def labeled_points_quarantine(spark: SparkSession, data_dir: str, dim: int = LABELED_DIM) -> DataFrame:
+    """Labelled rows set aside by :func:`load_labeled_points` (unlabelled apart from malformed)."""
     return clean_labeled_points(read_table(spark, data_dir, "labeled_points"), dim).quarantined
 
 
@@ -86,6 +92,7 @@ def dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_weighted(spark: SparkSession, data_dir: str, weights: list[float] | None = None,
                    seed: int = 0) -> DataFrame:
+    """Each valid labelled point with its part (0 for 60%, 1 for 40% by default)."""
     return weighted_split(valid_labeled(spark, data_dir), weights or [0.6, 0.4], seed).select("point_id", "part")
 
 
@@ -132,11 +139,13 @@ def fitted_centers(spark: SparkSession, data_dir: str, k: int = 4,
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Centres and sizes of k-means started from the k points with the smallest ids."""
     res = fitted_centers(spark, data_dir, k)
     return _centers_df(spark, res.centers, res.sizes)
 
 
 def kmeans_plus_plus(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
+    """k starting centres drawn by k-means++ seeding."""
     draws = KM.kmeans_plus_plus(_frame(spark, data_dir), k, [seed], POINT_DIM)[0]
     schema = [("draw", "int"), ("point_id", "bigint"), ("features", "array<double>")]
     return literal_table(spark, [(i, pid, x) for i, (pid, x) in enumerate(draws)], schema)
@@ -157,16 +166,19 @@ def best_of(frame: DataFrame, k: int, restarts: int = 10, tol: float = 1e-4,
 
 
 def kmeans_best_of(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 10) -> DataFrame:
+    """The lowest-cost of ten k-means++ seeded runs: centres, sizes and cost."""
     best = best_of(_frame(spark, data_dir), k, restarts)
     return _centers_df(spark, best.centers, best.sizes, best.cost)
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Each valid point's nearest centre of :func:`kmeans_fit` and its squared distance."""
     frame = _frame(spark, data_dir)
     return KM.assign(frame, fitted_centers(spark, data_dir, k, frame).centers)
 
 
 def kmeans_cost(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Number of valid points and their total squared distance to the nearest fitted centre."""
     frame = _frame(spark, data_dir)
     centers = fitted_centers(spark, data_dir, k, frame).centers
     _, d2 = KM.nearest(centers)
@@ -174,6 +186,7 @@ def kmeans_cost(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
 
 
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Fitted centres in long form, one row per (cluster, dimension)."""
     res = fitted_centers(spark, data_dir, k)
     return _centers_df(spark, res.centers).select(
         "cluster", F.posexplode("center").alias("dim", "value")).select(
@@ -268,11 +281,13 @@ def blobs_kmeans_large(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def gaussian_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian naive Bayes on the labelled vectors: prior, mean and floored variance per class and feature."""
     table, _ = NB.gaussian_fit_dense(valid_labeled(spark, data_dir))
     return table
 
 
 def gaussian_nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian naive Bayes fitted on the labelled vectors, predicting each of them."""
     points = valid_labeled(spark, data_dir)
     table, info = NB.gaussian_fit_dense(points)
     return NB.gaussian_predict_dense(table, info, points)
@@ -313,6 +328,7 @@ def mlp_fit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 
 def mlp_predict(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Perceptron trained on the 60% part, classifying the 40% part with per-label probabilities."""
     train, test = _mlp_split(spark, data_dir, seed)
     model, _ = mlp_train(train, MLP_LAYERS)
     return mlp_transform(model, test)
@@ -343,7 +359,7 @@ def mlp_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         F.lit(share).cast("double").alias("majority_share"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB statements over the input tables (registered as views under their own
 # names) that state what the queries above return.  Tests compare each query
 # with its statement.

@@ -117,7 +117,7 @@ def load_labeled_points(spark: SparkSession, data_dir: str, dim: int = 50) -> Lo
 
 
 def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop-word list.  It is a fixed, small reference table (tens of words),
+    """The stop-word list.  It is a fixed, small lookup table (tens of words),
     so it travels to the executors as a literal array."""
     rows = read_table(spark, data_dir, "stop_words").select("word").distinct().collect()
     words = sorted(r.word for r in rows if r.word is not None)

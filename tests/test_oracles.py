@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals its DuckDB statement, on regular and on odd data."""
+"""Every query with a result SQL statement equals it under DuckDB, on regular and on odd data."""
 
 from __future__ import annotations
 
