@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.operators.joins import join_dimension
 from folio.operators.ranking import dense_index
+from folio.session import materialise
 
 HASH_BUCKETS_SMALL = 20
 HASH_BUCKETS_LARGE = 1 << 18
@@ -33,7 +35,7 @@ def term_counts(words: DataFrame, words_col: str = "words", keep: list[str] | No
 
 def bag_of_words(words: DataFrame, vocabulary: DataFrame, words_col: str = "words") -> DataFrame:
     """Counts of vocabulary words per review, with the word's number."""
-    return term_counts(words, words_col).join(vocabulary, "term").select(
+    return join_dimension(term_counts(words, words_col), vocabulary, "term").select(
         "review_id", "term", "term_idx", "count")
 
 
@@ -111,8 +113,8 @@ def tfidf(counts: DataFrame, train_ids: DataFrame | None = None) -> DataFrame:
     """
     train = counts if train_ids is None else counts.join(train_ids, "review_id", "left_semi")
     n_docs = (train_ids if train_ids is not None else counts.select("review_id")).distinct().count()
-    idf = idf_table(train, n_docs, smooth_plus_one=False)
-    return counts.join(idf, "term").select(
+    idf = materialise(idf_table(train, n_docs, smooth_plus_one=False))
+    return join_dimension(counts, idf, "term").select(
         "review_id", "term", (F.col("count") * F.col("idf")).alias("weight"))
 
 
@@ -122,8 +124,8 @@ def tfidf_l2(counts: DataFrame, train_ids: DataFrame | None = None,
     c = counts.withColumnRenamed(term_col, "term") if term_col != "term" else counts
     train = c if train_ids is None else c.join(train_ids, "review_id", "left_semi")
     n_docs = (train_ids if train_ids is not None else c.select("review_id")).distinct().count()
-    idf = idf_table(train, n_docs, smooth_plus_one=True)
-    raw = c.join(idf, "term").select("review_id", "term", (F.col("count") * F.col("idf")).alias("raw"))
+    idf = materialise(idf_table(train, n_docs, smooth_plus_one=True))
+    raw = join_dimension(c, idf, "term").select("review_id", "term", (F.col("count") * F.col("idf")).alias("raw"))
     out = l2_normalise(raw, "raw", "weight").drop("raw")
     return out.withColumnRenamed("term", term_col) if term_col != "term" else out
 
@@ -138,8 +140,8 @@ def tfidf_per_chunk(counts: DataFrame, chunks: DataFrame, value_col: str = "coun
     n_per_chunk = chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("n_c"))
     joined = counts.join(chunks, "review_id")
     dfreq = joined.groupBy("chunk", term_col).agg(F.count(F.lit(1)).alias("df"))
-    idf = dfreq.join(n_per_chunk, "chunk").select(
-        "chunk", term_col, (F.log((F.col("n_c") + 1.0) / (F.col("df") + 1.0)) + 1.0).alias("idf"))
-    raw = joined.join(idf, ["chunk", term_col]).select(
+    idf = materialise(join_dimension(dfreq, n_per_chunk, "chunk").select(
+        "chunk", term_col, (F.log((F.col("n_c") + 1.0) / (F.col("df") + 1.0)) + 1.0).alias("idf")))
+    raw = join_dimension(joined, idf, ["chunk", term_col]).select(
         "review_id", "chunk", term_col, (F.col(value_col) * F.col("idf")).alias("raw"))
     return l2_normalise(raw, "raw", "weight").drop("raw")

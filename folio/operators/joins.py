@@ -1,0 +1,26 @@
+"""Joins against dimension-like tables whose size is checked before broadcasting.
+
+A vocabulary, stem table, IDF table or item dictionary grows with the data, only
+more slowly.  It is broadcast (no shuffle of the large side, no skew from popular
+keys) only when its row count is at most ``BROADCAST_ROWS``; above that the join
+stays a shuffle join, where adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 2_000_000
+
+
+def checked_broadcast(small: DataFrame, n_rows: int | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``limit`` rows (counted unless given)."""
+    n = small.count() if n_rows is None else n_rows
+    return F.broadcast(small) if n <= limit else small
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",
+                   n_rows: int | None = None) -> DataFrame:
+    """Join a large table to a dimension table, broadcasting the dimension when it is small enough."""
+    return facts.join(checked_broadcast(dimension, n_rows), on, how)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.joins import join_dimension
 from folio.operators.ranking import dense_index
 from folio.session import materialise
 
@@ -145,10 +146,11 @@ def item_index(ratings: DataFrame) -> DataFrame:
 def encode_items(ratings: DataFrame, index: DataFrame) -> DataFrame:
     """Every rated row with its item's dictionary number.
 
-    Popular items make this join skewed; adaptive execution either broadcasts the
-    dictionary when its measured size is small or splits hot join partitions.
+    Popular items would make a shuffle join skewed, so the dictionary is
+    broadcast when its row count allows; above that, adaptive execution splits
+    hot join partitions.
     """
-    return rated(ratings).join(index, "item_id").select("user_id", "item_id", "item_idx", "rating")
+    return join_dimension(rated(ratings), index, "item_id").select("user_id", "item_id", "item_idx", "rating")
 
 
 def user_item_cells(ratings: DataFrame, index: DataFrame) -> DataFrame:
@@ -159,7 +161,7 @@ def user_item_cells(ratings: DataFrame, index: DataFrame) -> DataFrame:
     """
     cells = rated(ratings).groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
     return (
-        cells.join(index, "item_id")
+        join_dimension(cells, index, "item_id")
         .select("user_id", "item_id", "item_idx",
                 F.col("rating").cast("long").cast("double").alias("rating"))
     )
