@@ -287,11 +287,12 @@ def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_user_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          batches: list[int] | None = None) -> DataFrame:
-    """Stored histories upserted with the given rating batches (default all), applied together."""
+    """Stored histories upserted with the given rating batches (default all), applied together,
+    and written as a new version of the histories."""
     store = HistoryStore(spark, _out(spark, out_dir, "history-store"))
     store.initialise(_stored_pairs(spark, data_dir))
     store.apply(_ratings(spark, data_dir), batches or ALL_BATCHES)
-    return store.histories()
+    return store.write_version()
 
 
 def ratings_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
