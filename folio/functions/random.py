@@ -16,8 +16,12 @@ _MASK = (1 << _BITS) - 1
 _SCALE = float(1 << _BITS)
 
 
-def hashed_uniform(seed: int, salt: str, *ids: Column | str) -> Column:
-    """A uniform double in (0, 1) determined by seed, salt and the id columns."""
+def hashed_uniform(seed: int | Column, salt: str, *ids: Column | str) -> Column:
+    """A uniform double in (0, 1) determined by seed, salt and the id columns.
+
+    ``seed`` may be a column (of int seeds) to draw for several seeds in one pass.
+    """
     cols = [F.col(c) if isinstance(c, str) else c for c in ids]
-    h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *cols)
+    seed_col = seed.cast("int") if isinstance(seed, Column) else F.lit(int(seed))
+    h = F.xxhash64(seed_col, F.lit(salt), *cols)
     return (h.bitwiseAND(F.lit(_MASK)).cast("double") + 0.5) / F.lit(_SCALE)
