@@ -239,16 +239,22 @@ def multinomial_nb_update(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     root = _out(spark, out_dir, "nb-counts")
     words = materialise(assign_chunks(_usable_words(spark, data_dir), n_chunks, seed))
-    terms = FoldedState(spark, f"{root}/terms", sum_merge(["class_label", "term"], ["term_count"]))
-    docs = FoldedState(spark, f"{root}/docs", sum_merge(["class_label"], ["class_docs"]))
+    # One state table: (class, term) rows carry word counts, and one row per class
+    # with a null term carries the number of reviews.
+    state = FoldedState(spark, f"{root}/state", sum_merge(["class_label", "term"], ["term_count", "class_docs"]))
     for c in range(n_chunks):
         part = words.filter(F.col("chunk") == c)
-        terms.fold(str(c), FT.term_counts(part, keep=["class_label"]).groupBy("class_label", "term")
-                   .agg(F.sum("count").alias("term_count")))
-        docs.fold(str(c), part.groupBy("class_label").agg(F.count(F.lit(1)).alias("class_docs")))
+        terms = (FT.term_counts(part, keep=["class_label"]).groupBy("class_label", "term")
+                 .agg(F.sum("count").alias("term_count")).withColumn("class_docs", F.lit(0).cast("long")))
+        docs = part.groupBy("class_label").agg(F.count(F.lit(1)).alias("class_docs")).select(
+            "class_label", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("term_count"),
+            "class_docs")
+        state.fold(str(c), terms.unionByName(docs))
+    folded = state.state()
+    per_class = folded.filter(F.col("term").isNull()).select("class_label", "class_docs")
     return (
-        terms.state().filter(F.col("term_count") > 0)
-        .join(docs.state(), "class_label")
+        folded.filter(F.col("term").isNotNull() & (F.col("term_count") > 0)).drop("class_docs")
+        .join(per_class, "class_label")
         .select(F.col("class_label").cast("int"), "term", F.col("term_count").cast("long"),
                 F.col("class_docs").cast("long"))
     )
@@ -367,15 +373,18 @@ def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str |
         weighted.join(docs.select("review_id", "class_label"), "review_id").withColumnRenamed("weight", "value"))
 
     # The multinomial model needs per (class, term) value sums, the Gaussian one those
-    # sums and the sums of squares: one state table serves both.
-    term_state = FoldedState(spark, f"{root}/terms", sum_merge(["class_label", "term"], ["s1", "s2"]))
-    doc_state = FoldedState(spark, f"{root}/docs", sum_merge(["class_label"], ["n"]))
+    # sums and the sums of squares; one row per class with a null term carries the
+    # number of documents.  One state table serves both models.
+    state = FoldedState(spark, f"{root}/state", sum_merge(["class_label", "term"], ["s1", "s2", "n"]))
     for c in range(n_chunks):
-        part = feats.filter(F.col("chunk") == c)
-        term_state.fold(str(c), NB.moments(part))
-        doc_state.fold(str(c), docs.filter(F.col("chunk") == c).groupBy("class_label")
-                       .agg(F.count(F.lit(1)).alias("n")))
-    doc_counts = {r[0]: r[1] for r in doc_state.state().collect()} if doc_state.state() is not None else {}
+        part = NB.moments(feats.filter(F.col("chunk") == c)).withColumn("n", F.lit(0).cast("long"))
+        counts = docs.filter(F.col("chunk") == c).groupBy("class_label").agg(F.count(F.lit(1)).alias("n")).select(
+            "class_label", F.lit(None).cast("int").alias("term"), F.lit(0.0).alias("s1"), F.lit(0.0).alias("s2"), "n")
+        state.fold(str(c), part.unionByName(counts))
+    folded = state.state()
+    doc_counts = ({r[0]: r[1] for r in folded.filter(F.col("term").isNull()).select("class_label", "n").collect()}
+                  if folded is not None else {})
+    term_sums = folded.filter(F.col("term").isNotNull()) if folded is not None else None
     test_docs = docs.filter(F.col("chunk") == n_chunks).select("review_id", "class_label")
     test_feats = feats.filter(F.col("chunk") == n_chunks).select("review_id", "term", "value")
     vocab = spark.range(buckets).select(F.col("id").cast("int").alias("term"))
@@ -384,11 +393,11 @@ def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str |
         if not doc_counts:
             pred = test_docs.select("review_id", F.lit(None).cast("int").alias("prediction"), "class_label")
         elif name == "multinomial":
-            sums = term_state.state().select("class_label", "term", F.col("s1").alias("s"))
+            sums = term_sums.select("class_label", "term", F.col("s1").alias("s"))
             model = NB.multinomial_model(sums, doc_counts, vocab, 1.0, "empirical", classes=[0, 1])
             pred = NB.multinomial_predict(model, test_feats, test_docs)
         else:
-            table, info = NB.gaussian_model(term_state.state(), doc_counts, buckets, classes=[0, 1])
+            table, info = NB.gaussian_model(term_sums, doc_counts, buckets, classes=[0, 1])
             pred = NB.gaussian_predict(table, info, test_feats, test_docs)
         r = _accuracy_row(pred).select(F.lit(name).alias("model"), F.lit(n_chunks).alias("n_chunks"),
                                        "n_test", "n_correct", "accuracy")
