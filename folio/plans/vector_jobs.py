@@ -151,10 +151,11 @@ def kmeans_plus_plus(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
     return literal_table(spark, [(i, pid, x) for i, (pid, x) in enumerate(draws)], schema)
 
 
-def seeded_runs(frame: DataFrame, k: int, seeds: list[int], tol: float = 1e-4,
-                max_rounds: int = 100) -> list[KM.KMeansResult]:
-    """One k-means run per seed (k-means++ start), all runs sharing each pass over the points."""
-    inits = [[x for _, x in draws] for draws in KM.kmeans_plus_plus(frame, k, seeds, POINT_DIM)]
+def seeded_runs(frame: DataFrame, k: int, seeds: list[int], tol: float = 1e-4, max_rounds: int = 100,
+                inits: list[list[list[float]]] | None = None) -> list[KM.KMeansResult]:
+    """One k-means run per seed (k-means++ start unless ``inits`` are given), all runs sharing each pass."""
+    if inits is None:
+        inits = [[x for _, x in draws] for draws in KM.kmeans_plus_plus(frame, k, seeds, POINT_DIM)]
     return KM.kmeans_multi(frame, inits, POINT_DIM, max_rounds, tol)
 
 
@@ -201,13 +202,16 @@ def minibatch_kmeans_update(spark: SparkSession, data_dir: str, k: int = 4) -> D
     return _centers_df(spark, centers, weights).withColumnRenamed("size", "weight")
 
 
-def minibatch_trace(frame: DataFrame, k: int, n_chunks: int = 10, seed: int = 1
+def minibatch_trace(frame: DataFrame, k: int, n_chunks: int = 10, seed: int = 1,
+                    init: list[list[float]] | None = None
                     ) -> tuple[list[list[float]], list[int], list[tuple[int, int, float]]]:
-    """Mini-batch k-means over ``n_chunks`` random chunks, from k-means++ centres of weight 0.
+    """Mini-batch k-means over ``n_chunks`` random chunks, from k-means++ centres of weight 0
+    (``init`` when given: the seed's k-means++ centres drawn elsewhere).
 
     Returns final centres, weights and per chunk (chunk, points, cost right after the step).
     """
-    init = [x for _, x in KM.kmeans_plus_plus(frame, k, [seed], POINT_DIM)[0]]
+    if init is None:
+        init = [x for _, x in KM.kmeans_plus_plus(frame, k, [seed], POINT_DIM)[0]]
     chunked = chunk_rows(frame, n_chunks, seed, id_col="point_id")
     centers, weights = init, [0] * k
     trace = []
@@ -234,10 +238,11 @@ def compare_clusterings(spark: SparkSession, data_dir: str, out_dir: str | None
     """Single-run, best-of-ten and mini-batch k-means on the same points, side by side."""
     frame = _frame(spark, data_dir)
     seeds = list(range(10))
-    runs = seeded_runs(frame, k, seeds)
+    inits = [[x for _, x in draws] for draws in KM.kmeans_plus_plus(frame, k, seeds, POINT_DIM)]
+    runs = seeded_runs(frame, k, seeds, inits=inits)
     single = runs[seeds.index(1)]
     best = min(runs, key=lambda r: r.cost)
-    mb_centers, _, _ = minibatch_trace(frame, k)
+    mb_centers, _, _ = minibatch_trace(frame, k, seed=1, init=inits[seeds.index(1)])
     _, mb_cost = KM.cost(frame, mb_centers)
     out = (
         _centers_df(spark, single.centers, cost=single.cost, method="single")
