@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 
 def mlp_train(train: DataFrame, layers: list[int], max_iter: int = 1000, tol: float = 1e-4,
-              seed: int = 1, block_size: int = 100, step_size: float = 0.03, solver: str = "l-bfgs"):
-    """Fit on ``label, features`` rows; returns (model, number of training rows)."""
+              seed: int = 1, block_size: int = 100, step_size: float = 0.03, solver: str = "l-bfgs",
+              initial_weights: list[float] | None = None):
+    """Fit on ``label, features`` rows; returns (model, number of training rows).
+
+    ``initial_weights`` (all layer weights and biases, flattened as MLlib expects)
+    starts the solver from given values instead of the seeded random start.
+    """
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector
 
@@ -24,6 +29,10 @@ def mlp_train(train: DataFrame, layers: list[int], max_iter: int = 1000, tol: fl
         clf = MultilayerPerceptronClassifier(
             layers=layers, maxIter=max_iter, tol=tol, seed=seed, blockSize=block_size,
             stepSize=step_size, solver=solver, featuresCol="fv", labelCol="label")
+        if initial_weights is not None:
+            from pyspark.ml.linalg import Vectors
+
+            clf.setInitialWeights(Vectors.dense(initial_weights))
         model = clf.fit(data)
     finally:
         data.unpersist()
