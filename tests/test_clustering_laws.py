@@ -39,3 +39,36 @@ def test_report_centres_are_the_means_of_their_points(spark, sf001):
         assert r.size == len(members)
         if len(members):
             assert np.allclose(members.mean(axis=0), centres[j], rtol=1e-6, atol=1e-9)
+
+
+def _numpy_lloyd(x: np.ndarray, centres: np.ndarray, max_rounds: int = 100):
+    previous = None
+    for _ in range(max_rounds):
+        assign = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        moved = np.array([x[assign == j].mean(axis=0) if (assign == j).any() else centres[j]
+                          for j in range(len(centres))])
+        if previous is not None and (assign == previous).all():
+            return moved, np.bincount(assign, minlength=len(centres))
+        previous, centres = assign, moved
+    return centres, np.bincount(previous, minlength=len(centres))
+
+
+def test_fit_assign_cost_and_minibatch_equal_numpy(spark, sf001):
+    x = _points(spark, sf001)
+    want_centres, want_sizes = _numpy_lloyd(x, x[:4].copy())
+    fit = sorted(V.kmeans_fit(spark, sf001).collect(), key=lambda r: r.cluster)
+    assert np.allclose([r.center for r in fit], want_centres, rtol=1e-9, atol=1e-9)
+    assert [r.size for r in fit] == list(want_sizes)
+    d2 = ((x[:, None, :] - want_centres[None, :, :]) ** 2).sum(axis=2)
+    cost = V.kmeans_cost(spark, sf001).collect()[0]
+    assert cost.n_points == len(x) and abs(cost.cost - d2.min(axis=1).sum()) <= 1e-6 * cost.cost
+    ids = [r.point_id for r in V.valid_points(spark, sf001).orderBy("point_id").collect()]
+    got = {r.point_id: r.cluster for r in V.assign_clusters(spark, sf001).collect()}
+    assert [got[i] for i in ids] == list(d2.argmin(axis=1))
+    weights = want_sizes.astype(float)
+    assign = d2.argmin(axis=1)
+    step = np.array([(weights[j] * want_centres[j] + x[assign == j].sum(axis=0)) / (weights[j] + (assign == j).sum())
+                     for j in range(4)])
+    mb = sorted(V.minibatch_kmeans_update(spark, sf001).collect(), key=lambda r: r.cluster)
+    assert np.allclose([r.center for r in mb], step, rtol=1e-9, atol=1e-9)
+    assert [r.weight for r in mb] == list((want_sizes * 2).astype(int))
