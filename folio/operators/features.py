@@ -18,10 +18,14 @@ HASH_BUCKETS_SMALL = 20
 HASH_BUCKETS_LARGE = 1 << 18
 
 
+def vocabulary_terms(words: DataFrame, words_col: str = "words") -> DataFrame:
+    """Distinct words: ``term`` (no numbering, so no global sort)."""
+    return words.select(F.explode(F.array_distinct(words_col)).alias("term")).distinct()
+
+
 def fit_vocabulary(words: DataFrame, words_col: str = "words") -> DataFrame:
     """Distinct words numbered 0..V-1 in code-point order: ``term, term_idx``."""
-    terms = words.select(F.explode(F.array_distinct(words_col)).alias("term")).distinct()
-    return dense_index(terms, ["term"], "term_idx")
+    return dense_index(vocabulary_terms(words, words_col), ["term"], "term_idx")
 
 
 def term_counts(words: DataFrame, words_col: str = "words", keep: list[str] | None = None) -> DataFrame:

@@ -218,7 +218,7 @@ def multinomial_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model over all usable reviews: word counts, smoothing 1, smoothed prior."""
     words = _usable_words(spark, data_dir)
     return NB.multinomial_fit(_count_features(words), words.select("review_id", "class_label"),
-                              FT.fit_vocabulary(words), smoothing=1.0, prior="smoothed")
+                              FT.vocabulary_terms(words), smoothing=1.0, prior="smoothed")
 
 
 def multinomial_nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def multinomial_nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     words = _usable_words(spark, data_dir)
     feats = _count_features(words)
     docs = words.select("review_id", "class_label")
-    model = NB.multinomial_fit(feats, docs, FT.fit_vocabulary(words))
+    model = NB.multinomial_fit(feats, docs, FT.vocabulary_terms(words))
     return NB.multinomial_predict(model, feats.select("review_id", "term", "value"), docs)
 
 
