@@ -182,8 +182,8 @@ def kmeans_cost(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Number of valid points and their total squared distance to the nearest fitted centre."""
     frame = _frame(spark, data_dir)
     centers = fitted_centers(spark, data_dir, k, frame).centers
-    _, d2 = KM.nearest(centers)
-    return frame.agg(F.count(F.lit(1)).alias("n_points"), F.coalesce(F.sum(d2), F.lit(0.0)).alias("cost"))
+    return KM.runs_frame(frame, [centers]).agg(
+        F.count(F.lit(1)).alias("n_points"), F.coalesce(F.sum("d2"), F.lit(0.0)).alias("cost"))
 
 
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
