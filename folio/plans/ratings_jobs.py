@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from folio.operators import ratings as R
 from folio.operators.history_store import CatalogStore, HistoryStore
 from folio.operators.sampling import chunk_users as assign_user_chunks
-from folio.session import new_work_dir
+from folio.session import materialise, new_work_dir
 from folio.sources import layouts
 from folio.sources.history_lines import flatten_records, histories_from_lines, parse_lines
 from folio.sources.tables import load_ratings as _load_ratings
@@ -238,7 +238,7 @@ def sorted_ratings_and_histories(spark: SparkSession, data_dir: str, out_dir: st
         F.col("user_id").alias("user"),
         F.array("item_id", layouts.rating_text(F.col("rating"))).alias("pair"))
     (lines.coalesce(1) if single_file else lines).write.mode("overwrite").json(f"{root}/sorted_ratings")
-    hist = R.user_histories_sorted(ratings)
+    hist = materialise(R.user_histories_sorted(ratings))
     hist.select(F.col("user_id").alias("user"),
                 F.transform("history", lambda p: F.array(p["item_id"], layouts.rating_text(p["rating"]))).alias("pair")
                 ).write.mode("overwrite").json(f"{root}/histories")
@@ -252,7 +252,7 @@ def chunked_user_histories(spark: SparkSession, data_dir: str, out_dir: str | No
     ratings = _ratings(spark, data_dir)
     chunks = assign_user_chunks(ratings, n_chunks, seed).select("user_id", "chunk")
     hist = R.user_histories(ratings).join(chunks, "user_id")
-    out = hist.select("user_id", "chunk", F.col("n_ratings").alias("n_pairs"), "history")
+    out = materialise(hist.select("user_id", "chunk", F.col("n_ratings").alias("n_pairs"), "history"))
     out.select(F.col("user_id").alias("user"), "chunk",
                F.transform("history", lambda p: F.array(p["item_id"], layouts.rating_text(p["rating"]))).alias("pair")
                ).write.mode("overwrite").partitionBy("chunk").json(root)
