@@ -263,7 +263,7 @@ def write_history_layouts(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write histories in the three layouts and read each folder back."""
     root = _out(spark, out_dir, "history-layouts")
     hist = R.user_histories(_ratings(spark, data_dir))
-    text = hist.select("user_id", layouts.text_history(F.col("history")).alias("history"))
+    text = materialise(hist.select("user_id", layouts.text_history(F.col("history")).alias("history")))
     result = None
     for layout in layouts.LAYOUTS:
         layouts.write_history_layout(text, f"{root}/{layout}", layout)
