@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,3 +181,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     pushed = _plan(R.lookup_user(spark.read.parquet(f"{sf001}/ratings.parquet"), "A"))
     pushed_part = pushed[pushed.index("PushedFilters:"):]
     assert "EqualTo(user_id,A)" in pushed_part.split("]")[0] and "IsNotNull(rating)" in pushed_part.split("]")[0]
+
+
+def test_dimension_joins_are_broadcast_and_after_aggregation(spark, sf001):
+    stemmed = _plan(review_jobs.text_label_pairs(spark, sf001))
+    assert re.search(r"BroadcastHashJoin \[token#\d+\]", stemmed), "tokens join the stem table by broadcast"
+    encoded = _plan(ratings_jobs.encode_items(spark, sf001))
+    assert "BroadcastHashJoin" in encoded
+    popularity = _plan(ratings_jobs.item_popularity(spark, sf001))
+    join_at = popularity.index("HashJoin")
+    assert "HashAggregate" in popularity[join_at:], "ratings are aggregated per item before the catalogue join"
