@@ -21,7 +21,7 @@ EQUIVALENT = {
     "modelling": "modeling", "non commercial": "noncommercial", "offence": "offense", "optimise": "optimize",
     "organisation": "organization", "organise": "organize", "per cent": "percent", "practise": "practice",
     "programme": "program", "realise": "realize", "recognise": "recognize", "signalling": "signaling",
-    "sub license": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
+    "sub license": "sublicense", "sublicence": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
