@@ -2,8 +2,8 @@
 
 Documents with equal sets of shingles become one entry.  Entries that agree in a band of MinHash
 values are candidates.  The parity bitmap of an entry's MinHash values, its odd sketch, shows by the
-number of set bits in the XOR of two sketches how much two sets differ, so few pairs are left whose
-whole sets have to be compared.
+number of set bits in the XOR of two sketches how much two sets differ.  A second sketch, of all the
+shingles of a candidate, has no sampling error, so few pairs are left whose whole sets are compared.
 
 A bucket of many near copies is not compared pair by pair.  Its entries are first linked to a few
 hubs; most then form one component, and only entries of different components are still compared.
@@ -49,9 +49,9 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
-    """Fold MinHash values into a bitmap: each flips the bit that its place and value pick."""
-    bits = np.bincount((scrambled(least + _PLACES) >> np.uint64(32)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) % 2
+def odd_sketch(values: np.ndarray) -> np.ndarray:
+    """A bitmap in which each value flips the bit that it picks; equal values of two sets cancel in the XOR."""
+    bits = np.bincount((scrambled(values) >> np.uint64(32)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) % 2
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -78,7 +78,7 @@ def fingerprints(documents: DataFrame) -> DataFrame:
             return 0, None, None, None
         least = min_hashes(shingles)
         bands = [xxh3_64_intdigest(row.tobytes(), i) for i, row in enumerate(least.reshape(BANDS, BAND_ROWS))]
-        return len(shingles), xxh3_128_digest(shingles.tobytes()), np.array(bands, np.uint64).view(np.int64), odd_sketch(least)
+        return len(shingles), xxh3_128_digest(shingles.tobytes()), np.array(bands, np.uint64).view(np.int64), odd_sketch(least + _PLACES)
 
     @F.pandas_udf("n_shingles long, digest binary, bands array<long>, sketch array<long>")
     def marks(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -92,14 +92,28 @@ def _odd_bits(a: Column, b: Column) -> Column:
     return reduce(Column.__add__, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)])
 
 
+def _few_differ(percent: int) -> Column:
+    """Whether the sketches of two whole sets allow for the similarity.
+
+    Sets that are similar enough differ in at most so many shingles, and a sketch never has more odd
+    bits than that.  Where many shingles share the bits, 4.5 standard deviations over the mean of the
+    odd bits are a closer bound.
+    """
+    most = F.floor((F.col("a_n") + F.col("b_n")) * (100 - percent) / (100 + percent))
+    even = F.exp(-2 * most / SKETCH_BITS)
+    return _odd_bits(F.col("a_parity"), F.col("b_parity")) <= F.least(
+        most, SKETCH_BITS / 2 * (1 - even) + 4.5 * F.sqrt(SKETCH_BITS / 4 * (1 - even * even)) + 1)
+
+
 def _shingle_sets(documents: DataFrame, ids: DataFrame, broadcast_ids: int) -> DataFrame:
-    """The packed shingle sets of the documents that ``ids`` names."""
-    @F.pandas_udf("binary")
-    def whole_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(x).tobytes() for x in texts], dtype=object)
+    """The packed shingle sets of the documents that ``ids`` names, with their odd sketches (parity)."""
+    @F.pandas_udf("shingles binary, parity array<long>")
+    def whole_set(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(x) for x in texts]
+        return pd.DataFrame({"shingles": [x.tobytes() for x in sets], "parity": [odd_sketch(x) for x in sets]})
 
     ids = F.broadcast(ids) if ids.count() <= broadcast_ids else ids
-    return documents.join(ids, "id", "left_semi").select("id", whole_set(F.col("text")).alias("shingles"))
+    return documents.join(ids, "id", "left_semi").select("id", whole_set(F.col("text")).alias("s")).select("id", "s.*")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,9 +138,9 @@ def _links(entries: DataFrame, documents: DataFrame, percent: int, hubs: int, ro
     members = materialise(bands.join(shared, "band"))
     near = materialise(entries.select("id", "n_shingles", "sketch").join(members.select("id").distinct(), "id", "left_semi"))
     sets = materialise(_shingle_sets(documents, near.select("id").distinct(), broadcast_ids))
-    limit = most_odd_bits(percent / 100)
+    near = near.join(sets.select("id", "parity"), "id")
     odd_bits = _odd_bits(F.col("a_sketch"), F.col("b_sketch"))
-    close = (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & (odd_bits <= limit)
+    close = (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & (odd_bits <= most_odd_bits(percent / 100)) & _few_differ(percent)
     renamed = lambda table, name: table.select(*[F.col(c).alias({"id": name, "n_shingles": f"{name}_n"}.get(c, f"{name}_{c}")) for c in table.columns if c != "band"],
                                                *["band"] * ("band" in table.columns))
 
