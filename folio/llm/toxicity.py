@@ -9,6 +9,7 @@ beginnings of the restored text, learned from labelled documents, gives the scor
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -32,6 +33,8 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 REPLACED, ADDED, REPEATED = -1.0, -9.0, -1.0
 #: Longer runs are no disguised words.
 LONGEST = 40
+#: The sample for learning is of one size for any corpus, and is spread over this many tasks.
+TASKS = 24
 
 _SIGN, _LETTER = r"[\d$@!|+]", r"[a-zß-öø-ÿ]"
 _DISGUISED = re.compile(rf"""(?<![\w$@!|+])(?:
@@ -178,44 +181,58 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000, most
     restorer = Restorer(letter_model(count_letters(documents)).tobytes())
     wanted = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    sample = materialise(documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(wanted), "doc_id")  # sample_rows pairs of numbers at most
-                         .groupBy(F.xxhash64("text").alias("copy")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
-                         .orderBy("copy").limit(sample_rows))
-
-    def found(chosen: frozenset[str] | None):
-        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                own = [{m for w in set(_WORD.findall(restorer(x))) for m in marks(w) if chosen is None or m in chosen} for x in rows["text"]]
-                yield pd.DataFrame({"toxic": rows["toxic"], "marks": pd.Series([sorted(x) for x in own], dtype=object)})
-        return find
-
-    kinds = "toxic int, marks array<string>"
-    frequent = (sample.where("toxic = 1").mapInPandas(found(None), kinds).select(F.explode("marks").alias("mark")).groupBy("mark")
-                .agg(F.count("*").alias("n")).where(F.col("n") >= least_texts).orderBy(F.desc("n"), "mark").limit(50 * most_marks).toPandas())
-    rows = sample.mapInPandas(found(frozenset(frequent["mark"])), kinds).toPandas()
-    if not len(frequent) or rows["toxic"].nunique() < 2:
-        return Model(restorer, {}, float(np.log((rows["toxic"].sum() + 0.5) / (len(rows) - rows["toxic"].sum() + 0.5))) if len(rows) else -3.0)
-    return Model(restorer, *_learn(rows, list(frequent["mark"]), most_marks))
-
-
-def _learn(rows: pd.DataFrame, names: list[str], most_marks: int) -> tuple[dict[str, float], float]:
-    place = {mark: i for i, mark in enumerate(names)}
-    toxic = rows["toxic"].to_numpy(float)
-    own = [np.array([place[m] for m in x], np.int64) for x in rows["marks"]]
-    every, bad = (np.bincount(np.concatenate([x for x, t in zip(own, toxic) if t >= least] or [[]]).astype(np.int64), minlength=len(names)) for least in (0, 1))
+    sample = (documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(wanted), "doc_id")  # sample_rows pairs of numbers at most
+              .groupBy(F.xxhash64("text").alias("copy")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+              .orderBy("copy").limit(sample_rows).repartition(TASKS, "copy"))
+
+    def restore(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame({"toxic": rows["toxic"], "words": pd.Series([sorted(set(_WORD.findall(restorer(x)))) for x in rows["text"]], dtype=object)})
+
+    rows = materialise(sample.select("toxic", "text").mapInPandas(restore, "toxic int, words array<string>"))
+    texts, toxic = rows.select(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < toxic < texts:
+        return Model(restorer, {}, float(np.log((toxic + 0.5) / (texts - toxic + 0.5))) if texts else -3.0)
+    often = _counts(rows.where("toxic = 1"), None).where(F.col("n") >= least_texts).orderBy(F.desc("n"), "mark").limit(50 * most_marks).toPandas()
+    counts = _counts(rows, frozenset(often["mark"])).toPandas()
     # How much surer a mark makes of a toxic text than chance would, in standard deviations.
-    share = toxic.mean()
-    surprise = (bad - every * share) / np.sqrt(every * share * (1 - share) + 1e-9)
-    chosen = np.argsort(-surprise, kind="stable")[:most_marks]
-    chosen = chosen[surprise[chosen] > 3]
-    column = np.full(len(names), -1)
-    column[chosen] = range(len(chosen))
-    present = np.zeros((len(rows), len(chosen)), np.float32)
-    for i, x in enumerate(own):
-        there = column[x]
-        present[i, there[there >= 0]] = 1
-    weights = fit_weights(present, toxic)
-    return {names[j]: float(w) for j, w in zip(chosen, weights)}, float(weights[-1])
+    share = toxic / texts
+    counts["surprise"] = (counts["toxic"] - counts["n"] * share) / np.sqrt(counts["n"] * share * (1 - share))
+    names = counts[counts["surprise"] > 3].sort_values(["surprise", "mark"], ascending=[False, True])["mark"].head(most_marks).tolist()
+    weights = fit_weights(*_presence(rows, names))
+    return Model(restorer, dict(zip(names, weights.tolist())), float(weights[-1]))
+
+
+def _counts(rows: DataFrame, chosen: frozenset[str] | None) -> DataFrame:
+    """In how many texts each mark is, and in how many toxic ones."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        every, bad = Counter(), Counter()
+        for batch in batches:
+            for toxic, words in zip(batch["toxic"], batch["words"]):
+                found = {m for w in words for m in marks(w)}
+                found = found if chosen is None else found & chosen
+                every.update(found)
+                if toxic:
+                    bad.update(found)
+        yield pd.DataFrame({"mark": list(every), "n": list(every.values()), "toxic": [bad[m] for m in every]})
+
+    return rows.mapInPandas(count, "mark string, n long, toxic long").groupBy("mark").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+
+
+def _presence(rows: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Which text has which mark, and which texts are toxic; a bit a mark and text reaches the driver."""
+    place = {mark: i for i, mark in enumerate(names)}
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits = np.zeros((len(batch), len(names)), np.uint8)
+            for row, words in zip(bits, batch["words"]):
+                row[[place[m] for w in words for m in marks(w) if m in place]] = 1
+            yield pd.DataFrame({"toxic": batch["toxic"], "bits": [x.tobytes() for x in np.packbits(bits, axis=1)]})
+
+    found = rows.mapInPandas(find, "toxic int, bits binary").toPandas()
+    packed = np.frombuffer(b"".join(map(bytes, found["bits"])), np.uint8).reshape(len(found), -1)
+    return np.unpackbits(packed, axis=1, count=len(names)), found["toxic"].to_numpy(float)
 
 
 def score_column(text: Column, model: Model) -> Column:
