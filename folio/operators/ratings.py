@@ -15,13 +15,6 @@ from folio.operators.joins import join_dimension
 from folio.operators.ranking import dense_index
 from folio.session import materialise
 
-# A key with more rows than this is nested in sub-groups.  At least this many rows,
-# or a thousandth of all rows, so at most about a thousand keys can ever be hot.
-HOT_KEY_MIN_ROWS = 1_000_000
-HOT_KEY_SHARE = 1e-3
-# Length of the item-id prefix that splits a hot key into ordered sub-groups.
-HOT_KEY_PREFIX = 3
-
 
 def rated(ratings: DataFrame) -> DataFrame:
     """Ratings rows that carry a rating."""
@@ -39,79 +32,38 @@ def lookup_user(ratings: DataFrame, user_id: str) -> DataFrame:
     return rated(ratings).filter(F.col("user_id") == F.lit(user_id)).select("item_id", "rating")
 
 
-def _sorted_pairs(item: str, rating: str) -> Column:
-    return F.array_sort(F.collect_list(F.struct(F.col(item).alias("item_id"),
-                                                F.col(rating).alias("rating"))))
-
-
-def hot_keys(long_df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS,
-             share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding more than ``max(min_rows, share * total)`` rows.
-
-    One pass over the rows builds the per-key counts (partially aggregated on the
-    map side), which are materialised; the total and the hot keys are then read
-    from that much smaller table.  The threshold bounds the result to at most
-    ``1 / share`` keys, so the list is safe to bring to the driver and ship back
-    as a literal.
-    """
-    counts = materialise(long_df.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
-    total = counts.agg(F.sum("n")).collect()[0][0] or 0
-    limit = max(min_rows, int(share * total))
-    hot = counts.filter(F.col("n") > limit).select(key)
-    return [r[0] for r in hot.limit(int(1 / share) + 1).collect()]
-
-
 def nest_pairs(long_df: DataFrame, key: str = "user_id", item: str = "item_id",
                rating: str = "rating", count_col: str = "n_ratings",
-               history_col: str = "history", hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+               history_col: str = "history") -> DataFrame:
     """Nest long-form pairs into one sorted history per key.
 
     Output: ``key, count_col, history_col`` with pairs ascending by item then rating.
-    Ordinary keys take one aggregate.  Hot keys are first grouped by
-    (key, item prefix) so their sorting is spread over many tasks, then the sorted
-    sub-arrays are concatenated in prefix order - which keeps the global order,
-    because items are compared by code point and a shorter prefix order implies
-    the full order.
+    Ratings are first gathered per (key, item), which spreads a key with many rows
+    over many tasks; the key's own task then only orders its items.
     """
-    hot = hot_keys(long_df, key, hot_min_rows) if hot_min_rows is not None else []
-    if not hot:
-        return long_df.groupBy(key).agg(
-            F.count(F.lit(1)).alias(count_col), _sorted_pairs(item, rating).alias(history_col))
-
-    is_hot = F.col(key).isin(hot)
-    normal = long_df.filter(~is_hot).groupBy(key).agg(
-        F.count(F.lit(1)).alias(count_col), _sorted_pairs(item, rating).alias(history_col))
-    parts = (
-        long_df.filter(is_hot)
-        .withColumn("_prefix", F.substring(F.col(item), 1, HOT_KEY_PREFIX))
-        .groupBy(key, "_prefix")
-        .agg(F.count(F.lit(1)).alias("_n"), _sorted_pairs(item, rating).alias("_part"))
-    )
-    heavy = parts.groupBy(key).agg(
-        F.sum("_n").alias(count_col),
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_prefix", "_part"))),
-                              lambda x: x["_part"])).alias(history_col),
-    )
-    return normal.unionByName(heavy)
+    items = long_df.groupBy(key, item).agg(
+        F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list(F.col(rating))).alias("_ratings"))
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(item).alias("item_id"), F.col("_ratings"))))
+    pairs = F.transform(ordered, lambda x: F.transform(
+        x["_ratings"], lambda r: F.struct(x["item_id"].alias("item_id"), r.alias("rating"))))
+    return items.groupBy(key).agg(F.sum("_n").alias(count_col), F.flatten(pairs).alias(history_col))
 
 
-def user_histories(ratings: DataFrame, hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+def user_histories(ratings: DataFrame) -> DataFrame:
     """One row per user: number of non-null ratings and all (item, rating) pairs, sorted."""
-    return nest_pairs(rated(ratings).select("user_id", "item_id", "rating"),
-                      hot_min_rows=hot_min_rows)
+    return nest_pairs(rated(ratings).select("user_id", "item_id", "rating"))
 
 
-def user_histories_sorted(ratings: DataFrame, hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+def user_histories_sorted(ratings: DataFrame) -> DataFrame:
     """:func:`user_histories` in ascending user order (a range-partitioned global sort)."""
-    return user_histories(ratings, hot_min_rows).orderBy("user_id")
+    return user_histories(ratings).orderBy("user_id")
 
 
-def histories_for_users(ratings: DataFrame, users: DataFrame,
-                        hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+def histories_for_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Histories of a given user set (a semi join, so users without ratings give no row)."""
     chosen = rated(ratings).join(users.select("user_id").distinct(), "user_id", "left_semi")
     return nest_pairs(chosen.select("user_id", "item_id", "rating"),
-                      count_col="n_pairs", hot_min_rows=hot_min_rows)
+                      count_col="n_pairs")
 
 
 def first_history(ratings: DataFrame) -> DataFrame:
@@ -122,7 +74,7 @@ def first_history(ratings: DataFrame) -> DataFrame:
     r = rated(ratings)
     smallest = r.agg(F.min("user_id").alias("user_id"))
     chosen = r.join(smallest, "user_id", "left_semi")
-    return nest_pairs(chosen.select("user_id", "item_id", "rating"), hot_min_rows=None)
+    return nest_pairs(chosen.select("user_id", "item_id", "rating"))
 
 
 def distinct_users(ratings: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import ratings as R
 from folio.operators.history_store import CatalogStore, HistoryStore
+from folio.operators.sampling import chunk_rows
 from folio.operators.sampling import chunk_users as assign_user_chunks
 from folio.session import materialise, new_work_dir
 from folio.sources import layouts
@@ -21,8 +22,6 @@ from folio.sources.history_lines import flatten_records, histories_from_lines, p
 from folio.sources.tables import load_ratings as _load_ratings
 from folio.sources.tables import read_table
 
-ALL_BATCHES = list(range(1, 25))
-
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
@@ -82,9 +81,12 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.user_histories(_ratings(spark, data_dir))
 
 
-def user_histories_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The histories of :func:`user_histories`, returned in ascending user order."""
-    return R.user_histories_sorted(_ratings(spark, data_dir))
+def user_histories_sorted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The histories of :func:`user_histories`, returned and written in ascending user order."""
+    root = _out(spark, out_dir, "sorted-histories")
+    hist = materialise(R.user_histories_sorted(_ratings(spark, data_dir)))
+    hist.write.mode("overwrite").parquet(f"{root}/histories")
+    return hist
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +239,8 @@ def sorted_ratings_and_histories(spark: SparkSession, data_dir: str, out_dir: st
     lines = R.sort_by_user(ratings).select(
         F.col("user_id").alias("user"),
         F.array("item_id", layouts.rating_text(F.col("rating"))).alias("pair"))
-    (lines.coalesce(1) if single_file else lines).write.mode("overwrite").json(f"{root}/sorted_ratings")
+    # Sorting within the one partition keeps the order, whichever part of the shuffle comes first.
+    (lines.repartition(1).sortWithinPartitions("user", "pair") if single_file else lines).write.mode("overwrite").json(f"{root}/sorted_ratings")
     hist = materialise(R.user_histories_sorted(ratings))
     hist.select(F.col("user_id").alias("user"),
                 F.transform("history", lambda p: F.array(p["item_id"], layouts.rating_text(p["rating"]))).alias("pair")
@@ -250,8 +253,7 @@ def chunked_user_histories(spark: SparkSession, data_dir: str, out_dir: str | No
     """Users split into chunks; each chunk's histories written as its own {user, pair} folder."""
     root = _out(spark, out_dir, "chunked-histories")
     ratings = _ratings(spark, data_dir)
-    chunks = assign_user_chunks(ratings, n_chunks, seed).select("user_id", "chunk")
-    hist = R.user_histories(ratings).join(chunks, "user_id")
+    hist = chunk_rows(R.user_histories(ratings), n_chunks, seed, id_col="user_id")
     out = materialise(hist.select("user_id", "chunk", F.col("n_ratings").alias("n_pairs"), "history"))
     out.select(F.col("user_id").alias("user"), "chunk",
                F.transform("history", lambda p: F.array(p["item_id"], layouts.rating_text(p["rating"]))).alias("pair")
@@ -273,25 +275,39 @@ def write_history_layouts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return result
 
 
+def _next_version(spark: SparkSession, root: str) -> int:
+    """One more than the highest ``version=N`` folder below ``root``; 1 if there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return 1 + max([0, *(int(x.getPath().getName().partition("=")[2]) for x in found or ())])
+
+
 def merge_item_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catalogue plus newly rated items, written as a new catalogue version."""
     root = _out(spark, out_dir, "item-catalog")
     merged = R.merge_item_catalog(read_table(spark, data_dir, "item_catalog"), _ratings(spark, data_dir))
-    merged.write.mode("overwrite").parquet(f"{root}/version=1")
-    return spark.read.parquet(f"{root}/version=1")
+    path = f"{root}/version={_next_version(spark, root)}"
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_records(parse_lines(read_table(spark, data_dir, "history_lines")).records)
 
 
+def _delivered(ratings: DataFrame) -> list[int]:
+    """The numbers of all delivery files, a handful of values."""
+    return [r[0] for r in ratings.where("batch IS NOT NULL").select("batch").distinct().orderBy("batch").collect()]
+
+
 def merge_user_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          batches: list[int] | None = None) -> DataFrame:
     """Stored histories upserted with the given rating batches (default all), applied together,
     and written as a new version of the histories."""
     store = HistoryStore(spark, _out(spark, out_dir, "history-store"))
     store.initialise(_stored_pairs(spark, data_dir))
-    store.apply(_ratings(spark, data_dir), batches or ALL_BATCHES)
+    ratings = _ratings(spark, data_dir)
+    store.apply(ratings, _delivered(ratings) if batches is None else batches)
     return store.write_version()
 
 
@@ -311,7 +327,7 @@ def ratings_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     catalog = CatalogStore(spark, f"{root}/catalog", read_table(spark, data_dir, "item_catalog"))
     parse_lines(read_table(spark, data_dir, "history_lines")).rejected \
         .write.mode("overwrite").parquet(f"{root}/rejected_lines")
-    wanted = batches or [r[0] for r in ratings.select("batch").distinct().orderBy("batch").collect()]
+    wanted = _delivered(ratings) if batches is None else batches
     pending = sorted(set(wanted) - store.applied_batches())
     catalog.add_batches(ratings, pending)
     store.apply(ratings, pending)

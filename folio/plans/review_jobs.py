@@ -23,8 +23,6 @@ from folio.session import materialise, new_work_dir
 from folio.sources import schemas
 from folio.sources.tables import clean_reviews, read_table, stop_word_list
 
-SMALL_CORPUS = 1_000_000
-
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else new_work_dir(spark, name)
@@ -273,18 +271,15 @@ def _majority_share(test: DataFrame, label: str) -> float | None:
     return max(r["count"] for r in rows) / total if total else None
 
 
-def sentiment_hashed_nb(spark: SparkSession, data_dir: str, weights: list[float] | None = None,
+def sentiment_hashed_nb(spark: SparkSession, data_dir: str, weights: tuple[float, float] = (0.8, 0.2),
                         seed: int = 0, buckets: int = FT.HASH_BUCKETS_SMALL) -> DataFrame:
     """Hashed-stem TF-IDF multinomial naive Bayes on a random train/test split.
 
-    Weights default to 9999:1, or 0.8:0.2 when the corpus is small.  IDF is
-    fitted on training reviews over all ``buckets`` (a bucket unseen in training
+    ``weights`` are those of the training and the test part.  IDF is fitted on training reviews over all ``buckets`` (a bucket unseen in training
     gets ln(N+1)); the model uses smoothing 1 and the smoothed prior.
     """
     stemmed = materialise(stemmed_corpus(spark, data_dir))
-    if weights is None:
-        weights = [9999.0, 1.0] if stemmed.count() >= SMALL_CORPUS else [0.8, 0.2]
-    parts = split_weighted(stemmed, weights, seed, id_col="review_id")
+    parts = split_weighted(stemmed, list(weights), seed, id_col="review_id")
     tf = materialise(FT.hashing_tf(parts, buckets, keep=["class_label", "part"]))
     train_docs = parts.filter("part = 0").select("review_id", "class_label")
     test_docs = parts.filter("part = 1").select("review_id", "class_label")
@@ -327,8 +322,8 @@ def compare_nb_predictions(spark: SparkSession, data_dir: str, test_share: float
     mult = NB.multinomial_fit(train_feats, train_docs, vocab, 1.0, "empirical", classes=[0, 1])
     gtable, ginfo = NB.gaussian_fit(train_feats, train_docs, n_vocab, classes=[0, 1])
     preds = {
-        "gaussian": NB.gaussian_predict(gtable, ginfo, test_feats, test_docs),
-        "multinomial": NB.multinomial_predict(mult, test_feats, test_docs),
+        "gaussian": NB.gaussian_predict(gtable, ginfo, test_feats, test_docs, tol=0.0),
+        "multinomial": NB.multinomial_predict(mult, test_feats, test_docs, tol=0.0),
     }
     return preds, train_docs.count()
 

@@ -18,7 +18,6 @@ from folio.operators.incremental import FoldedState, moment_merge
 from folio.operators.neural import mlp_train, mlp_transform
 from folio.operators.sampling import chunk_rows, split_weighted as weighted_split
 from folio.session import materialise, new_work_dir
-from folio.sources import generators
 from folio.sources.tables import clean_labeled_points, clean_points, read_table
 
 POINT_DIM = 8
@@ -108,26 +107,6 @@ def export_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             .unionByName(lab.select(F.lit("labeled").alias("kind"), "point_id", "label", "features")))
 
 
-def generate_blobs(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int | None = None,
-                   dim: int = POINT_DIM, k: int = 4, seed: int = 0) -> DataFrame:
-    """Gaussian blobs as many as the point table has rows, written as ``{features}`` lines."""
-    root = _out(spark, out_dir, "blobs")
-    n = n if n is not None else read_table(spark, data_dir, "points").count()
-    blobs = generators.generate_blobs(spark, n, dim, k, 1.0, (-10.0, 10.0), seed)
-    blobs.select("features").write.mode("overwrite").json(root)
-    return blobs
-
-
-def generate_classification(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            n: int | None = None, seed: int = 5) -> DataFrame:
-    """A labelled set as large as the labelled table, written as ``{label, features}`` lines."""
-    root = _out(spark, out_dir, "classification")
-    n = n if n is not None else read_table(spark, data_dir, "labeled_points").count()
-    data = generators.generate_classification(spark, n, seed=seed)
-    data.select("label", "features").write.mode("overwrite").json(root)
-    return data
-
-
 # ------------------------------------------------------------------ k-means
 
 
@@ -256,28 +235,11 @@ def compare_clusterings(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def kmeans_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4,
                   seed: int = 1) -> DataFrame:
-    """k-means (k-means++ start, seed 1, at most 100 rounds): centres, sizes and total cost."""
+    """k-means (k-means|| start, seed 1, at most 100 rounds): centres, sizes and total cost, for any k."""
     root = _out(spark, out_dir, "kmeans-report")
     points = clean_points(read_table(spark, data_dir, "points"), POINT_DIM)
     points.quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
-    frame = KM.coordinate_frame(points.usable, POINT_DIM)
-    init = [x for _, x in KM.kmeans_plus_plus(frame, k, [seed], POINT_DIM)[0]]
-    res = KM.kmeans_lloyd(frame, init, POINT_DIM, 100)
-    out = _centers_df(spark, res.centers, res.final_sizes, res.cost)
-    out.write.mode("overwrite").parquet(f"{root}/report")
-    return out
-
-
-def blobs_kmeans_large(spark: SparkSession, data_dir: str, out_dir: str | None = None, dim: int = 200,
-                       k: int = 500, seed: int = 1) -> DataFrame:
-    """Wide stand-in blobs (as many as the point table has rows) clustered with MLlib k-means, k=500."""
-    root = _out(spark, out_dir, "blobs-large")
-    n = read_table(spark, data_dir, "points").count()
-    blobs = generators.generate_blobs(spark, n, dim, k, 1.0, (-10.0, 10.0), seed)
-    blobs.write.mode("overwrite").parquet(f"{root}/points")
-    points = spark.read.parquet(f"{root}/points")
-    centers, sizes, total = KM.mllib_kmeans(points, k, 100, seed)
-    out = _centers_df(spark, centers, sizes, total)
+    out = _centers_df(spark, *KM.mllib_kmeans(points.usable, k, 100, seed))
     out.write.mode("overwrite").parquet(f"{root}/report")
     return out
 

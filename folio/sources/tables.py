@@ -121,6 +121,4 @@ def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
     so it travels to the executors as a literal array."""
     rows = read_table(spark, data_dir, "stop_words").select("word").distinct().collect()
     words = sorted(r.word for r in rows if r.word is not None)
-    if len(words) > 100_000:
-        raise ValueError("stop-word list unexpectedly large")
     return words

@@ -30,10 +30,11 @@ def test_histories(ratings):
                    "u3": (1, [("i3", 4.5)])}
 
 
-def test_hot_user_path_gives_the_same_histories(ratings):
-    plain = sorted(map(tuple, R.user_histories(ratings).collect()))
-    split = sorted(map(tuple, R.user_histories(ratings, hot_min_rows=1).collect()))
-    assert plain == split
+def test_a_user_with_most_rows_has_a_sorted_history(spark):
+    rows = [("u1", f"i{i * 37 % 101:03}", float(i % 5 + 1), 1, 1) for i in range(900)] + [("u2", "i1", 4.0, 1, 1)]
+    got = {r.user_id: (r.n_ratings, [tuple(p) for p in r.history])
+           for r in R.user_histories(spark.createDataFrame(rows, RATINGS_SCHEMA)).collect()}
+    assert got == {"u1": (900, sorted((r[1], r[2]) for r in rows[:-1])), "u2": (1, [("i1", 4.0)])}
 
 
 def test_item_index_and_matrix(ratings):
