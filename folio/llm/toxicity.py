@@ -214,7 +214,8 @@ def _counts(rows: DataFrame, chosen: frozenset[str] | None) -> DataFrame:
                 every.update(found)
                 if toxic:
                     bad.update(found)
-        yield pd.DataFrame({"mark": list(every), "n": list(every.values()), "toxic": [bad[m] for m in every]})
+        if every:
+            yield pd.DataFrame({"mark": pd.Series(list(every), dtype=object), "n": list(every.values()), "toxic": [bad[m] for m in every]})
 
     return rows.mapInPandas(count, "mark string, n long, toxic long").groupBy("mark").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
 
