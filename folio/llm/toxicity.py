@@ -33,6 +33,8 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 REPLACED, ADDED, REPEATED = -1.0, -9.0, -1.0
 #: Longer runs are no disguised words.
 LONGEST = 40
+#: Characters that are counted at a time.
+PART = 1 << 18
 #: The sample for learning is of one size for any corpus, and is spread over this many tasks.
 TASKS = 24
 
@@ -61,9 +63,10 @@ def count_letters(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SIZE ** 3, np.int64)
         for rows in batches:
-            # Two borders between texts keep them apart.
-            numbers = letter_numbers("  " + "  ".join(x.lower() for x in rows["text"] if x) + "  ")
-            if len(numbers) > 2:
+            # Two borders between texts keep them apart; a part at a time keeps the arrays small.
+            text = "  " + "  ".join(x.lower() for x in rows["text"] if x) + "  "
+            for at in range(0, len(text) - 2, PART):
+                numbers = letter_numbers(text[at:at + PART + 2])
                 total += np.bincount((numbers[:-2] * SIZE + numbers[1:-1]) * SIZE + numbers[2:], minlength=SIZE ** 3)
         found = np.flatnonzero(total)
         yield pd.DataFrame({"three": found, "n": total[found]})
