@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.llm import (binary_search, licenses, near_duplicates, packing, prefix_bpe, quality_rules, site_tree, toxicity,
                        url_rules, warc)
+from folio.llm.word_units import read_texts
 from folio.session import new_work_dir, table_path
 
 #: Host, path and verdict of the rules that ``judge_urls`` applies.
@@ -21,7 +22,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_texts(spark, table_path(data_dir, name))
 
 
 def tokenizer_ranks(tokenizer_dir: str | None = None) -> bytes:

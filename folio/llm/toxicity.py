@@ -147,7 +147,7 @@ class Model:
         An empty or null text has the score of a text without any mark.
         """
         weights = self.weights
-        known = UnitCache(lambda word: tuple(x for x in marks(word) if x in weights), 300_000)
+        known = UnitCache(lambda word: tuple(x for x in marks(word) if x in weights), 100_000)
 
         def score(text: str | None) -> float:
             found = set(chain.from_iterable(map(known.__getitem__, set(_WORD.findall(self.restorer(text)))))) if text else ()

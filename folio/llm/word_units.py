@@ -9,6 +9,22 @@ Words repeat, so encoding each distinct unit once per worker saves most of the w
 from __future__ import annotations
 
 import regex
+from pyspark.sql import DataFrame, SparkSession
+
+#: Rows that Spark hands to Python at once where they hold whole texts; its default is ten times as many.
+BATCH_ROWS = 1000
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of texts, in a session set to hand Python ``BATCH_ROWS`` rows at once at most.
+
+    Long texts, and several batches in flight in each worker, would fill an executor otherwise.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+    return spark.read.parquet(path)
+
 
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
