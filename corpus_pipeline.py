@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.llm import near_duplicates, packing, quality_rules, queries, toxicity
+from folio.llm.word_units import read_texts
 from folio.session import new_work_dir, table_path
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "labels"))
+    return read_texts(spark, table_path(data_dir, "labels"))
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder and return the packed pieces."""
     folder = new_work_dir(spark, "corpus")
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs = read_texts(spark, table_path(data_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, data_dir).write.parquet(path)
