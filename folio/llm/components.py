@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from folio.session import materialise
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every larger id ``a`` hangs on one smaller id ``b`` that hangs on no other."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("hangs")), F.struct(F.col("b").alias("id"), F.lit(0).alias("hangs")))).alias("end"))
+    roles = ends.select("end.*").groupBy("id").agg(F.sum("hangs").alias("up"), F.min("hangs").alias("least"))
+    return roles.where("up > 1 or (up = 1 and least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: id and component, for links (a, b) of longs.
 
@@ -17,14 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself are ignored, so ids without other links are absent.
     """
     links = materialise(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
         links = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         smaller = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = materialise(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct())
-        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

@@ -6,7 +6,8 @@ number of set bits in the XOR of two sketches how much two sets differ.  A secon
 shingles of a candidate, has no sampling error, so few pairs are left whose whole sets are compared.
 
 A bucket of many near copies is not compared pair by pair.  Its entries are first linked to a few
-hubs; most then form one component, and only entries of different components are still compared.
+hubs; most then form one component, and only entries outside the largest component of their bucket
+are still compared with the others.
 """
 
 from __future__ import annotations
@@ -152,15 +153,20 @@ def _links(entries: DataFrame, documents: DataFrame, percent: int, hubs: int, ro
                  .select(F.col("id").alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct())
         scored = pairs.join(renamed(placed, "a"), "a").join(renamed(placed, "b"), "b").where((F.col("a_component") != F.col("b_component")) & close)
         found = _confirmed(scored.groupBy("a").agg(F.min_by("b", F.struct(odd_bits, "b")).alias("b")), sets, percent)
-        links = materialise(found if links is None else links.unionByName(found))
-        placed = materialise(near.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id")))
+        reached = materialise(connected_components(found if links is None else links.unionByName(found)))
+        # A link from each id to its component says as much as all links before, and is quicker to follow.
+        links = reached.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+        placed = materialise(near.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
 
-    # All other pairs that share a bucket and are in different components so far.
+    # All other pairs that share a bucket and are in different components so far.  One of the two is
+    # outside the bucket's largest component, so the members of that are not compared with each other.
     rest = members.join(placed, "id")
-    mixed = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    rest = materialise(rest.join(mixed, "band", "left_semi"))
-    pairs = (renamed(rest, "a").join(renamed(rest, "b"), "band")
-             .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & close).select("a", "b").distinct())
+    largest = (rest.groupBy("band", "component").count().groupBy("band")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    rest = materialise(rest.join(largest, "band").withColumn("stray", F.col("component") != F.col("largest")).drop("largest"))
+    pairs = (renamed(rest.where("stray"), "a").join(renamed(rest, "b"), "band")
+             .where((~F.col("b_stray") | (F.col("a") < F.col("b"))) & (F.col("a_component") != F.col("b_component")) & close).select("a", "b").distinct())
     return links.unionByName(_confirmed(pairs, sets, percent))
 
 
