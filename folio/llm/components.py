@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.session import materialise
+from folio.llm.stored import stored
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -23,12 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step is an aggregation and a join, and the number of links never grows.  Links of an id to
     itself are ignored, so ids without other links are absent.
     """
-    links = materialise(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
         links = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         smaller = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = materialise(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct())
+        links = stored(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct())
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

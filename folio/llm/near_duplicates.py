@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from folio.llm.components import connected_components
 from folio.llm.shingles import scrambled, window_hashes, words
-from folio.session import materialise
+from folio.llm.stored import stored
 
 #: A pair of similarity 0.75 shares no band of four equal values once in about 200,000 pairs.
 BANDS, BAND_ROWS = 32, 4
@@ -106,14 +106,13 @@ def _few_differ(percent: int) -> Column:
         most, SKETCH_BITS / 2 * (1 - even) + 4.5 * F.sqrt(SKETCH_BITS / 4 * (1 - even * even)) + 1)
 
 
-def _shingle_sets(documents: DataFrame, ids: DataFrame, broadcast_ids: int) -> DataFrame:
+def _shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The packed shingle sets of the documents that ``ids`` names, with their odd sketches (parity)."""
     @F.pandas_udf("shingles binary, parity array<long>")
     def whole_set(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(x) for x in texts]
         return pd.DataFrame({"shingles": [x.tobytes() for x in sets], "parity": [odd_sketch(x) for x in sets]})
 
-    ids = F.broadcast(ids) if ids.count() <= broadcast_ids else ids
     return documents.join(ids, "id", "left_semi").select("id", whole_set(F.col("text")).alias("s")).select("id", "s.*")
 
 
@@ -132,14 +131,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").where(linked("a_set", "b_set")).select("a", "b")
 
 
-def _links(entries: DataFrame, documents: DataFrame, percent: int, hubs: int, rounds: int, broadcast_ids: int) -> DataFrame:
+def _links(entries: DataFrame, documents: DataFrame, percent: int, hubs: int, rounds: int) -> DataFrame:
     """Enough links (a, b) between ``entries`` (id, n_shingles, bands, sketch) to give their components."""
     bands = entries.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
-    members = materialise(bands.join(shared, "band"))
-    near = materialise(entries.select("id", "n_shingles", "sketch").join(members.select("id").distinct(), "id", "left_semi"))
-    sets = materialise(_shingle_sets(documents, near.select("id").distinct(), broadcast_ids))
-    near = near.join(sets.select("id", "parity"), "id")
+    members = stored(bands.join(shared, "band"))
+    near = entries.select("id", "n_shingles", "sketch").join(members.select("id").distinct(), "id", "left_semi")
+    sets = stored(_shingle_sets(documents, members.select("id").distinct()))
+    near = stored(near.join(sets.select("id", "parity"), "id"))
     odd_bits = _odd_bits(F.col("a_sketch"), F.col("b_sketch"))
     close = (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & (odd_bits <= most_odd_bits(percent / 100)) & _few_differ(percent)
     renamed = lambda table, name: table.select(*[F.col(c).alias({"id": name, "n_shingles": f"{name}_n"}.get(c, f"{name}_{c}")) for c in table.columns if c != "band"],
@@ -153,10 +152,10 @@ def _links(entries: DataFrame, documents: DataFrame, percent: int, hubs: int, ro
                  .select(F.col("id").alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct())
         scored = pairs.join(renamed(placed, "a"), "a").join(renamed(placed, "b"), "b").where((F.col("a_component") != F.col("b_component")) & close)
         found = _confirmed(scored.groupBy("a").agg(F.min_by("b", F.struct(odd_bits, "b")).alias("b")), sets, percent)
-        reached = materialise(connected_components(found if links is None else links.unionByName(found)))
+        reached = connected_components(found if links is None else links.unionByName(found))
         # A link from each id to its component says as much as all links before, and is quicker to follow.
         links = reached.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
-        placed = materialise(near.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        placed = stored(near.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
 
     # All other pairs that share a bucket and are in different components so far.  One of the two is
     # outside the bucket's largest component, so the members of that are not compared with each other.
@@ -164,23 +163,20 @@ def _links(entries: DataFrame, documents: DataFrame, percent: int, hubs: int, ro
     largest = (rest.groupBy("band", "component").count().groupBy("band")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
-    rest = materialise(rest.join(largest, "band").withColumn("stray", F.col("component") != F.col("largest")).drop("largest"))
+    rest = stored(rest.join(largest, "band").withColumn("stray", F.col("component") != F.col("largest")).drop("largest"))
     pairs = (renamed(rest.where("stray"), "a").join(renamed(rest, "b"), "band")
              .where((~F.col("b_stray") | (F.col("a") < F.col("b"))) & (F.col("a_component") != F.col("b_component")) & close).select("a", "b").distinct())
     return links.unionByName(_confirmed(pairs, sets, percent))
 
 
-def components(documents: DataFrame, percent: int = 75, hubs: int = 4, rounds: int = 2, broadcast_ids: int = 1_000_000) -> DataFrame:
-    """id, n_shingles, copy and component (the smallest id that links reach) for each row of id and text.
-
-    Up to ``broadcast_ids`` ids of entries with a candidate are broadcast to fetch their texts, more
-    are joined.
-    """
-    marks = materialise(fingerprints(documents))
-    first = marks.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"))
-    entries = (marks.withColumnRenamed("id", "first").join(first, ["digest", "first"]).withColumnRenamed("first", "id")
-               .dropDuplicates(["id", "digest"]).select("id", "n_shingles", "bands", "sketch"))
-    linked = connected_components(_links(entries, documents, percent, hubs, rounds, broadcast_ids)).withColumnRenamed("id", "first")
+def components(documents: DataFrame, percent: int = 75, hubs: int = 4, rounds: int = 2) -> DataFrame:
+    """id, n_shingles, copy and component (the smallest id that links reach) for each row of id and text."""
+    marks = stored(fingerprints(documents))
+    # Rows with the same digest have the same set, so any of them has the entry's other columns.
+    entries = stored(marks.where("n_shingles > 0").groupBy("digest")
+                     .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]))
+    first = entries.select("digest", F.col("id").alias("first"))
+    linked = connected_components(_links(entries, documents, percent, hubs, rounds)).withColumnRenamed("id", "first")
     return (marks.select("id", "n_shingles", "copy", "digest").join(first, "digest", "left").join(linked, "first", "left")
             .select("id", "n_shingles", "copy", F.coalesce("component", "first", "id").alias("component")))
 
