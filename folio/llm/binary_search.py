@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.session import materialise
+from folio.llm.stored import stored
 
 BITS = 64
 #: This many codes give each query a first upper bound for the distance of its k-th neighbour.
@@ -69,7 +69,7 @@ def search(queries: DataFrame, codes: DataFrame, k: int = 10, segments: int = 4)
     for keys in (["code", F.pmod(F.xxhash64("id"), F.lit(64))], ["code"]):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
         ids = ids.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
-    index = materialise(ids.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    index = stored(ids.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     first = [row.code for row in index.select("code").orderBy(F.xxhash64("code")).limit(max(FIRST_CODES, k + 1)).collect()]
 
     distances = F.array_sort(F.transform(F.lit(np.array(first, np.int64)), lambda code: _distance(F.col("query"), code)))
@@ -91,10 +91,10 @@ def search(queries: DataFrame, codes: DataFrame, k: int = 10, segments: int = 4)
                  .select("query_id", distance.alias("distance"), F.explode("ids").alias("neighbor_id")).where("neighbor_id <> query_id"))
         place = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
         found = found if nearest is None else found.unionByName(nearest.drop("rank"))
-        nearest = materialise(found.withColumn("rank", place).where(F.col("rank") <= k))
+        nearest = stored(found.withColumn("rank", place).where(F.col("rank") <= k))
         last = nearest.where(F.col("rank") == k).select("query_id", F.col("distance").alias("kth"))
-        waiting = materialise(waiting.join(last, "query_id", "left").withColumn("limit", F.least("limit", "kth")).drop("kth")
-                              .where(F.col("limit") >= segments * (radius + 1)))
+        waiting = stored(waiting.join(last, "query_id", "left").withColumn("limit", F.least("limit", "kth")).drop("kth")
+                         .where(F.col("limit") >= segments * (radius + 1)))
         if waiting.isEmpty():
             break
     return nearest.select("query_id", "rank", "neighbor_id", "distance")
