@@ -86,7 +86,8 @@ def search(queries: DataFrame, codes: DataFrame, k: int = 10, segments: int = 4)
                   .withColumn("part", F.col("own").bitwiseXOR(F.col("mask"))).drop("own", "mask"))
         gaps = F.transform(_segments(F.col("query").bitwiseXOR(F.col("code")), segments), lambda x: F.bit_count(x))
         distance = _distance(F.col("query"), F.col("code"))
-        found = (probes.join(parts, ["at", "part"])
+        # Spark's size estimate of the probes leaves out the masks, so it would broadcast far more than it means to.
+        found = (probes.hint("merge").join(parts, ["at", "part"])
                  .where((distance <= F.col("limit")) & (F.array_min(gaps) == radius) & (F.array_position(gaps, F.lit(radius)) == F.col("at") + 1))
                  .select("query_id", distance.alias("distance"), F.explode("ids").alias("neighbor_id")).where("neighbor_id <> query_id"))
         place = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
