@@ -1,14 +1,22 @@
-"""Recognise documents that are a known licence text, by the digest of their canonical form.
+"""Recognise known licence texts and notices in documents, by the digest of their canonical form.
 
 Copies of a licence differ in case, punctuation, line breaks, spelling and the copyright lines that
 name their owners.  With those differences removed, equal texts have equal digests, so one hash join
-finds all of them, whatever their length.
+finds all of them, whatever their length.  The same join over the lines and paragraphs of a document
+finds the licences and notices that stand in it among other text.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import product
+from pathlib import Path
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 #: Spellings that licence comparison treats as equal: each first one becomes the second.
 EQUIVALENT = {
@@ -36,8 +44,12 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE."""
 _BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
-and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
 conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
 _BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission."""
@@ -51,24 +63,58 @@ THE POSSIBILITY OF SUCH DAMAGE."""
 
 #: Texts of short permissive licences and notices, by their usual identifiers.
 KNOWN = {
-    "MIT": """MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    "MIT": """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
-notice shall be included in all copies or substantial portions of the Software. """ + _WARRANTY,
-    "ISC": "ISC License. " + _ISC_GRANT + """, provided that the above copyright notice and this permission notice appear in all
-copies. """ + _ISC_WARRANTY,
-    "0BSD": _ISC_GRANT + ". " + _ISC_WARRANTY,
-    "BSD-2-Clause": " ".join([_BSD_START, _BSD_WARRANTY]),
-    "BSD-3-Clause": " ".join([_BSD_START, _BSD_NAMES, _BSD_WARRANTY]),
+to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software.
+
+""" + _WARRANTY,
+    "ISC": "ISC License\n\n" + _ISC_GRANT + """, provided that the above copyright notice and this permission notice appear in all
+copies.
+
+""" + _ISC_WARRANTY,
+    "0BSD": _ISC_GRANT + ".\n\n" + _ISC_WARRANTY,
+    "BSD-2-Clause": "\n\n".join([_BSD_START, _BSD_WARRANTY]),
+    "BSD-3-Clause": "\n\n".join([_BSD_START, _BSD_NAMES, _BSD_WARRANTY]),
     "Apache-2.0-notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required
+compliance with the License.
+
+You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required
 by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions
 and limitations under the License.""",
     "all-rights-reserved": "All rights reserved.",
 }
 
+#: Full texts of longer licences, a file each.
+FULL_TEXTS = Path(__file__).with_name("license_texts")
+_GPL, _LGPL, _AGPL = (f"GNU {x}General Public License" for x in ("", "Lesser ", "Affero "))
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: What notices call a licence, by its identifier.
+NAMES = {
+    "MIT": ["MIT License", "MIT"], "ISC": ["ISC License", "ISC"], "0BSD": ["0BSD", "Zero-Clause BSD License"], "Unlicense": ["Unlicense"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD-3-Clause"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0"],
+    "CC0-1.0": ["Creative Commons Zero v1.0 Universal", "CC0 1.0 Universal", "CC0 1.0", "CC0"],
+    **{f"MPL-{v}": [f"Mozilla Public License, version {v}", f"Mozilla Public License, v. {v}", f"Mozilla Public License {v}", f"MPL {v}"] for v in ("1.1", "2.0")},
+    **{f"{short}-{v}": [f"{name}{by}{n}" for name in (long, long.removeprefix("GNU "), f"GNU {short}", short) for by in (", version ", " v", " ") for n in {v, v.removesuffix(".0")}]
+       for short, long, versions in (("GPL", _GPL, "1.0 2.0 3.0"), ("LGPL", _LGPL, "2.1 3.0"), ("AGPL", _AGPL, "3.0"), ("GFDL", "GNU Free Documentation License", "1.2 1.3"))
+       for v in versions.split()},
+    **{f"CC-{kind}-{v}": [f"CC {kind} {v}", *(f"Creative Commons {name} {v}{end}" for end in ("", place, " License", f"{place} License"))]
+       for kind, name in _CC.items() for v, place in (("2.0", " Generic"), ("3.0", " Unported"), ("4.0", " International"))},
+}
+_SUBJECTS = ["", *(f"{this} {thing} is " for this in ("This", "The") for thing in "work software program project document file code text article content page site website material".split())]
+_VERBS = ["licensed", "released", "distributed", "published", "available", "made available"]
+
 
 def canonical(text: Column) -> Column:
     """A text without what may differ between copies of one licence; null becomes empty.
@@ -87,19 +133,89 @@ def canonical(text: Column) -> Column:
     return F.trim(text)
 
 
+def notices() -> Iterator[tuple[str, str]]:
+    """License and text of the usual short notices that name a licence."""
+    for license, names in NAMES.items():
+        yield license, f"SPDX-License-Identifier: {license}"
+        for subject, verb, the, name in product(_SUBJECTS, _VERBS, ("", "the ", "a "), names):
+            yield license, f"{subject}{verb} under {the}{name}"
+    for short, long, versions in (("GPL", _GPL, "2 3"), ("LGPL", _LGPL, "2.1 3"), ("AGPL", _AGPL, "3")):
+        for v, thing, end in product(versions.split(), ("program", "library", "file", "software"), (", or (at your option) any later version", "")):
+            yield f"{short}-{v if '.' in v else v + '.0'}", (f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the {long} as published by "
+                                                           f"the Free Software Foundation, either version {v} of the License{end}.")
+    yield "MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The texts of ``KNOWN`` as a table of license and text."""
-    return spark.createDataFrame(list(KNOWN.items()), "license string, text string")
+    """The known licence texts and notices as a table of license and text; a licence may have several."""
+    untitled = [(x, KNOWN[x].split("\n\n", 1)[1]) for x in ("MIT", "ISC")]
+    full = [(file.stem, file.read_text("utf-8")) for file in sorted(FULL_TEXTS.glob("*.txt"))]
+    return spark.createDataFrame([*KNOWN.items(), *untitled, *full, *notices()], "license string, text string")
+
+
+_WORD = re.compile(r"[^\W_]+")
+_OWNER = re.compile(r"^\W*(?:copyright\b|©|\(c\)\s)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$", re.M)
+_WORDS = {a: b for a, b in EQUIVALENT.items() if " " not in a} | {"https": "http"}
+_PHRASES = [(f" {a} ", f" {b} ") for a, b in EQUIVALENT.items() if " " in a]
+
+
+def part_digests(text: str | None, lines: bool = True) -> list[int]:
+    """Digests of the canonical paragraphs of a text and, with ``lines``, of its single lines.
+
+    A line without a letter or digit ends a paragraph, and so does one that names an owner.
+    """
+    parts, paragraph = set(), []
+    for line in [*_OWNER.sub("", (text or "").lower()).split("\n"), ""]:
+        if words := " ".join([_WORDS.get(x, x) for x in _WORD.findall(line)]):
+            paragraph.append(words)
+            if lines:
+                parts.add(words)
+        elif paragraph:
+            parts.add(" ".join(paragraph))
+            paragraph = []
+    found = set()
+    for part in parts:
+        part = f" {part} "
+        for spelling, usual in _PHRASES:
+            if spelling in part:
+                part = part.replace(spelling, usual)
+        found.add(xxh3_64_intdigest(part) >> 1)
+    return sorted(found)
+
+
+def _parts(text: Column, lines: bool) -> Column:
+    @F.pandas_udf("array<long>")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([part_digests(x, lines) for x in texts], dtype=object)
+
+    return digests(text)
 
 
 def match(documents: DataFrame, licenses: DataFrame) -> DataFrame:
-    """One row per document: doc_id, digest (SHA-256 of the canonical text) and license, or null.
+    """One row per document: doc_id, digest (SHA-256 of the canonical text), license and licenses.
 
-    ``licenses`` has license and text; of several with the same canonical text the first by name
-    counts.  Documents without a letter or digit match none.  Repeated rows are matched each by
-    itself, and other columns are ignored.
+    ``licenses`` has license and text.  A text is in a document that equals it, or that has each of its
+    paragraphs as a whole paragraph or line.  The column licenses has all that are found, but no text
+    that is only a part of another one found; license is the one with the most paragraphs, the first by
+    name of several, or null.  For a document that equals a known text, both have that one only.
+    Documents without a letter or digit match none.  Repeated rows are matched each by itself, and
+    other columns are ignored.
     """
     form = lambda table: canonical(table["text"])
-    known = (licenses.where("license IS NOT NULL").select("license", form(licenses).alias("form")).where("form <> ''")
-             .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("license").alias("license")))
-    return documents.select("doc_id", F.sha2(form(documents), 256).alias("digest")).join(known, "digest", "left").select("doc_id", "digest", "license")
+    texts = (licenses.where("license IS NOT NULL").select("license", "text", form(licenses).alias("form")).where("form <> ''")
+             .groupBy(F.sha2("form", 256).alias("known")).agg(F.min("license").alias("name"), F.min_by("text", "license").alias("text")))
+    parts = texts.select("known", "name", _parts(F.col("text"), False).alias("all")).where(F.size("all") > 0)
+    whole = texts.select(F.col("known").alias("digest"), F.col("name").alias("whole"))
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.sha2(form(documents), 256).alias("digest"), _parts(documents["text"], True).alias("own"))
+    # A row of its own for each document, so that no common line or text gathers in one task.
+    hits = (rows.select("row", "doc_id", "digest", F.explode_outer("own").alias("part"))
+            .join(parts.select("known", "name", "all", F.explode("all").alias("part")), "part", "left")
+            .groupBy("row", "doc_id", "digest", "known").agg(F.first("name").alias("name"), F.first("all").alias("all"), F.count_distinct("part").alias("n")))
+    found = hits.groupBy("row", "doc_id", "digest").agg(
+        F.collect_list(F.when(F.col("n") == F.size("all"), F.struct((-F.size("all")).alias("order"), "name", "all"))).alias("found"))
+    inside = lambda x: F.exists("found", lambda y: (y["order"] < x["order"]) & (F.size(F.array_except(x["all"], y["all"])) == 0))
+    best = found.select("doc_id", "digest", F.array_sort(F.filter("found", lambda x: ~inside(x))).alias("found")).join(whole, "digest", "left")
+    return best.select("doc_id", "digest", F.coalesce("whole", F.get("found", F.lit(0))["name"]).alias("license"),
+                       F.when(F.col("whole").isNotNull(), F.array("whole")).otherwise(F.array_sort(F.array_distinct(F.col("found")["name"]))).alias("licenses"))

@@ -53,7 +53,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known licence, if any, that each document is a copy of."""
+    """The known licences that each document is a copy of or has among its text."""
     return licenses.match(_table(spark, data_dir, "documents"), licenses.known_licenses(spark))
 
 

@@ -195,6 +195,19 @@ def test_licence_copies_match_despite_owner_case_and_spelling(spark):
     assert found == [(1, "MIT"), (2, None), (3, None), (4, None), (5, "BSD-2-Clause"), (5, "BSD-2-Clause")]
 
 
+def test_licences_and_notices_are_found_among_other_text(spark):
+    full = {x: (licenses.FULL_TEXTS / f"{x}.txt").read_text() for x in ("GPL-3.0", "MPL-2.0", "CC-BY-SA-4.0")}
+    story = "A made-up story.\nIt has two lines.\n"
+    table = documents(spark, [
+        (1, full["GPL-3.0"].upper()), (2, story + "\n" + full["MPL-2.0"] + "\n\n" + story), (3, full["CC-BY-SA-4.0"]),
+        (4, story + "This work is licensed under the GNU General Public License, version 3."), (5, story + "Licensed under CC BY-NC 4.0.\n" + story),
+        (6, story + "Released under the MIT Licence.\nLicensed under the Apache License, Version 2.0."), (7, story + "All rights reserved."),
+        (8, story + "\n" + licenses.KNOWN["BSD-3-Clause"]), (9, story + "It is not released under the MIT License.")])
+    found = {r.doc_id: (r.license, r.licenses) for r in licenses.match(table, licenses.known_licenses(spark)).collect()}
+    names = {1: "GPL-3.0", 2: "MPL-2.0", 3: "CC-BY-SA-4.0", 4: "GPL-3.0", 5: "CC-BY-NC-4.0", 7: "all-rights-reserved", 8: "BSD-3-Clause"}
+    assert found == {i: (x, [x]) for i, x in names.items()} | {6: ("Apache-2.0", ["Apache-2.0", "MIT"]), 9: (None, [])}
+
+
 def test_search_equals_brute_force_with_ties_and_common_codes(spark):
     pick = random.Random(6)
     codes = [(i, pick.getrandbits(64) - (1 << 63)) for i in range(300)] + [(i, 12345) for i in range(300, 340)]
