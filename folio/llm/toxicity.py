@@ -31,8 +31,11 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "$": "s", "@": "a", "!": "il", "|": "il", "+": "t"}
 #: Log probabilities of what the channel does: write a sign for a letter, add a sign, repeat a letter.
 REPLACED, ADDED, REPEATED = -1.0, -9.0, -1.0
-#: Longer runs are no disguised words.
-LONGEST = 40
+#: Log probabilities that a separator between single letters, or a sign in a word, is a border between words.
+PARTED, KEPT = -2.0, -4.0
+SEPARATORS = " .*_-"
+#: Longer disguised words are decoded each time, so that remembered ones stay small.
+REMEMBERED = 40
 #: Characters that are counted at a time.
 PART = 1 << 18
 #: The sample for learning is of one size for any corpus, and is spread over this many tasks.
@@ -41,8 +44,8 @@ TASKS = 24
 _SIGN, _LETTER = r"[\d$@!|+]", r"[a-zß-öø-ÿ]"
 _DISGUISED = re.compile(rf"""(?<![\w$@!|+])(?:
     (?:[\w$@!|+][ .*_-]){{3,}}[\w$@!|+](?![\w$@!|+])
-    |{_LETTER}*+{_SIGN}{{1,3}}{_LETTER}[\w$@!|+]*+
-    |{_LETTER}{{2,}}+\d{{1,2}}(?!\w)
+    |{_LETTER}*+{_SIGN}++{_LETTER}[\w$@!|+]*+
+    |{_LETTER}++(?:[!|+]*+[\d$@])++(?!\w)
     |(?={_LETTER}*?({_LETTER})\1\1)[\w$@!|+]++)""", re.X)
 _WORD = re.compile(r"[^\W\d_]+")
 _NUMBER = np.zeros(256, np.int64)
@@ -86,26 +89,36 @@ def letter_model(counts: np.ndarray, weight: float = 5.0) -> np.ndarray:
 
 
 def restore_word(word: str, model: np.ndarray) -> str:
-    """The likeliest letters behind a disguised word: the best path through its lattice."""
-    if len(word) > LONGEST:
-        return word
-    best = {(0, 0, ""): (0.0, "")}  # by the last two letters and the last character read
-    for sign in word:
+    """The likeliest letters behind a disguised word or phrase: the best path through its lattice.
+
+    Borders between words become spaces.
+    """
+    # By the last two letters and the last character read: the score, and the last letter with what came before it.
+    best: dict = {(0, 0, ""): (0.0, None)}
+    # Two equal characters at the end are a double letter, as in cla$$, and no stretched one.
+    end = [x for x in word if x not in SEPARATORS][-3:]
+    double = len(word) - 1 if end[-2:] == end[-1:] * 2 and end != end[-1:] * 3 else -1
+    for at, sign in enumerate(word):
         after: dict = {}
-        for (a, b, last), (score, text) in best.items():
-            letters = STANDS_FOR.get(sign, sign)
-            steps = [(x, 0.0 if x == sign else REPLACED) for x in letters if x in LETTERS]
-            for letter, cost in steps:
-                c = LETTERS.index(letter) + 1
+        steps = [(x, LETTERS.index(x) + 1, 0.0 if x == sign else REPLACED) for x in STANDS_FOR.get(sign, sign) if x in LETTERS]
+        if sign not in LETTERS:
+            steps.append((" ", 0, PARTED if sign in SEPARATORS else KEPT))
+        for (a, b, last), (score, before) in best.items():
+            for letter, c, cost in steps:
                 value = score + cost + float(model[a, b, c])
                 if value > after.get(key := (b, c, sign), (-np.inf,))[0]:
-                    after[key] = value, text + letter
+                    after[key] = value, (before, letter)
             # The channel may have added this character: a sign, or the last letter once more.
-            added = 0.0 if sign in " .*_-" else REPEATED if sign == last else None if sign in LETTERS else ADDED
+            added = 0.0 if sign in SEPARATORS else REPEATED if sign == last and at != double else None if sign in LETTERS else ADDED
             if added is not None and score + added > after.get(key := (a, b, last), (-np.inf,))[0]:
-                after[key] = score + added, text
+                after[key] = score + added, before
         best = after or best
-    return max((score + float(model[a, b, 0]), text) for (a, b, _), (score, text) in best.items())[1]
+    _, before = max(((score + float(model[a, b, 0]), before) for (a, b, _), (score, before) in best.items()), key=lambda x: x[0])
+    letters = []
+    while before:
+        before, letter = before
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 @dataclass(frozen=True)
@@ -115,7 +128,7 @@ class Restorer:
     model: bytes
 
     def __call__(self, text: str) -> str:
-        return _DISGUISED.sub(lambda found: _restored(found[0], self.model), text.lower())
+        return _DISGUISED.sub(lambda found: _restore(found[0], self.model), text.lower())
 
 
 @lru_cache(2)
@@ -128,6 +141,10 @@ def _restored(word: str, model: bytes) -> str:
     return restore_word(word, _array(model)) or word
 
 
+def _restore(word: str, model: bytes) -> str:
+    return (_restored if len(word) <= REMEMBERED else _restored.__wrapped__)(word, model)
+
+
 def marks(word: str) -> tuple[str, ...]:
     """What the score looks at: the word, and its beginnings of three to six letters."""
     return (word, *[word[:n] + "*" for n in range(3, min(7, len(word)))])

@@ -188,6 +188,19 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert 0 < toxicity.fit(table, labels.limit(0)).scorer()("text") < 0.3
 
 
+def test_disguises_of_any_length_and_at_any_place_are_restored():
+    text = "what a rotten villain he was and the glass was as hot as a kettle while people said that it is a pity and a shame to pass the grass, a mess. " * 40
+    numbers = toxicity.letter_numbers("  " + text)
+    counts = np.zeros((toxicity.SIZE,) * 3)
+    np.add.at(counts, (numbers[:-2], numbers[1:-1], numbers[2:]), 1)
+    restore = toxicity.Restorer(toxicity.letter_model(counts).tobytes())
+    # All disguises are made up for the test.
+    cases = {"r" + "o" * 60 + "tten": "rotten", "v1111lain": "villain", "gla$$": "glass", "me55, he": "mess, he", "what a r o t t e n": "what a rotten",
+             " ".join("arottenvillainhewasandtheglasswashot"): "a rotten villain he was and the glass was hot", "what!! he was": "what!! he was"}
+    assert {x: restore(x) for x in cases} == cases
+    assert len(restore("o" * 200_000)) < 200_000
+
+
 def test_licence_copies_match_despite_owner_case_and_spelling(spark):
     copy = "Copyright (c) 2031 Some Owner\n" + licenses.KNOWN["MIT"].upper().replace("LICENSE", "Licence").replace(" ", "\n ")
     table = documents(spark, [(1, copy), (2, copy + " more"), (3, None), (4, "..."), (5, licenses.KNOWN["BSD-2-Clause"]), (5, licenses.KNOWN["BSD-2-Clause"])])
