@@ -3,7 +3,8 @@
 Pages of one host share a template.  Merged by their element paths, their trees show which branches
 look and read alike on page after page: those have low entropy in their child elements and in their
 text, hold no news of their own, and are cut from each page.  Elements that say what they are, such
-as ``nav``, ``footer`` or ``class="comments"``, are cut on any page, and an ``article`` is kept.
+as ``nav``, ``footer`` or ``class="comments"``, are cut on any page.  Being in an ``article`` or in
+``main`` makes a branch more important, but does not decide alone.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -40,6 +41,9 @@ NOISE_NAMES = re.compile(r"""(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert
     |footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notices|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|sidebar
     |social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I | re.X)
 
+#: How much more important a branch is for being in one of these elements.
+PLACES = {"article": 2.0, "main": 1.5, None: 1.0}
+
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -48,19 +52,17 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 class Node:
     """An element: its path in the page as a hash, and what its ancestors and it say about its text."""
 
-    __slots__ = ("tag", "parent", "key", "noise", "inside", "holds", "children")
+    __slots__ = ("tag", "parent", "key", "noise", "inside", "children")
 
     def __init__(self, tag: str, attributes: str, parent: Node | None, low: frozenset[int]):
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-        self.tag, self.parent, self.children, self.holds = tag, parent, [], False
+        self.tag, self.parent, self.children = tag, parent, []
         self.key = xxh3_64_intdigest(f"{tag} {names}", parent.key if parent else 0) >> 1
         self.inside = parent.inside if parent else None
         marked = tag not in ("html", "body", "main") and bool(names and NOISE_NAMES.search(names) or attributes and _HIDDEN.search(attributes))
         self.noise = bool(parent and parent.noise) or tag in NOISE or marked or tag == "header" and not self.inside or self.key in low
         if not self.noise and (tag in ("article", "main") or "main" in names.split()) and self.inside != "article":
             self.inside = "article" if tag == "article" else "main"
-            while parent and not parent.holds:
-                parent.holds, parent = True, parent.parent
 
 
 def parse(page: str, low: frozenset[int] = frozenset()) -> tuple[list[Node], list[tuple[Node, str | None]]]:
@@ -110,65 +112,64 @@ def parse(page: str, low: frozenset[int] = frozenset()) -> tuple[list[Node], lis
 
 
 def main_text(page: str | None, low: frozenset[int] = frozenset()) -> str:
-    """The article of a page; without an ``article`` the text of ``main``, without that what isn't noise.
+    """The text of a page that isn't noise; ``low`` has the paths of branches that its site has on many pages.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by one space.  A null page has an empty text.
+    A page that has nothing else keeps the text of those branches.  Character references are decoded,
+    white space in a block becomes one space, and blocks are joined by one space.  A null page has an
+    empty text.
     """
     _, texts = parse(page, low) if page else (0, [])
-    for place in ("article", "main", None):
-        chosen = [" " if text is None else text for node, text in texts if not node.noise and (place is None or node.inside in (place, "article"))]
-        if found := " ".join(html.unescape("".join(chosen)).split()):
-            return found
-    return ""
-
+    found = " ".join(html.unescape("".join([" " if text is None else text for node, text in texts if not node.noise])).split())
+    return found or (main_text(page) if low else "")
 
-def branches(page: str | None) -> list[tuple[int, int, int]]:
-    """Path, hash of the child elements and hash of the text of each branch that only its site can judge.
 
-    Those are the branches that are neither noise already nor in, around or part of an article.
-    """
+def branches(page: str | None) -> list[tuple[int, float, int, int]]:
+    """Path, weight of its place, hash of the child elements and hash of the text of each branch that isn't noise already."""
     if not page:
         return []
     nodes, texts = parse(page)
-    unknown = lambda node: not (node.noise or node.inside or node.holds) and node.parent and node.tag not in INLINE
-    looks, words = defaultdict(list), defaultdict(list)
+    unknown = lambda node: not node.noise and node.parent and node.tag not in INLINE
+    looks, words, places = defaultdict(list), defaultdict(list), {}
     for node in filter(unknown, nodes):
         looks[node.key] += [*node.children, "/"]
+        places[node.key] = PLACES[node.inside]
     for node, text in texts:
         while text and node:
             if node.key in looks:
                 words[node.key].append(text)
             node = node.parent
     digest = lambda parts: xxh3_64_intdigest(" ".join("".join(parts).split())) >> 1
-    return [(key, digest(looks[key]), digest(words[key])) for key in looks]
+    return [(key, places[key], digest(looks[key]), digest(words[key])) for key in looks]
+
+
+def _branches(html: Column) -> Column:
+    @F.pandas_udf("array<struct<path: long, place: double, look: long, words: long>>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([[dict(zip(("path", "place", "look", "words"), x)) for x in branches(text)] for text in texts], dtype=object)
+
+    return found(html)
 
 
 def unimportant_branches(pages: DataFrame, least_pages: int = 5, threshold: float = 0.2, weight: float = 0.9) -> DataFrame:
-    """Hosts with the paths of their low-importance branches: host and low (array of path hashes).
+    """The low-importance branches of each host: host and path (a hash).
 
     The importance of a branch joins the entropy of its child elements over the pages that have it
     and that of its text, each from 0 (the same everywhere) to 1 (different on every page); the
-    text counts for ``weight``.  Branches on under ``least_pages`` pages, or on under a twentieth of
-    the host's, tell too little and stay, which also bounds the paths that a host can have here.
+    text counts for ``weight``, and the sum is multiplied by the weight of the branch's place.
+    Branches on under ``least_pages`` pages, or on under a twentieth of the host's, tell too little and stay.
     """
-    @F.pandas_udf("array<struct<path: long, look: long, words: long>>")
-    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([[{"path": a, "look": b, "words": c} for a, b, c in branches(x)] for x in texts], dtype=object)
-
     hosts = pages.select(url_host(F.col("url")).alias("host")).groupBy("host").agg(F.count("*").alias("host_pages"))
-    seen = pages.select(url_host(F.col("url")).alias("host"), F.inline(found(F.col("html"))))
+    seen = pages.select(url_host(F.col("url")).alias("host"), F.inline(_branches(F.col("html"))))
     # Counted by value first, so that a host with most of the pages is spread over many tasks.
     kinds = F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(c).alias("value")) for i, c in enumerate(("look", "words"))]))
-    counts = (seen.select("host", "path", kinds.alias("k")).groupBy("host", "path", "k.kind", "k.value").agg(F.count("*").alias("n")))
-    sums = counts.groupBy("host", "path").agg(
+    counts = seen.select("host", "path", "place", kinds.alias("k")).groupBy("host", "path", "place", "k.kind", "k.value").agg(F.count("*").alias("n"))
+    sums = counts.groupBy("host", "path", "place").agg(
         F.sum(F.when(F.col("kind") == 0, F.col("n"))).alias("pages"),
         *[F.sum(F.when(F.col("kind") == i, F.col("n") * F.log("n")).otherwise(0.0)).alias(f"s{i}") for i in (0, 1)])
     share = lambda i: (F.log("pages") - F.col(f"s{i}") / F.col("pages")) / F.log("pages")
-    return (sums.where(F.col("pages") >= max(2, least_pages)).where((1 - weight) * share(0) + weight * share(1) < threshold)
-            .join(hosts, "host").where(F.col("pages") * 20 >= F.col("host_pages"))
-            .groupBy("host").agg(F.collect_list("path").alias("low")))
+    return (sums.where(F.col("pages") >= max(2, least_pages)).where(F.col("place") * ((1 - weight) * share(0) + weight * share(1)) < threshold)
+            .join(hosts, "host").where(F.col("pages") * 20 >= F.col("host_pages")).select("host", "path"))
 
 
 def extract(pages: DataFrame, broadcast_paths: int = 100_000) -> DataFrame:
@@ -176,17 +177,22 @@ def extract(pages: DataFrame, broadcast_paths: int = 100_000) -> DataFrame:
 
     Null and empty pages have an empty text.  Pages with a null url count as one site.  Repeated rows
     are extracted each by itself, and other columns are ignored.  The sites' branches are broadcast
-    if they have at most ``broadcast_paths`` paths, and joined by host otherwise.
+    if they are at most ``broadcast_paths``; otherwise they are joined with those of each page by host
+    and path, so that no site's branches have to fit in one row.
     """
     low = materialise(unimportant_branches(pages))
-    size = low.select(F.coalesce(F.sum(F.size("low") + 1), F.lit(0))).first()[0]
+    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
+    if low.count() <= broadcast_paths:
+        joined = rows.join(F.broadcast(low.groupBy("host").agg(F.collect_list("path").alias("low"))), "host", "left")
+    else:
+        rows = rows.withColumn("page", F.sha2("html", 256))
+        own = rows.select("host", "page", F.explode(F.transform(_branches(F.col("html")), lambda x: x["path"])).alias("path"))
+        joined = rows.join(own.join(low, ["host", "path"]).groupBy("host", "page").agg(F.collect_set("path").alias("low")), ["host", "page"], "left")
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for htmls, paths in batches:
             yield pd.Series([main_text(x, frozenset() if p is None else frozenset(map(int, p))) for x, p in zip(htmls, paths)], dtype=object)
 
-    joined = (pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-              .join(F.broadcast(low) if size <= broadcast_paths else low, "host", "left"))
     return (joined.select("page_id", "url", text(F.col("html"), F.col("low")).alias("text"))
             .select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")))

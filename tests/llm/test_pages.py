@@ -32,6 +32,14 @@ def test_branches_that_all_pages_of_a_site_share_are_cut(spark):
     assert site_tree.extract(pages(spark, [])).count() == 0
 
 
+def test_story_beside_teaser_articles_stays_and_shared_boxes_in_it_go(spark):
+    page = "<main><div class=box>Read our terms</div><div class=story>Long story {0} of {0}</div></main><article>Teaser {0}</article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    for most in (100, 0):
+        found = {r.page_id: r.text for r in site_tree.extract(pages(spark, rows), broadcast_paths=most).collect()}
+        assert found == {i: f"Long story {i} of {i} Teaser {i}" for i in range(8)}
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
                                    ("org", "/a", "block"), ("org", "/a", "allow"), (None, "/", "block")], "host string, path string, verdict string")
