@@ -157,9 +157,8 @@ def unimportant_branches(pages: DataFrame, least_pages: int = 5, threshold: floa
     The importance of a branch joins the entropy of its child elements over the pages that have it
     and that of its text, each from 0 (the same everywhere) to 1 (different on every page); the
     text counts for ``weight``, and the sum is multiplied by the weight of the branch's place.
-    Branches on under ``least_pages`` pages, or on under a twentieth of the host's, tell too little and stay.
+    Branches on under ``least_pages`` pages tell too little and stay.
     """
-    hosts = pages.select(url_host(F.col("url")).alias("host")).groupBy("host").agg(F.count("*").alias("host_pages"))
     seen = pages.select(url_host(F.col("url")).alias("host"), F.inline(_branches(F.col("html"))))
     # Counted by value first, so that a host with most of the pages is spread over many tasks.
     kinds = F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(c).alias("value")) for i, c in enumerate(("look", "words"))]))
@@ -169,7 +168,7 @@ def unimportant_branches(pages: DataFrame, least_pages: int = 5, threshold: floa
         *[F.sum(F.when(F.col("kind") == i, F.col("n") * F.log("n")).otherwise(0.0)).alias(f"s{i}") for i in (0, 1)])
     share = lambda i: (F.log("pages") - F.col(f"s{i}") / F.col("pages")) / F.log("pages")
     return (sums.where(F.col("pages") >= max(2, least_pages)).where(F.col("place") * ((1 - weight) * share(0) + weight * share(1)) < threshold)
-            .join(hosts, "host").where(F.col("pages") * 20 >= F.col("host_pages")).select("host", "path"))
+            .select("host", "path"))
 
 
 def extract(pages: DataFrame, broadcast_paths: int = 100_000) -> DataFrame:

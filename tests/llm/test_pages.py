@@ -40,6 +40,11 @@ def test_story_beside_teaser_articles_stays_and_shared_boxes_in_it_go(spark):
         assert found == {i: f"Long story {i} of {i} Teaser {i}" for i in range(8)}
 
 
+def test_notice_of_a_small_section_of_a_large_site_is_cut(spark):
+    rows = [(i, f"http://a.example/{i}", ("<div class=section>Our section</div>" if i < 6 else "") + f"<div class=body>story {i}</div>") for i in range(200)]
+    assert {r.page_id: r.text for r in site_tree.extract(pages(spark, rows)).collect()} == {i: f"story {i}" for i in range(200)}
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
                                    ("org", "/a", "block"), ("org", "/a", "allow"), (None, "/", "block")], "host string, path string, verdict string")
