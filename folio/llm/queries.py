@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import (binary_search, licenses, near_duplicates, packing, prefix_bpe, quality_rules, site_tree, toxicity,
+from folio.llm import (binary_search, licenses, near_duplicates, packing, personal_data, prefix_bpe, quality_rules, site_tree, toxicity,
                        url_rules, warc)
 from folio.llm.word_units import read_texts
 from folio.session import new_work_dir, table_path
@@ -88,3 +88,13 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near copies that each document belongs to, and whether it is the one to keep."""
     return near_duplicates.find(_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: how many pieces of each fixed form, and where each piece stands."""
+    documents = _table(spark, data_dir, "documents")
+    spans, fixed = F.col("found"), F.col("fixed")
+    found = documents.select("doc_id", personal_data.find_spans(F.col("text")).alias("found"))
+    found = found.withColumn("fixed", personal_data.of_kinds(spans, *personal_data.FIXED_KINDS))
+    return found.select("doc_id", *[F.size(personal_data.of_kinds(fixed, kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FIXED_KINDS],
+                        F.sha2(personal_data.spelled(fixed), 256).alias("base_sha256"), personal_data.spelled(spans).alias("spans"))
