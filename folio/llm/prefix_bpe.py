@@ -21,16 +21,23 @@ from pyspark.sql import functions as F
 
 from folio.llm.word_units import SPLIT_PATTERN, CachedEncoder
 
-#: Prefixes of up to this many bytes are remembered across words, this many of them at once.
-SHORT, MOST_KNOWN = 48, 600_000
+#: Prefixes and units of up to this many bytes or characters are remembered across words, this many of
+#: them at once: about 100 MB in each worker.
+SHORT, MOST_KNOWN = 32, 150_000
+
+
+@lru_cache(1)
+def token_bytes(rank_lines: bytes) -> dict[int, bytes]:
+    """The bytes of each token; encoding and decoding in one worker share them."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_lines.splitlines())}
 
 
 class Vocabulary:
     """The ranks of a byte-level BPE: token bytes to id, where a lower id merges first."""
 
     def __init__(self, rank_lines: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = token_bytes(rank_lines)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         ends: dict[bytes, set[int]] = {}
         for token in self.ranks:
             if len(token) > 2:
@@ -40,7 +47,7 @@ class Vocabulary:
         self.longest = max(map(len, self.ranks))
         #: Last token and packed ids of short prefixes seen so far, which most new words share with earlier ones.
         self.known: dict[bytes, tuple[int, bytes]] = {b"": (-1, b"")}
-        self.stays = lru_cache(1 << 19)(self._stays)
+        self.stays = lru_cache(1 << 17)(self._stays)
         self.left_edge = lru_cache(None)(lambda token: self._edge(token, 0))
         self.right_edge = lru_cache(None)(lambda token: self._edge(token, 1))
 
@@ -155,7 +162,7 @@ class PrefixTokens:
             yield end
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _encoder(rank_lines: bytes) -> CachedEncoder:
     vocabulary, split = Vocabulary(rank_lines), regex.compile(SPLIT_PATTERN)
 
@@ -168,12 +175,7 @@ def _encoder(rank_lines: bytes) -> CachedEncoder:
         letters = text[1:] if text[:1] == " " else text
         return piece(text) if letters.isalpha() else b"".join(map(piece, split.findall(text)))
 
-    return CachedEncoder(unit)
-
-
-@lru_cache(2)
-def _token_bytes(rank_lines: bytes) -> dict[int, bytes]:
-    return Vocabulary(rank_lines).tokens
+    return CachedEncoder(unit, MOST_KNOWN, SHORT)
 
 
 def read_ranks(path: str) -> bytes:
@@ -203,7 +205,7 @@ def decode_ids(ids: Column, rank_lines: bytes) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _token_bytes(rank_lines).__getitem__
+        token = token_bytes(rank_lines).__getitem__
         for packed in batches:
             yield pd.Series([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in packed], dtype=object)
 

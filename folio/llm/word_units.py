@@ -33,25 +33,30 @@ _UNITS = regex.compile(r" ?\S+|\s+(?!\S)|\s")
 
 
 class UnitCache(dict):
-    """Maps a unit to its encoding, computed on first use; emptied when ``limit`` units are held."""
+    """Maps a unit to its encoding, computed on first use; emptied when ``limit`` units are held.
 
-    def __init__(self, encode, limit: int):
+    Units of more than ``longest`` characters are computed each time, so that a text without spaces isn't held.
+    """
+
+    def __init__(self, encode, limit: int, longest: float = float("inf")):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.longest = encode, limit, longest
 
     def __missing__(self, unit: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        self[unit] = ids = self.encode(unit)
+        ids = self.encode(unit)
+        if len(unit) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[unit] = ids
         return ids
 
 
 class CachedEncoder:
     """Encodes whole texts from the encodings of their units, as packed 32-bit ids."""
 
-    def __init__(self, encode_unit, limit: int = 300_000):
-        self.whole = UnitCache(encode_unit, limit)
-        self.after_space = UnitCache(lambda word: encode_unit(" " + word), limit)
+    def __init__(self, encode_unit, limit: int = 300_000, longest: float = float("inf")):
+        self.whole = UnitCache(encode_unit, limit, longest)
+        self.after_space = UnitCache(lambda word: encode_unit(" " + word), limit, longest)
 
     def __call__(self, text: str) -> bytes:
         if _SPACES.search(text):
