@@ -1,28 +1,37 @@
 """Write page payloads as WARC archives from many tasks, and read such archives back.
 
-Records are range-sorted, so that each task writes one run of them, and a task starts a new file when
-the compressed size of the last reaches a limit.  The bytes follow from the rows alone: headers and
-digests are made anew and nothing in them depends on when or where a task runs.  A file is written
-under a temporary name and renamed when whole; the manifest, written last, lists the files that count,
-so what a lost executor leaves behind is never read.
+Records are sorted by page and cut into shards of about equal size.  The cuts follow from the exact
+sizes of all payloads, so the same pages give the same shards on any cluster.  Each task writes one
+shard and starts a new file when the compressed size of the last reaches a limit.  The bytes follow
+from the rows alone: headers and digests are made anew and nothing in them depends on when or where a
+task runs.  A file is written under a temporary name and renamed when whole; the manifest, written
+last, lists the files that count, so what a lost executor leaves behind is never read.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from folio.llm.stored import stored
+
 RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 #: Written as the capture time where the pages have none.
 DATE = "1970-01-01T00:00:00Z"
+#: Payload bytes of a shard: a thousandth of all, but within these bounds.
+LEAST_SHARD, MOST_SHARD = 32 << 20, 1 << 30
+MANIFEST = "file string, records long, bytes long, sha256 string"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "urn:page:"
 _END = b"\r\n\r\n"
@@ -89,52 +98,80 @@ class _Shard:
             self.rolled, self.stream = self.rolled + 1, None
 
 
-def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Pages as page_id, url, payload, first (the largest page_id with the same payload) and repeated.
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI, so that Python opens it in the same file system as Spark does."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^file:/+", "file:///", found)
 
-    Payloads are the html in UTF-8, a null one empty.  Those under ``least_bytes`` are never repeated.
-    """
-    pages = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    pages = pages.withColumn("sum", F.sha1("payload"))
-    repeated = (pages.where(F.length("payload") >= least_bytes).groupBy("sum")
-                .agg(F.max("page_id").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"))
-    return (pages.join(repeated, "sum", "left")
-            .select("page_id", "url", "payload", "first", F.coalesce(F.col("first") != F.col("page_id"), F.lit(False)).alias("repeated")))
+
+def _shard_starts(records: DataFrame) -> list[str]:
+    """The place at which each shard but the first starts, by the exact sum of the bytes in front of it."""
+    runs = stored(records.select("place", "bytes").repartitionByRange("place").withColumn("run", F.spark_partition_id()), "places")
+    sums = [tuple(row) for row in runs.groupBy("run").agg(F.sum("bytes")).orderBy("run").collect()]
+    if not sums:
+        return []
+    before = dict(zip([run for run, _ in sums], accumulate([size for _, size in sums], initial=0)))
+    size = min(max(sum(size for _, size in sums) // 1000, LEAST_SHARD), MOST_SHARD)
+    within = F.sum("bytes").over(Window.partitionBy("run").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)) - F.col("bytes")
+    offsets = records.sparkSession.createDataFrame(list(before.items()), "run int, before long")
+    shards = runs.join(offsets, "run").withColumn("shard", F.floor((within + F.col("before")) / size))
+    return sorted({row.start for row in shards.groupBy("shard").agg(F.min("place").alias("start")).collect()})[1:]
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, least_bytes: int = 0) -> DataFrame:
     """Write a record per page below ``folder``, a new one, and return its manifest.
 
-    The manifest has file, records, bytes and sha256, and lies in ``folder/manifest``.  Of pages with
-    equal payloads of at least ``least_bytes`` bytes the one with the largest page_id is a response
-    and the others revisit it; a repeated row revisits the first copy of its page.  Null urls are
-    left out of the header, and an empty table gives an empty manifest.
+    The manifest has file, records, bytes and sha256, and lies in ``folder/manifest``.  Payloads are the
+    html in UTF-8, a null one empty.  Of pages with equal payloads of at least ``least_bytes`` bytes the
+    one with the largest page_id is a response and the others revisit it; a repeated row revisits the
+    first copy of its page.  Null urls are left out of the header, and an empty table gives an empty manifest.
     """
     spark = pages.sparkSession
+    folder = _qualified(spark, folder)
     files, path = fs.FileSystem.from_uri(folder)
     files.create_dir(f"{path}/archives")
-    # The digest spreads the rows of a page_id that many rows share, null for one.
-    ordered = (mark_revisits(pages, least_bytes).withColumn("sum", F.sha1("payload"))
-               .repartitionByRange("page_id", "sum", "url").sortWithinPartitions("page_id", "sum", "url")
-               .withColumn("part", F.spark_partition_id()))
+    # Places sort like page_id, and rows without one by digest alone.  The digest parts the rows of a page_id that many rows share.
+    page = F.lpad(F.hex(F.col("page_id").cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    payloads = (pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("sum", F.sha1("payload"))
+                .withColumn("place", F.concat_ws(":", page, "sum")))
+    records = stored(payloads.select("place", "page_id", "sum", F.length("payload").cast("long").alias("bytes")), "records")
+    repeated = (records.where(F.col("bytes") >= least_bytes).groupBy("sum").agg(F.max("page_id").alias("first"), F.count("*").alias("times"))
+                .where("times > 1 AND first IS NOT NULL").select("sum", "first"))
+    starts = _shard_starts(records)
+
+    @F.pandas_udf("int")
+    def shard_of(places: pd.Series) -> pd.Series:
+        return places.map(lambda place: bisect_right(starts, place)).astype("int32")
+
+    # Which payload a record repeats travels as a row of its own in front of it, so each payload moves once.
+    number = lambda column: column.cast("decimal(20,0)")  # a null in a long column would make it a float
+    nothing = lambda kind: F.lit(None).cast(kind)
+    told = records.join(repeated, "sum").select("place", number(F.col("page_id")).alias("page_id"), number(F.col("first")).alias("first"),
+                                                nothing("string").alias("url"), nothing("binary").alias("payload")).distinct()
+    rows = told.unionByName(payloads.select("place", number(F.col("page_id")).alias("page_id"), nothing("decimal(20,0)").alias("first"), "url", "payload"))
+    shards = (rows.withColumn("shard", shard_of("place")).repartitionById(len(starts) + 1, "shard")
+              .sortWithinPartitions("place", F.col("payload").isNotNull(), "url"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, before = None, None
-        for rows in batches:
-            for page_id, url, payload, first, repeated, digest, part in rows.itertuples(index=False):
-                shard = shard or _Shard(f"{folder}/archives", part, file_bytes)
+        shard, before, known = None, None, (None, None)
+        for batch in batches:
+            for place, page_id, first, url, payload, part in batch.itertuples(index=False):
                 page_id, first = (None if pd.isna(x) else int(x) for x in (page_id, first))
-                again = page_id is not None and before == (page_id, digest) and len(payload) >= least_bytes
-                before = page_id, digest
-                shard.add(record(page_id, url, payload, first if repeated else page_id, repeated or again))
+                if payload is None:
+                    known = place, first
+                    continue
+                shard = shard or _Shard(f"{folder}/archives", part, file_bytes)
+                first = known[1] if known[0] == place else page_id
+                again = page_id is not None and before == place and len(payload) >= least_bytes
+                before = place
+                shard.add(record(page_id, url, payload, first, first != page_id or again))
         if shard:
             shard.close()
             yield pd.DataFrame(shard.done, columns=["file", "records", "bytes", "sha256"])
 
-    kinds = {"page_id": "decimal(20,0)", "first": "decimal(20,0)"}  # a null in a long column would make it a float
-    exact = ordered.select(*[F.col(c).cast(kinds[c]).alias(c) if c in kinds else c for c in ("page_id", "url", "payload", "first", "repeated", "sum", "part")])
-    exact.mapInPandas(write, "file string, records long, bytes long, sha256 string").write.parquet(f"{folder}/manifest")
-    return spark.read.schema("file string, records long, bytes long, sha256 string").parquet(f"{folder}/manifest")
+    shards.mapInPandas(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
 def _fields(block: bytes) -> dict[str, str]:
@@ -175,6 +212,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Revisits have a null payload, but the length and digest of the one they stand for.
     """
+    folder = _qualified(spark, folder)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, path = fs.FileSystem.from_uri(f"{folder}/archives")
         frame = lambda rows: pd.DataFrame(rows, columns=[x.split()[0] for x in RECORD.split(", ")]).astype({"page_id": "Int64", "refers_to": "Int64"})
@@ -191,5 +230,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield frame(rows)
 
-    manifest = spark.read.schema("file string, records long, bytes long, sha256 string").parquet(f"{folder}/manifest")
-    return manifest.select("file").repartition("file").mapInPandas(read, RECORD)
+    manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
+    return manifest.repartition(max(1, manifest.count())).mapInPandas(read, RECORD)

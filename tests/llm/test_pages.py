@@ -72,3 +72,14 @@ def test_archives_round_trip_in_small_files(spark, tmp_path):
     assert {r.record_type for r in warc.read_archives(spark, f"file://{tmp_path}/again").collect() if r.page_id >= 50} == {"response"}
     warc.write_archives(pages(spark, []), f"file://{tmp_path}/none")
     assert warc.read_archives(spark, f"file://{tmp_path}/none").count() == 0
+
+
+def test_the_same_pages_give_the_same_archives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "LEAST_SHARD", 5000)
+    rows = [(i, "u", f"<p>{i % 90}" + "z" * (i % 70)) for i in range(600)] + [(None, "u", None), (None, "v", "x"), (-5, "u", "x")]
+    first = {tuple(x) for x in warc.write_archives(pages(spark, rows), f"{tmp_path}/one").collect()}
+    second = {tuple(x) for x in warc.write_archives(pages(spark, rows[::-1]).repartition(5), f"{tmp_path}/two").collect()}
+    assert first == second and len(first) > 3
+    found = warc.read_archives(spark, f"{tmp_path}/one")
+    assert found.rdd.getNumPartitions() == len(first) and found.count() == len(rows)
+    assert {(r.page_id, r.refers_to) for r in found.collect() if r.page_id is None or r.page_id < 0} == {(None, None), (None, -5), (-5, None)}
