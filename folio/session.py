@@ -78,3 +78,14 @@ def materialise(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, name: str):
+    """Write ``df`` once to the shared work folder as Parquet and continue from the written copy.
+
+    Unlike a checkpoint, the copy has a known size, so Spark itself chooses how to join it, and columns
+    that a step doesn't need are not read.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
