@@ -45,6 +45,11 @@ LABELED_POINTS = T.StructType([
     T.StructField("features", T.ArrayType(T.DoubleType())),
 ])
 
+DELIVERIES = T.StructType([
+    T.StructField("batch", T.LongType()),
+    T.StructField("delivered_at", T.LongType()),
+])
+
 STOP_WORDS = T.StructType([T.StructField("word", T.StringType())])
 
 # A rating pair with a numeric rating, and one with the rating kept as text.
@@ -79,4 +84,5 @@ TABLES = {
     "points": POINTS,
     "labeled_points": LABELED_POINTS,
     "stop_words": STOP_WORDS,
+    "deliveries": DELIVERIES,
 }

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ratings", "item_catalog", "reviews", "history_lines", "points", "labeled_points", "stop_words")
+TABLES = ("ratings", "item_catalog", "reviews", "history_lines", "points", "labeled_points", "stop_words", "deliveries")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
