@@ -19,7 +19,7 @@ from folio.operators.sampling import chunk_rows as assign_chunks
 from folio.operators.sampling import sample_rows as bernoulli_sample
 from folio.operators.sampling import split_exact as exact_split
 from folio.operators.sampling import split_weighted
-from folio.session import materialise, new_work_dir
+from folio.session import materialise, new_work_dir, written
 from folio.sources import schemas
 from folio.sources.tables import clean_reviews, read_table, stop_word_list
 
@@ -236,18 +236,18 @@ def multinomial_nb_update(spark: SparkSession, data_dir: str, out_dir: str | Non
     logged, so folding a chunk again changes nothing.
     """
     root = _out(spark, out_dir, "nb-counts")
-    words = materialise(assign_chunks(_usable_words(spark, data_dir), n_chunks, seed))
+    words = assign_chunks(_usable_words(spark, data_dir), n_chunks, seed)
     # One state table: (class, term) rows carry word counts, and one row per class
     # with a null term carries the number of reviews.
     state = FoldedState(spark, f"{root}/state", sum_merge(["class_label", "term"], ["term_count", "class_docs"]))
+    terms = (words.select("chunk", "class_label", F.explode("words").alias("term")).groupBy("chunk", "class_label", "term")
+             .agg(F.count("*").alias("term_count")).withColumn("class_docs", F.lit(0).cast("long")))
+    docs = words.groupBy("chunk", "class_label").agg(F.count("*").alias("class_docs")).select(
+        "chunk", "class_label", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("term_count"), "class_docs")
+    # The reviews are read once for all chunks; only their small tables of sums are folded one by one.
+    sums = written(terms.unionByName(docs), "chunk-counts")
     for c in range(n_chunks):
-        part = words.filter(F.col("chunk") == c)
-        terms = (FT.term_counts(part, keep=["class_label"]).groupBy("class_label", "term")
-                 .agg(F.sum("count").alias("term_count")).withColumn("class_docs", F.lit(0).cast("long")))
-        docs = part.groupBy("class_label").agg(F.count(F.lit(1)).alias("class_docs")).select(
-            "class_label", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("term_count"),
-            "class_docs")
-        state.fold(str(c), terms.unionByName(docs))
+        state.fold(str(c), sums.filter(F.col("chunk") == c).drop("chunk"))
     folded = state.state()
     per_class = folded.filter(F.col("term").isNull()).select("class_label", "class_docs")
     return (
@@ -272,13 +272,14 @@ def _majority_share(test: DataFrame, label: str) -> float | None:
 
 
 def sentiment_hashed_nb(spark: SparkSession, data_dir: str, weights: tuple[float, float] = (0.8, 0.2),
-                        seed: int = 0, buckets: int = FT.HASH_BUCKETS_SMALL) -> DataFrame:
+                        seed: int = 0, buckets: int = FT.HASH_BUCKETS_SMALL,
+                        stemmed: DataFrame | None = None) -> DataFrame:
     """Hashed-stem TF-IDF multinomial naive Bayes on a random train/test split.
 
     ``weights`` are those of the training and the test part.  IDF is fitted on training reviews over all ``buckets`` (a bucket unseen in training
-    gets ln(N+1)); the model uses smoothing 1 and the smoothed prior.
+    gets ln(N+1)); the model uses smoothing 1 and the smoothed prior.  With ``stemmed``, a stemmed corpus, no reviews are read.
     """
-    stemmed = materialise(stemmed_corpus(spark, data_dir))
+    stemmed = materialise(stemmed_corpus(spark, data_dir) if stemmed is None else stemmed)
     parts = split_weighted(stemmed, list(weights), seed, id_col="review_id")
     tf = materialise(FT.hashing_tf(parts, buckets, keep=["class_label", "part"]))
     train_docs = parts.filter("part = 0").select("review_id", "class_label")
@@ -300,10 +301,13 @@ def sentiment_hashed_nb(spark: SparkSession, data_dir: str, weights: tuple[float
                       F.lit(share).cast("double").alias("majority_share"))
 
 
-def compare_nb_predictions(spark: SparkSession, data_dir: str, test_share: float = 0.3,
-                           seed: int = 0) -> tuple[dict[str, DataFrame], int]:
-    """Predictions of both models on the exact 70/30 split of vocabulary TF-IDF features."""
-    stemmed = stemmed_corpus(spark, data_dir)
+def compare_nb_predictions(spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = 0,
+                           stemmed: DataFrame | None = None) -> tuple[dict[str, DataFrame], int]:
+    """Predictions of both models on the exact 70/30 split of vocabulary TF-IDF features.
+
+    With ``stemmed``, a stemmed corpus, no reviews are read.
+    """
+    stemmed = stemmed_corpus(spark, data_dir) if stemmed is None else stemmed
     words = materialise(stemmed.select("review_id", "class_label",
                                        TX.word_tokens(F.array_join("stems", " ")).alias("words")))
     split = exact_split(words.select("review_id"), test_share, seed)
@@ -346,17 +350,15 @@ def correct_predictions(spark: SparkSession, data_dir: str, test_share: float =
     return preds["multinomial"].filter(F.col("prediction") == F.col("class_label"))
 
 
-def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             n_chunks: int = 9, seed: int = 0,
-                             buckets: int = FT.HASH_BUCKETS_LARGE) -> DataFrame:
-    """Gaussian and multinomial naive Bayes trained chunk by chunk on signed-hash,
-    per-chunk TF-IDF features; accuracy on a 10% hold-out (its own chunk).
+def incremental_nb_predictions(stemmed: DataFrame, root: str, n_chunks: int = 9, seed: int = 0,
+                               buckets: int = FT.HASH_BUCKETS_LARGE) -> dict[str, DataFrame]:
+    """Hold-out predictions of both models, trained chunk by chunk on a stemmed corpus.
 
-    Both models keep mergeable sums as state, folded one chunk at a time and
-    stored after each chunk.
+    Features are signed hashes with TF-IDF taken inside each chunk; a tenth of the reviews is held out
+    as a chunk of its own.  Both models keep mergeable sums as state, stored below ``root`` after each chunk.
     """
-    root = _out(spark, out_dir, "nb-incremental")
-    texts = materialise(TX.text_label_pairs(stemmed_corpus(spark, data_dir)))
+    spark = stemmed.sparkSession
+    texts = materialise(TX.text_label_pairs(stemmed))
     parts = split_weighted(texts, [0.9, 0.1], seed, id_col="review_id")
     chunked = assign_chunks(parts, n_chunks, seed).withColumn(
         "chunk", F.when(F.col("part") == 1, F.lit(n_chunks)).otherwise(F.col("chunk")))
@@ -369,35 +371,39 @@ def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str |
 
     # The multinomial model needs per (class, term) value sums, the Gaussian one those
     # sums and the sums of squares; one row per class with a null term carries the
-    # number of documents.  One state table serves both models.
+    # number of documents.  One scan sums them for all chunks, and one state table serves both models.
+    value = F.col("value")
+    terms = feats.groupBy("chunk", "class_label", "term").agg(F.sum(value).alias("s1"), F.sum(value * value).alias("s2")).withColumn("n", F.lit(0).cast("long"))
+    counts = docs.groupBy("chunk", "class_label").agg(F.count("*").alias("n")).select(
+        "chunk", "class_label", F.lit(None).cast("int").alias("term"), F.lit(0.0).alias("s1"), F.lit(0.0).alias("s2"), "n")
+    sums = written(terms.unionByName(counts), "chunk-sums")
     state = FoldedState(spark, f"{root}/state", sum_merge(["class_label", "term"], ["s1", "s2", "n"]))
     for c in range(n_chunks):
-        part = NB.moments(feats.filter(F.col("chunk") == c)).withColumn("n", F.lit(0).cast("long"))
-        counts = docs.filter(F.col("chunk") == c).groupBy("class_label").agg(F.count(F.lit(1)).alias("n")).select(
-            "class_label", F.lit(None).cast("int").alias("term"), F.lit(0.0).alias("s1"), F.lit(0.0).alias("s2"), "n")
-        state.fold(str(c), part.unionByName(counts))
+        state.fold(str(c), sums.filter(F.col("chunk") == c).drop("chunk"))
     folded = state.state()
-    doc_counts = ({r[0]: r[1] for r in folded.filter(F.col("term").isNull()).select("class_label", "n").collect()}
-                  if folded is not None else {})
-    term_sums = folded.filter(F.col("term").isNotNull()) if folded is not None else None
+    doc_counts = {r[0]: r[1] for r in folded.filter(F.col("term").isNull()).select("class_label", "n").collect()}
+    term_sums = folded.filter(F.col("term").isNotNull())
     test_docs = docs.filter(F.col("chunk") == n_chunks).select("review_id", "class_label")
     test_feats = feats.filter(F.col("chunk") == n_chunks).select("review_id", "term", "value")
+    if not doc_counts:
+        nothing = test_docs.select("review_id", F.lit(None).cast("int").alias("prediction"), "class_label")
+        return {"gaussian": nothing, "multinomial": nothing}
     vocab = spark.range(buckets).select(F.col("id").cast("int").alias("term"))
-    results = None
-    for name in ("gaussian", "multinomial"):
-        if not doc_counts:
-            pred = test_docs.select("review_id", F.lit(None).cast("int").alias("prediction"), "class_label")
-        elif name == "multinomial":
-            sums = term_sums.select("class_label", "term", F.col("s1").alias("s"))
-            model = NB.multinomial_model(sums, doc_counts, vocab, 1.0, "empirical", classes=[0, 1])
-            pred = NB.multinomial_predict(model, test_feats, test_docs)
-        else:
-            table, info = NB.gaussian_model(term_sums, doc_counts, buckets, classes=[0, 1])
-            pred = NB.gaussian_predict(table, info, test_feats, test_docs)
-        r = _accuracy_row(pred).select(F.lit(name).alias("model"), F.lit(n_chunks).alias("n_chunks"),
-                                       "n_test", "n_correct", "accuracy")
-        results = r if results is None else results.unionByName(r)
-    return results
+    model = NB.multinomial_model(term_sums.select("class_label", "term", F.col("s1").alias("s")), doc_counts, vocab, 1.0, "empirical", classes=[0, 1])
+    table, info = NB.gaussian_model(term_sums, doc_counts, buckets, classes=[0, 1])
+    return {"gaussian": NB.gaussian_predict(table, info, test_feats, test_docs, tol=0.0),
+            "multinomial": NB.multinomial_predict(model, test_feats, test_docs, tol=0.0)}
+
+
+def sentiment_incremental_nb(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             n_chunks: int = 9, seed: int = 0,
+                             buckets: int = FT.HASH_BUCKETS_LARGE) -> DataFrame:
+    """Hold-out accuracy of Gaussian and multinomial naive Bayes trained chunk by chunk."""
+    root = _out(spark, out_dir, "nb-incremental")
+    predictions = incremental_nb_predictions(stemmed_corpus(spark, data_dir), root, n_chunks, seed, buckets)
+    rows = [_accuracy_row(found).select(F.lit(name).alias("model"), F.lit(n_chunks).alias("n_chunks"), "n_test", "n_correct", "accuracy")
+            for name, found in predictions.items()]
+    return rows[0].unionByName(rows[1])
 
 
 # ------------------------------------------------------------------ result SQL

@@ -17,7 +17,7 @@ from folio.operators import naive_bayes as NB
 from folio.operators.incremental import FoldedState, moment_merge
 from folio.operators.neural import mlp_train, mlp_transform
 from folio.operators.sampling import chunk_rows, split_weighted as weighted_split
-from folio.session import materialise, new_work_dir
+from folio.session import materialise, new_work_dir, written
 from folio.sources.tables import clean_labeled_points, clean_points, read_table
 
 POINT_DIM = 8
@@ -264,10 +264,12 @@ def gaussian_nb_update(spark: SparkSession, data_dir: str, out_dir: str | None =
                        n_chunks: int = 10, seed: int = 0) -> DataFrame:
     """Fold labelled points chunk by chunk into stored (label, feature) count, mean and m2."""
     root = _out(spark, out_dir, "gaussian-state")
-    points = materialise(chunk_rows(valid_labeled(spark, data_dir), n_chunks, seed, id_col="point_id"))
+    points = chunk_rows(valid_labeled(spark, data_dir), n_chunks, seed, id_col="point_id")
+    # One scan measures all chunks; only the small tables of their moments are folded one by one.
+    moments = written(NB.dense_moments(points, by=("chunk",)), "chunk-moments")
     state = FoldedState(spark, root, moment_merge(["label", "feature"]))
     for c in range(n_chunks):
-        state.fold(str(c), NB.dense_moments(points.filter(F.col("chunk") == c)))
+        state.fold(str(c), moments.filter(F.col("chunk") == c).drop("chunk"))
     return state.state().select(F.col("label").cast("int"), F.col("feature").cast("int"),
                                 F.col("n").cast("long"), "mean", "m2")
 
