@@ -105,13 +105,18 @@ def encode_items(ratings: DataFrame, index: DataFrame) -> DataFrame:
     return join_dimension(rated(ratings), index, "item_id").select("user_id", "item_id", "item_idx", "rating")
 
 
+def best_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's largest rating of each item."""
+    return rated(ratings).groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
+
+
 def user_item_cells(ratings: DataFrame, index: DataFrame) -> DataFrame:
     """Long-form matrix: one cell per (user, item) holding the truncated maximum rating.
 
     Repeats collapse before the join (map-side partial aggregation), so the
     join sees each (user, item) once.
     """
-    cells = rated(ratings).groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
+    cells = best_ratings(ratings)
     return (
         join_dimension(cells, index, "item_id")
         .select("user_id", "item_id", "item_idx",

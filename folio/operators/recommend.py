@@ -29,11 +29,6 @@ class RatingModel:
     mean: float
 
 
-def rating_cells(ratings: DataFrame) -> DataFrame:
-    """One cell per user and item with its largest rating; rows without a rating are left out."""
-    return ratings.where("rating IS NOT NULL").groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
-
-
 def learn_factors(cells: DataFrame, rank: int = 10, rounds: int = 10, penalty: float = 0.1, seed: int = 0) -> RatingModel:
     """Factorise the cells by alternating least squares.
 

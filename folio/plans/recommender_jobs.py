@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import recommend as RC
+from folio.operators.ratings import best_ratings
 from folio.session import new_work_dir, written
 from folio.sources.tables import load_ratings, read_table
 
@@ -24,7 +25,7 @@ def recommend_items(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The model is saved as the tables ``user_factors``, ``item_factors`` and ``fit`` (mean and rmse).
     """
     root = out_dir or new_work_dir(spark, "recommendations")
-    cells = written(RC.rating_cells(read_table(spark, data_dir, "ratings")), "rating-cells")
+    cells = written(best_ratings(read_table(spark, data_dir, "ratings")), "rating-cells")
     model = RC.learn_factors(cells, seed=seed)
     rmse = RC.estimate(model, cells).agg(_root_mean_square(F.col("rating") - F.col("estimate"))).first()[0]
     model.users.select("user_id", "factors").write.mode("overwrite").parquet(f"{root}/user_factors")

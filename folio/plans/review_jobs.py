@@ -132,12 +132,17 @@ def prepare_review_corpus(spark: SparkSession, data_dir: str, out_dir: str | Non
     root = _out(spark, out_dir, "review-corpus")
     split = clean_reviews(_reviews(spark, data_dir))
     prepared = TX.prepare_reviews(split.usable, stop_word_list(spark, data_dir), threshold, fraction, seed)
-    prepared.select("review_id", F.col("tokens").alias("reviewText"), "rating",
-                    F.col("class_label").alias("classLabel")).write.mode("overwrite").json(f"{root}/corpus")
+    write_prepared_corpus(prepared, f"{root}/corpus")
     split.quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
     return read_prepared_corpus(spark, f"{root}/corpus")
 
 
+def write_prepared_corpus(prepared: DataFrame, path: str) -> None:
+    """Save ``review_id, tokens, rating, class_label`` as JSON lines ``{review_id, reviewText, rating, classLabel}``."""
+    (prepared.select("review_id", F.col("tokens").alias("reviewText"), "rating", F.col("class_label").alias("classLabel"))
+     .write.mode("overwrite").json(path))
+
+
 def read_prepared_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a prepared-corpus folder back into ``review_id, tokens, rating, class_label``."""
     raw = spark.read.schema(schemas.TOKENIZED_REVIEW).json(path)

@@ -1,18 +1,20 @@
 """Readers for the text exports: line files, headerless rating CSV and JSON-lines exports.
 
-Every reader passes a declared schema and parses in ``FAILFAST`` mode, so a
+The ``read_*`` functions pass a declared schema and parse in ``FAILFAST`` mode, so a
 malformed line stops the job with the offending record instead of turning into
 nulls.  Required fields are then checked explicitly, because a JSON line that
-simply lacks a key reads as null.
+simply lacks a key reads as null.  The ``split_*`` functions instead go on and set
+unusable lines aside, each with its text and the reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.sources import schemas
+from folio.sources.tables import Loaded
 
 RATINGS_CSV = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -79,3 +81,39 @@ def read_labeled_vectors(spark: SparkSession, path: str) -> DataFrame:
     """``{"label": n, "features": [...]}`` lines."""
     df = spark.read.schema(LABELED_VECTOR_LINE).option("mode", "FAILFAST").json(path)
     return require(df, ["label", "features"])
+
+
+def _split_lines(lines: DataFrame, reason: Column, *columns: str) -> Loaded:
+    marked = lines.withColumn("reason", reason)
+    return Loaded(marked.where("reason IS NULL").select(*columns), marked.where("reason IS NOT NULL").select("value", "reason"))
+
+
+def split_rating_lines(spark: SparkSession, path: str) -> Loaded:
+    """``user_id, item_id, rating, ts`` of ``user,item,rating,timestamp`` lines, and the lines that aren't usable.
+
+    Commas only, no quoting, ids exactly as written.  A usable line has four fields and a number as
+    rating; its timestamp may be missing.
+    """
+    fields = F.col("fields")
+    lines = spark.read.option("lineSep", "\n").text(path).withColumn("fields", F.split("value", ",", -1))
+    lines = lines.select("value", "fields", F.get(fields, 0).alias("user_id"), F.get(fields, 1).alias("item_id"),
+                         F.get(fields, 2).try_cast("double").alias("rating"), F.get(fields, 3).try_cast("long").alias("ts"))
+    number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    reason = F.when(F.size("fields") != 4, "not_four_fields").when(~F.get(fields, 2).rlike(number), "rating_not_a_number")
+    return _split_lines(lines, reason, "user_id", "item_id", "rating", "ts")
+
+
+def split_review_lines(spark: SparkSession, path: str) -> Loaded:
+    """``review_id, review_text, overall`` of JSON lines, and the lines that aren't usable.
+
+    A usable line is a JSON object with review_id, reviewText and overall; other fields are ignored.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    # A line of another form, an array for one, would be read as an object without fields.
+    review = F.from_json("value", "review_id LONG, reviewText STRING, overall DOUBLE, _broken STRING", {"columnNameOfCorruptRecord": "_broken"})
+    lines = lines.withColumn("review", review).select("value", "review._broken", "review.review_id", F.col("review.reviewText").alias("review_text"), "review.overall")
+    is_object = F.col("value").rlike(r"^\s*\{") & F.try_parse_json("value").isNotNull()
+    reason = F.when(~is_object, "not_an_object")
+    for column in ("review_id", "review_text", "overall"):
+        reason = reason.when(F.col(column).isNull(), f"no_{column}")
+    return _split_lines(lines, reason, "review_id", "review_text", "overall")
