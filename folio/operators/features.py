@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.operators.joins import join_dimension
 from folio.operators.ranking import dense_index
-from folio.session import materialise
+from folio.session import written
 
 HASH_BUCKETS_SMALL = 20
 HASH_BUCKETS_LARGE = 1 << 18
@@ -39,7 +38,7 @@ def term_counts(words: DataFrame, words_col: str = "words", keep: list[str] | No
 
 def bag_of_words(words: DataFrame, vocabulary: DataFrame, words_col: str = "words") -> DataFrame:
     """Counts of vocabulary words per review, with the word's number."""
-    return join_dimension(term_counts(words, words_col), vocabulary, "term").select(
+    return term_counts(words, words_col).join(vocabulary, "term").select(
         "review_id", "term", "term_idx", "count")
 
 
@@ -96,56 +95,39 @@ def hashing_vectorize(texts: DataFrame, buckets: int = HASH_BUCKETS_LARGE,
     return l2_normalise(summed, "raw", "value").drop("raw")
 
 
-def idf_table(train_counts: DataFrame, n_docs: int, smooth_plus_one: bool,
-              term_col: str = "term", keys: list[str] | None = None,
-              n_docs_col: Column | None = None) -> DataFrame:
-    """``[keys...], term, idf`` from training counts: ``ln((N+1)/(df+1))`` (plus one if asked)."""
-    group = list(keys or []) + [term_col]
-    dfreq = train_counts.groupBy(*group).agg(F.count(F.lit(1)).alias("df"))
-    n = n_docs_col if n_docs_col is not None else F.lit(float(n_docs))
-    idf = F.log((n + 1.0) / (F.col("df") + 1.0))
-    if smooth_plus_one:
-        idf = idf + 1.0
-    return dfreq.select(*group, idf.alias("idf"))
+def tfidf(counts: DataFrame, n_docs: int | None = None) -> DataFrame:
+    """count x ln((N+1)/(df+1)) with N and df over all reviews; no normalisation.
+
+    ``counts``: ``review_id, term, count``.  ``n_docs``: the number of reviews, with or without words
+    (default: the reviews in counts).
+    """
+    idf = _idf(counts, n_docs)
+    return counts.join(idf, "term").select("review_id", "term", (F.col("count") * F.col("idf")).alias("weight"))
 
 
-def tfidf(counts: DataFrame, train_ids: DataFrame | None = None) -> DataFrame:
-    """count x ln((N+1)/(df+1)) with N and df over training reviews; no normalisation.
+def tfidf_l2(counts: DataFrame, n_docs: int | None = None, train: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
+    """count x (ln((N+1)/(df+1)) + 1), then unit length per review.
 
-    ``counts``: ``review_id, term, count``.  ``train_ids``: ``review_id`` of all
-    training reviews, with or without words (default: the reviews in counts).
+    df is taken over ``train``, the counts of ``n_docs`` training reviews (default: all); terms that it lacks are left out.
+    The columns in ``keep`` stay.
     """
-    train = counts if train_ids is None else counts.join(train_ids, "review_id", "left_semi")
-    n_docs = (train_ids if train_ids is not None else counts.select("review_id")).distinct().count()
-    idf = materialise(idf_table(train, n_docs, smooth_plus_one=False))
-    return join_dimension(counts, idf, "term").select(
-        "review_id", "term", (F.col("count") * F.col("idf")).alias("weight"))
-
-
-def tfidf_l2(counts: DataFrame, train_ids: DataFrame | None = None,
-             term_col: str = "term") -> DataFrame:
-    """count x (ln((N+1)/(df+1)) + 1), then unit length per review."""
-    c = counts.withColumnRenamed(term_col, "term") if term_col != "term" else counts
-    train = c if train_ids is None else c.join(train_ids, "review_id", "left_semi")
-    n_docs = (train_ids if train_ids is not None else c.select("review_id")).distinct().count()
-    idf = materialise(idf_table(train, n_docs, smooth_plus_one=True))
-    raw = join_dimension(c, idf, "term").select("review_id", "term", (F.col("count") * F.col("idf")).alias("raw"))
-    out = l2_normalise(raw, "raw", "weight").drop("raw")
-    return out.withColumnRenamed("term", term_col) if term_col != "term" else out
-
-
-def tfidf_per_chunk(counts: DataFrame, chunks: DataFrame, value_col: str = "count",
-                    term_col: str = "term") -> DataFrame:
-    """Smoothed, unit-length TF-IDF with N and df taken inside each chunk.
-
-    ``counts``: ``review_id, term, value``; ``chunks``: ``review_id, chunk`` for
-    every review of every chunk (reviews without terms included).
+    idf = _idf(counts if train is None else train, n_docs)
+    raw = counts.join(idf, "term").select("review_id", *(keep or []), "term", (F.col("count") * (F.col("idf") + 1.0)).alias("raw"))
+    return l2_normalise(raw, "raw", "weight").drop("raw")
+
+
+def _idf(counts: DataFrame, n_docs: int | None) -> DataFrame:
+    n = counts.select("review_id").distinct().count() if n_docs is None else n_docs
+    return written(counts.groupBy("term").agg(F.log((n + 1.0) / (F.count("*") + 1.0)).alias("idf")), "idf")
+
+
+def tfidf_per_chunk(counts: DataFrame, sizes: DataFrame, value_col: str = "count", keep: list[str] | None = None) -> DataFrame:
+    """Smoothed, unit-length TF-IDF with N and df taken inside each chunk: ``review_id, chunk, [keep...], term, weight``.
+
+    ``counts``: ``review_id, chunk, [keep...], term, value``; ``sizes``: ``chunk, n_docs`` with all reviews
+    of the chunk, those without terms included.
     """
-    n_per_chunk = chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("n_c"))
-    joined = counts.join(chunks, "review_id")
-    dfreq = joined.groupBy("chunk", term_col).agg(F.count(F.lit(1)).alias("df"))
-    idf = materialise(join_dimension(dfreq, n_per_chunk, "chunk").select(
-        "chunk", term_col, (F.log((F.col("n_c") + 1.0) / (F.col("df") + 1.0)) + 1.0).alias("idf")))
-    raw = join_dimension(joined, idf, ["chunk", term_col]).select(
-        "review_id", "chunk", term_col, (F.col(value_col) * F.col("idf")).alias("raw"))
+    found = counts.groupBy("chunk", "term").agg(F.count("*").alias("df")).join(sizes, "chunk")
+    idf = written(found.select("chunk", "term", (F.log((F.col("n_docs") + 1.0) / (F.col("df") + 1.0)) + 1.0).alias("idf")), "idf")
+    raw = counts.join(idf, ["chunk", "term"]).select("review_id", "chunk", *(keep or []), "term", (F.col(value_col) * F.col("idf")).alias("raw"))
     return l2_normalise(raw, "raw", "weight").drop("raw")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators.joins import join_dimension
 from folio.operators.ranking import dense_index
 from folio.session import materialise
 
@@ -98,11 +97,10 @@ def item_index(ratings: DataFrame) -> DataFrame:
 def encode_items(ratings: DataFrame, index: DataFrame) -> DataFrame:
     """Every rated row with its item's dictionary number.
 
-    Popular items would make a shuffle join skewed, so the dictionary is
-    broadcast when its row count allows; above that, adaptive execution splits
-    hot join partitions.
+    Spark broadcasts a dictionary that was written and is small; beyond that,
+    adaptive execution splits the join partitions of popular items.
     """
-    return join_dimension(rated(ratings), index, "item_id").select("user_id", "item_id", "item_idx", "rating")
+    return rated(ratings).join(index, "item_id").select("user_id", "item_id", "item_idx", "rating")
 
 
 def best_ratings(ratings: DataFrame) -> DataFrame:
@@ -118,7 +116,7 @@ def user_item_cells(ratings: DataFrame, index: DataFrame) -> DataFrame:
     """
     cells = best_ratings(ratings)
     return (
-        join_dimension(cells, index, "item_id")
+        cells.join(index, "item_id")
         .select("user_id", "item_id", "item_idx",
                 F.col("rating").cast("long").cast("double").alias("rating"))
     )

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.porter import stem_table
 from folio.functions.random import hashed_uniform
-from folio.operators.joins import join_dimension
-from folio.session import materialise
+from folio.session import written
 
 # Word characters of a bag-of-words vectoriser: Unicode letters, digits and underscore.
 WORD_RUN = r"[\p{L}\p{N}_]{2,}"
@@ -94,16 +93,16 @@ def stem_corpus(corpus: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Replace each token by the stem of its lower-case form, order kept.
 
     Tokens are exploded with their position, the distinct vocabulary is stemmed
-    once (and materialised), joined back - broadcast when its size allows, so
-    popular tokens cause no skew - and stems are regrouped per review in
+    once and written, joined back - Spark broadcasts it while it is small and splits
+    popular tokens beyond that - and stems are regrouped per review in
     position order.
     Reviews without tokens keep an empty list.
     """
     flat = corpus.select("review_id", F.posexplode(tokens_col).alias("pos", "t")).select(
         "review_id", "pos", F.lower("t").alias("token"))
-    vocab = materialise(stem_table(flat.select("token").distinct(), "token", "stem"))
+    vocab = written(stem_table(flat.select("token").distinct(), "token", "stem"), "stems")
     regrouped = (
-        join_dimension(flat, vocab, "token")
+        flat.join(vocab, "token")
         .groupBy("review_id")
         .agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("_s"))
         .select("review_id", F.transform("_s", lambda x: x["stem"]).alias("stems"))

@@ -16,7 +16,7 @@ from folio.operators import ratings as R
 from folio.operators.history_store import CatalogStore, HistoryStore
 from folio.operators.sampling import chunk_rows
 from folio.operators.sampling import chunk_users as assign_user_chunks
-from folio.session import materialise, new_work_dir
+from folio.session import materialise, new_work_dir, written
 from folio.sources import layouts
 from folio.sources.history_lines import flatten_records, histories_from_lines, parse_lines
 from folio.sources.tables import load_ratings as _load_ratings
@@ -109,13 +109,13 @@ def item_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def encode_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated row with the dictionary number of its item."""
     ratings = _ratings(spark, data_dir)
-    return R.encode_items(ratings, R.item_index(ratings))
+    return R.encode_items(ratings, written(R.item_index(ratings), "items"))
 
 
 def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form user x item matrix: one cell per (user, item), the truncated highest rating."""
     ratings = _ratings(spark, data_dir)
-    return R.user_item_cells(ratings, R.item_index(ratings))
+    return R.user_item_cells(ratings, written(R.item_index(ratings), "items"))
 
 
 def sort_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,20 +194,20 @@ def hashing_vectorize(spark: SparkSession, data_dir: str, buckets: int = FT.HASH
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts weighted by ln((N+1)/(df+1)) with N and df over all usable reviews."""
     words = _usable_words(spark, data_dir)
-    return FT.tfidf(FT.term_counts(words), words.select("review_id"))
+    return FT.tfidf(FT.term_counts(words), words.count())
 
 
 def tfidf_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts weighted by ln((N+1)/(df+1)) + 1, each review scaled to unit length."""
     words = _usable_words(spark, data_dir)
-    return FT.tfidf_l2(FT.term_counts(words), words.select("review_id"))
+    return FT.tfidf_l2(FT.term_counts(words), words.count())
 
 
 def tfidf_per_chunk(spark: SparkSession, data_dir: str, n_chunks: int = 9, seed: int = 0) -> DataFrame:
     """Smoothed, unit-length TF-IDF with N and df taken inside each random chunk."""
-    words = _usable_words(spark, data_dir)
-    chunks = assign_chunks(corpus(spark, data_dir).select("review_id"), n_chunks, seed)
-    return FT.tfidf_per_chunk(FT.term_counts(words), chunks).select("review_id", "chunk", "term", "weight")
+    words = assign_chunks(_usable_words(spark, data_dir), n_chunks, seed)
+    sizes = words.groupBy("chunk").agg(F.count("*").alias("n_docs"))
+    return FT.tfidf_per_chunk(FT.term_counts(words, keep=["chunk"]), sizes)
 
 
 # ------------------------------------------------------------------ naive Bayes
@@ -320,10 +320,8 @@ def compare_nb_predictions(spark: SparkSession, data_dir: str, test_share: float
     train_docs = labelled.filter(~F.col("is_test")).select("review_id", "class_label")
     test_docs = labelled.filter(F.col("is_test")).select("review_id", "class_label")
     counts = FT.term_counts(labelled, keep=["class_label", "is_test"])
-    weights = FT.tfidf_l2(counts.select("review_id", "term", "count"), train_docs.select("review_id"))
-    feats = materialise(
-        weights.join(counts.select("review_id", "term", "class_label", "is_test"), ["review_id", "term"])
-        .withColumnRenamed("weight", "value"))
+    n_train = train_docs.count()
+    feats = written(FT.tfidf_l2(counts, n_train, counts.filter(~F.col("is_test")), ["class_label", "is_test"]).withColumnRenamed("weight", "value"), "features")
     train_feats = feats.filter(~F.col("is_test"))
     test_feats = feats.filter(F.col("is_test")).select("review_id", "term", "value")
     vocab = train_feats.select("term").distinct()
@@ -334,7 +332,7 @@ def compare_nb_predictions(spark: SparkSession, data_dir: str, test_share: float
         "gaussian": NB.gaussian_predict(gtable, ginfo, test_feats, test_docs, tol=0.0),
         "multinomial": NB.multinomial_predict(mult, test_feats, test_docs, tol=0.0),
     }
-    return preds, train_docs.count()
+    return preds, n_train
 
 
 def sentiment_compare_nb(spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = 0) -> DataFrame:
@@ -367,12 +365,10 @@ def incremental_nb_predictions(stemmed: DataFrame, root: str, n_chunks: int = 9,
     parts = split_weighted(texts, [0.9, 0.1], seed, id_col="review_id")
     chunked = assign_chunks(parts, n_chunks, seed).withColumn(
         "chunk", F.when(F.col("part") == 1, F.lit(n_chunks)).otherwise(F.col("chunk")))
-    hashed = FT.hashing_vectorize(chunked, buckets, keep=["class_label", "chunk"])
-    docs = materialise(chunked.select("review_id", "chunk", "class_label"))
-    weighted = FT.tfidf_per_chunk(hashed.select("review_id", F.col("bucket").alias("term"), "value"),
-                                  docs.select("review_id", "chunk"), value_col="value")
-    feats = materialise(
-        weighted.join(docs.select("review_id", "class_label"), "review_id").withColumnRenamed("weight", "value"))
+    hashed = FT.hashing_vectorize(chunked, buckets, keep=["class_label", "chunk"]).withColumnRenamed("bucket", "term")
+    docs = written(chunked.select("review_id", "chunk", "class_label"), "labels")
+    sizes = docs.groupBy("chunk").agg(F.count("*").alias("n_docs"))
+    feats = written(FT.tfidf_per_chunk(hashed, sizes, "value", ["class_label"]).withColumnRenamed("weight", "value"), "features")
 
     # The multinomial model needs per (class, term) value sums, the Gaussian one those
     # sums and the sums of squares; one row per class with a null term carries the

@@ -244,6 +244,24 @@ def kmeans_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return out
 
 
+def kmeans_many(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 500, rounds: int = 100, seed: int = 1) -> DataFrame:
+    """The points in many small groups: centre and size of each that has points, and the total cost.
+
+    Starting centres are drawn many at a time (k-means||).  With no more than ``k`` distinct points, each is a centre.
+    """
+    root = _out(spark, out_dir, "kmeans-many")
+    points = clean_points(read_table(spark, data_dir, "points"), POINT_DIM)
+    points.quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
+    valid = written(points.usable, "points")
+    few = valid.groupBy("features").agg(F.count("*").alias("n")).limit(k + 1).collect()
+    if len(few) <= k:
+        centers, sizes, cost = [r.features for r in few], [r.n for r in few], 0.0
+    else:
+        centers, sizes, cost = KM.mllib_kmeans(valid, k, rounds, seed)
+    _centers_df(spark, centers, sizes, cost).where("size > 0").write.mode("overwrite").parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
+
+
 # ------------------------------------------------------------------ Gaussian naive Bayes
 
 

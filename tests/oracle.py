@@ -7,10 +7,19 @@ import os
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 TABLES = ("ratings", "item_catalog", "reviews", "history_lines", "points", "labeled_points", "stop_words", "deliveries")
 
 
+def table_folder(root: str, name: str) -> str:
+    """A folder of tables below ``root``; a test whose folder isn't there is skipped."""
+    path = os.path.join(root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no folder {name} beside the others")
+    return path
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each table registered as a view under its name."""
     con = duckdb.connect()

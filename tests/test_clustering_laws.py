@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from folio.plans import vector_jobs as V
 
@@ -72,3 +73,37 @@ def test_fit_assign_cost_and_minibatch_equal_numpy(spark, sf001):
     mb = sorted(V.minibatch_kmeans_update(spark, sf001).collect(), key=lambda r: r.cluster)
     assert np.allclose([r.center for r in mb], step, rtol=1e-9, atol=1e-9)
     assert [r.weight for r in mb] == list((want_sizes * 2).astype(int))
+
+
+def test_many_clusters_cost_no_more_than_plain_k_means(spark, data_root):
+    """Against k-means++ and Lloyd's rounds in NumPy, on the same points with the same k."""
+    path = f"{data_root}/sf0.1"
+    rows = V.kmeans_many(spark, path).collect()
+    points = np.array([r.features for r in V.load_points(spark, path).collect()])
+    squares = (points * points).sum(1)[:, None]
+    distances = lambda centers: np.maximum(squares - 2 * points @ centers.T + (centers * centers).sum(1), 0)
+    pick = np.random.default_rng(0)
+    centers = points[[pick.integers(len(points))]]
+    nearest = distances(centers)[:, 0]
+    for _ in range(499):
+        centers = np.vstack([centers, points[pick.choice(len(points), p=nearest / nearest.sum())]])
+        nearest = np.minimum(nearest, distances(centers[-1:])[:, 0])
+    for _ in range(100):
+        own = distances(centers).argmin(1)
+        moved = np.array([points[own == j].mean(0) if (own == j).any() else centers[j] for j in range(500)])
+        if np.array_equal(moved, centers):
+            break
+        centers = moved
+    found = np.array([r.center for r in rows])
+    own = distances(found)
+    assert len(rows) <= 500 and sum(r.size for r in rows) == len(points) and {r.cost for r in rows} == {rows[0].cost}
+    assert rows[0].cost == pytest.approx(own.min(1).sum(), rel=1e-6) and rows[0].cost <= 1.1 * distances(centers).min(1).sum()
+    means = np.array([points[own.argmin(1) == j].mean(0) for j in range(len(found))])
+    assert distances(means).min(1).sum() >= 0.999 * rows[0].cost
+
+
+def test_few_points_are_their_own_centres(spark, data_root):
+    rows = V.kmeans_many(spark, f"{data_root}/sf0.001", k=100_000).collect()
+    points = V.load_points(spark, f"{data_root}/sf0.001")
+    assert sum(r.size for r in rows) == points.count() and len(rows) == points.select("features").distinct().count()
+    assert {r.cost for r in rows} == {0.0}

@@ -6,7 +6,7 @@ from folio.operators.timeline import first_after
 from folio.plans import delivery_jobs as D
 from folio.sources import schemas
 from folio.streaming import jobs
-from tests.oracle import duck, rows_of_spark, rows_of_sql, same_rows
+from tests.oracle import duck, rows_of_spark, rows_of_sql, same_rows, table_folder
 
 CASES = [(D.late_ratings, D.LATE_RATINGS_SQL), (D.rerated_pairs, D.RERATED_PAIRS_SQL), (D.top_items, D.TOP_ITEMS_SQL),
          (D.delivery_report, D.DELIVERY_REPORT_SQL), (D.reviews_against_ratings, D.REVIEWS_AGAINST_RATINGS_SQL)]
@@ -15,7 +15,7 @@ CASES = [(D.late_ratings, D.LATE_RATINGS_SQL), (D.rerated_pairs, D.RERATED_PAIRS
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, folder, job, sql):
-    path = f"{data_root}/{folder}"
+    path = table_folder(data_root, folder)
     found = rows_of_spark(job(spark, path))
     ok, message = same_rows(found, rows_of_sql(duck(path), sql))
     assert ok and (found or folder == "odd"), message

@@ -25,7 +25,7 @@ def test_matrix_from_rating_lines(spark, tmp_path):
 
 
 def test_corpus_from_review_lines(spark, tmp_path):
-    text = 'The  "best"\\ book,\nof\tall   😀 the end'
+    text = 'The  "best"\\ book,\nof\tall \u2028 😀 the end'
     good = [{"review_id": 1, "reviewText": text, "overall": 4.9, "helpful": [1, 2]}, {"review_id": 2, "reviewText": "", "overall": 3, "x": {"y": None}}]
     bad = [("", "not_an_object"), ("[1]", "not_an_object"), ('{"review_id": 3, "reviewText": "cut o', "not_an_object"), ("nonsense", "not_an_object"),
            ('{"review_id": 4, "overall": 3.0}', "no_review_text"), ('{"review_id": 5, "reviewText": "x", "overall": null}', "no_overall"),
@@ -33,5 +33,5 @@ def test_corpus_from_review_lines(spark, tmp_path):
     lines = [json.dumps(x, ensure_ascii=i % 2 == 0) for i, x in enumerate(good * 2)] + [x for x, _ in bad]
     found = export_jobs.corpus_from_json_lines(spark, write(tmp_path / "in", lines), ["the", "end"], f"{tmp_path}/out").collect()
     assert sorted((r.review_id, r.tokens, r.rating, r.class_label) for r in found) == [
-        (1, ["", '"best"\\', "book,\nof\tall", " ", "😀"], 4, 1), (2, [""], 3, 0)]
+        (1, ["", '"best"\\', "book,\nof\tall", "\u2028", "😀"], 4, 1), (2, [""], 3, 0)]
     assert set_aside(spark, f"{tmp_path}/out") == sorted(bad)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import recommend
 from folio.plans import recommender_jobs as jobs
+from tests.oracle import table_folder
 
 
 def cells_of(spark, data_dir):
@@ -22,7 +23,7 @@ def cells_of(spark, data_dir):
 def test_every_user_gets_the_best_unread_items(spark, data_root, tmp_path, monkeypatch, folder, blocks):
     monkeypatch.setattr(recommend, "USER_BLOCK", blocks[0])
     monkeypatch.setattr(recommend, "ITEM_BLOCK", blocks[1])
-    data_dir = f"{data_root}/{folder}"
+    data_dir = table_folder(data_root, folder)
     rows = jobs.recommend_items(spark, data_dir, f"{tmp_path}/out").collect()
     cells = cells_of(spark, data_dir)
     users = {r.user_id: np.array(r.factors) for r in spark.read.parquet(f"{tmp_path}/out/user_factors").collect()}
