@@ -225,7 +225,7 @@ def test_search_equals_brute_force_with_ties_and_common_codes(spark):
     pick = random.Random(6)
     codes = [(i, pick.getrandbits(64) - (1 << 63)) for i in range(300)] + [(i, 12345) for i in range(300, 340)]
     codes += [(400, 12345 ^ 1), (400, 12345 ^ 1), (None, 5), (401, None)]
-    table = spark.createDataFrame(codes, "id long, code long")
+    table = spark.createDataFrame([(i, None if code is None else [code]) for i, code in codes], "id long, code array<long>")
     found = binary_search.search(table.where("id % 50 = 0"), table, k=5).collect()
     rows = sorted({x for x in codes if None not in x})
     for query, code in rows:
@@ -233,3 +233,22 @@ def test_search_equals_brute_force_with_ties_and_common_codes(spark):
             near = sorted((bin((code ^ c) & (1 << 64) - 1).count("1"), i) for i, c in rows if i != query)[:5]
             assert sorted((r.rank, r.distance, r.neighbor_id) for r in found if r.query_id == query) == [(n + 1, *x) for n, x in enumerate(near)]
     assert binary_search.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_codes_cover_wide_vectors_with_missing_numbers(spark):
+    pick = np.random.default_rng(7)
+    vectors = [[float(x) for x in pick.normal(size=130)] for _ in range(150)]
+    for i in range(0, 150, 3):  # some differ only in their last numbers
+        vectors[i] = vectors[0][:120] + vectors[i][120:]
+    rows = list(enumerate(vectors)) + [(200, None), (201, []), (202, [None, float("nan")] + vectors[0][2:])]
+    table = spark.createDataFrame(rows, "id long, embedding array<double>")
+    means = binary_search.dimension_means(table)
+    finite = [[v[d] for _, v in rows if v and v[d] is not None and v[d] == v[d]] for d in range(130)]
+    assert means == pytest.approx([np.mean(x) for x in finite])
+    codes = table.select("id", binary_search.sign_code(table["embedding"], means).alias("code"))
+    signs = {i: [d < len(v) and v[d] is not None and v[d] > mean for d, mean in enumerate(means)] for i, v in rows if v is not None}
+    found = binary_search.search(codes.where("id % 50 = 0"), codes, k=4).collect()
+    for query in (0, 50, 100):
+        near = sorted((sum(a != b for a, b in zip(signs[query], signs[i])), i) for i in signs if i != query)[:4]
+        assert sorted((r.rank, r.distance, r.neighbor_id) for r in found if r.query_id == query) == [(n + 1, *x) for n, x in enumerate(near)]
+    assert {r.query_id for r in found} == {0, 50, 100}
