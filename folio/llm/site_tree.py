@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from folio.llm.stored import stored
 from folio.llm.url_rules import url_host
-from folio.session import materialise
 
 #: Elements whose text is never part of an article.
 NOISE = frozenset("head nav footer aside form script style noscript template button select textarea iframe svg dialog menu object audio video canvas".split())
@@ -72,6 +72,12 @@ def parse(page: str, low: frozenset[int] = frozenset()) -> tuple[list[Node], lis
     """
     root = Node("", "", None, low)
     stack, nodes, texts, at = [root], [], [], 0
+    open_tags = Counter()
+
+    def close(first: int) -> None:
+        open_tags.subtract(node.tag for node in stack[first:])
+        del stack[first:]
+
     while found := _TOKEN.search(page, at):
         if found.start() > at:
             texts.append((stack[-1], page[at:found.start()]))
@@ -83,17 +89,17 @@ def parse(page: str, low: frozenset[int] = frozenset()) -> tuple[list[Node], lis
         if tag not in INLINE:
             texts.append((stack[-1], None))
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if open_tags[tag] else ():
                 if stack[i].tag == tag:
-                    del stack[i:]
+                    close(i)
                     break
             continue
         group, holders = SIBLINGS.get(tag, ((), ()))
         if tag in ENDS_PARAGRAPH:
             group, holders = SIBLINGS["p"]
-        for i in range(len(stack) - 1, 0, -1) if group else ():
+        for i in range(len(stack) - 1, 0, -1) if any(open_tags[x] for x in group) else ():
             if stack[i].tag in group:
-                del stack[i:]
+                close(i)
                 break
             if stack[i].tag in holders:
                 break
@@ -106,6 +112,7 @@ def parse(page: str, low: frozenset[int] = frozenset()) -> tuple[list[Node], lis
             end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, at)
             at = end.start() if end else len(page)
         stack.append(node)
+        open_tags[tag] += 1
     if at < len(page):
         texts.append((stack[-1], page[at:]))
     return nodes, texts
@@ -128,17 +135,21 @@ def branches(page: str | None) -> list[tuple[int, float, int, int]]:
     if not page:
         return []
     nodes, texts = parse(page)
-    unknown = lambda node: not node.noise and node.parent and node.tag not in INLINE
-    looks, words, places = defaultdict(list), defaultdict(list), {}
-    for node in filter(unknown, nodes):
-        looks[node.key] += [*node.children, "/"]
-        places[node.key] = PLACES[node.inside]
+    digest = lambda parts: xxh3_64_intdigest(" ".join(parts)) >> 1
+    # An element's text is known by its own words and the digests of its children, so each text is read once.
+    inner, looks, words, places = defaultdict(list), defaultdict(list), defaultdict(list), {}
     for node, text in texts:
-        while text and node:
-            if node.key in looks:
-                words[node.key].append(text)
-            node = node.parent
-    digest = lambda parts: xxh3_64_intdigest(" ".join("".join(parts).split())) >> 1
+        if text and (own := text.split()):
+            inner[node] += own
+    for node in reversed(nodes):  # children come before their parents
+        parts = inner.pop(node, None)
+        if parts:
+            parts = [str(digest(parts))]
+            inner[node.parent] += parts
+        if not node.noise and node.tag not in INLINE:
+            looks[node.key] += [*node.children, "/"]
+            words[node.key] += parts or ()
+            places[node.key] = PLACES[node.inside]
     return [(key, places[key], digest(looks[key]), digest(words[key])) for key in looks]
 
 
@@ -151,15 +162,19 @@ def _branches(html: Column) -> Column:
     return found(html)
 
 
-def unimportant_branches(pages: DataFrame, least_pages: int = 5, threshold: float = 0.2, weight: float = 0.9) -> DataFrame:
-    """The low-importance branches of each host: host and path (a hash).
+def site_branches(pages: DataFrame) -> DataFrame:
+    """The branches of each page: host, page (a digest of its html), path, place, look and words."""
+    return pages.select(url_host(F.col("url")).alias("host"), F.sha2("html", 256).alias("page"), F.inline(_branches(F.col("html"))))
+
+
+def unimportant_branches(seen: DataFrame, least_pages: int = 5, threshold: float = 0.2, weight: float = 0.9) -> DataFrame:
+    """The low-importance branches of each host: host and path (a hash), from the table of :func:`site_branches`.
 
     The importance of a branch joins the entropy of its child elements over the pages that have it
     and that of its text, each from 0 (the same everywhere) to 1 (different on every page); the
     text counts for ``weight``, and the sum is multiplied by the weight of the branch's place.
     Branches on under ``least_pages`` pages tell too little and stay.
     """
-    seen = pages.select(url_host(F.col("url")).alias("host"), F.inline(_branches(F.col("html"))))
     # Counted by value first, so that a host with most of the pages is spread over many tasks.
     kinds = F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(c).alias("value")) for i, c in enumerate(("look", "words"))]))
     counts = seen.select("host", "path", "place", kinds.alias("k")).groupBy("host", "path", "place", "k.kind", "k.value").agg(F.count("*").alias("n"))
@@ -171,22 +186,18 @@ def unimportant_branches(pages: DataFrame, least_pages: int = 5, threshold: floa
             .select("host", "path"))
 
 
-def extract(pages: DataFrame, broadcast_paths: int = 100_000) -> DataFrame:
+def extract(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text and n_chars (its code points).
 
     Null and empty pages have an empty text.  Pages with a null url count as one site.  Repeated rows
-    are extracted each by itself, and other columns are ignored.  The sites' branches are broadcast
-    if they are at most ``broadcast_paths``; otherwise they are joined with those of each page by host
-    and path, so that no site's branches have to fit in one row.
+    are extracted each by itself, and other columns are ignored.  A page gets only those of its site's
+    branches that it has itself, so no site's branches have to fit in one row.
     """
-    low = materialise(unimportant_branches(pages))
-    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    if low.count() <= broadcast_paths:
-        joined = rows.join(F.broadcast(low.groupBy("host").agg(F.collect_list("path").alias("low"))), "host", "left")
-    else:
-        rows = rows.withColumn("page", F.sha2("html", 256))
-        own = rows.select("host", "page", F.explode(F.transform(_branches(F.col("html")), lambda x: x["path"])).alias("path"))
-        joined = rows.join(own.join(low, ["host", "path"]).groupBy("host", "page").agg(F.collect_set("path").alias("low")), ["host", "page"], "left")
+    seen = stored(site_branches(pages), "branches")
+    low = stored(unimportant_branches(seen), "low-branches")
+    own = stored(seen.select("host", "page", "path").join(low, ["host", "path"]).groupBy("host", "page").agg(F.collect_set("path").alias("low")), "page-branches")
+    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"), F.sha2("html", 256).alias("page"))
+    joined = rows.join(own, ["host", "page"], "left")
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -2,6 +2,7 @@
 
 import glob
 import gzip
+from time import process_time
 
 from folio.llm import site_tree, url_rules, warc
 
@@ -27,17 +28,22 @@ def test_branches_that_all_pages_of_a_site_share_are_cut(spark):
     rows += [(20, "http://b.example/", "<div class=top><p>Welcome to our site</p></div>"), (21, None, None), (21, None, None)]
     found = {r.page_id: (r.text, r.n_chars) for r in site_tree.extract(pages(spark, rows)).collect()}
     assert found[3] == ("story 3 is 9", 12) and found[20][0] == "Welcome to our site" and found[21] == ("", 0)
-    joined = site_tree.extract(pages(spark, rows), broadcast_paths=0).collect()
-    assert {r.page_id: (r.text, r.n_chars) for r in joined} == found and len(joined) == len(rows)
+    assert site_tree.extract(pages(spark, rows)).count() == len(rows)
     assert site_tree.extract(pages(spark, [])).count() == 0
 
 
 def test_story_beside_teaser_articles_stays_and_shared_boxes_in_it_go(spark):
     page = "<main><div class=box>Read our terms</div><div class=story>Long story {0} of {0}</div></main><article>Teaser {0}</article>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
-    for most in (100, 0):
-        found = {r.page_id: r.text for r in site_tree.extract(pages(spark, rows), broadcast_paths=most).collect()}
-        assert found == {i: f"Long story {i} of {i} Teaser {i}" for i in range(8)}
+    found = {r.page_id: r.text for r in site_tree.extract(pages(spark, rows)).collect()}
+    assert found == {i: f"Long story {i} of {i} Teaser {i}" for i in range(8)}
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    page = "<div>word" * 20_000
+    start = process_time()
+    assert len(site_tree.branches(page)) == 20_000 and site_tree.main_text(page + "</p></b>" * 20_000).count("word") == 20_000
+    assert process_time() - start < 10  # reading every text once for each element around it takes minutes
 
 
 def test_notice_of_a_small_section_of_a_large_site_is_cut(spark):
