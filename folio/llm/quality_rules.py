@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.shingles import WINDOW, window_hashes, words
+from folio.llm.stored import stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: What rules may test: shares and means, so that a rule means the same for short and long texts.
@@ -116,21 +117,23 @@ def _worth(rule: Rule, table: pd.DataFrame, low: np.ndarray) -> float:
     return (2 * hits - rows.sum()) / (rows.sum() + 1)
 
 
-def learn_rules(table: pd.DataFrame, low: np.ndarray, precision: float = 0.95, cuts: int = 64, most_rules: int = 16) -> list[Rule]:
+def learn_rules(table: pd.DataFrame, low: np.ndarray, precision: float = 0.95, cuts: int = 64) -> list[Rule]:
     """Rules that reject, in order, learned from rows of ``MEASURES`` and whether each is of low quality.
 
     Every third row is kept for pruning: conditions are dropped from a rule's end while it does as
-    well without them.  Learning stops at the first rule whose precision falls short of
-    ``precision`` on all rows that earlier rules leave, so that good documents stay.
+    well without them.  Learning stops at the first rule that gains nothing on the kept rows, or whose
+    precision falls short of ``precision`` on all rows that earlier rules leave, so that good documents stay.
     """
     rules: list[Rule] = []
-    while len(rules) < most_rules and low.any():
+    while low.any():
         held = np.arange(len(table)) % 3 == 2
         rule = _grow(table[~held], low[~held], cuts)
         if not rule:
             break
         if held.any():
             rule = max((rule[:i] for i in range(len(rule), 0, -1)), key=lambda x: _worth(x, table[held], low[held]))
+            if _worth(rule, table[held], low[held]) <= 0:
+                break
         rows = _covered(rule, table)
         if not rows.any() or low[rows].mean() < precision:
             break
@@ -164,8 +167,9 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> l
     """
     sample = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # sample_rows pairs of numbers at most
-            .select("doc_id", "quality", statistics(F.col("text")).alias("stats"))
+    # Written first, so that only the sample's texts are measured; the broadcast has at most sample_rows pairs of numbers.
+    chosen = stored(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "quality-sample")
+    rows = (chosen.select("doc_id", "quality", statistics(F.col("text")).alias("stats"))
             .where(~base_failed(F.col("stats"))).select("doc_id", "quality", *[F.col("stats")[m].alias(m) for m in MEASURES])
             .orderBy(F.xxhash64("doc_id"), *MEASURES).limit(sample_rows).toPandas())
     return learn_rules(rows[list(MEASURES)], (rows["quality"] == 0).to_numpy())
