@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import product
 from pathlib import Path
 
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from folio.llm.stored import stored
+
 #: Spellings that licence comparison treats as equal: each first one becomes the second.
 EQUIVALENT = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
@@ -116,21 +119,52 @@ _SUBJECTS = ["", *(f"{this} {thing} is " for this in ("This", "The") for thing i
 _VERBS = ["licensed", "released", "distributed", "published", "available", "made available"]
 
 
-def canonical(text: Column) -> Column:
-    """A text without what may differ between copies of one licence; null becomes empty.
+_WORD = re.compile(r"[^\W_]+")
+_OWNER = re.compile(r"^\W*(?:copyright\b|©|\(c\)\s)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$", re.M)
+_WORDS = {a: b for a, b in EQUIVALENT.items() if " " not in a} | {"https": "http"}
+_PHRASES = [(f" {a} ", f" {b} ") for a, b in EQUIVALENT.items() if " " in a]
+
 
-    Lower-cases, drops lines that start with a copyright statement, turns everything but letters and
-    digits into single spaces, unifies http and https, and applies ``EQUIVALENT`` to whole words.
+def _usual(words: str) -> str:
+    """Words with a space at both ends and ``EQUIVALENT`` applied to phrases of several."""
+    words = f" {words} "
+    for spelling, usual in _PHRASES:
+        if spelling in words:
+            words = words.replace(spelling, usual)
+    return words
+
+
+def canonical(text: str | None, lines: bool = True) -> tuple[str, set[str]]:
+    """A text without what may differ between copies of one licence, whole and in parts; null is empty.
+
+    Lower-cases, drops lines that start with a copyright statement, keeps only letters and digits with
+    single spaces between words, unifies http and https, and applies ``EQUIVALENT`` to whole words.
+    The parts are the paragraphs and, with ``lines``, the single lines.  A line without a letter or
+    digit ends a paragraph, and so does one that names an owner.
     """
-    text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^\W*(copyright\b|©|\(c\)\s)[^\n]*(\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$", " ")
-    text = F.regexp_replace(F.replace(text, F.lit("https://"), F.lit("http://")), r"[^\p{L}\p{N}]+", " ")
-    text = F.concat(F.lit(" "), F.trim(text), F.lit(" "))
-    for spelling, usual in EQUIVALENT.items():
-        # Two neighbouring matches share a space, so the second of them needs another pass.
-        for _ in range(2):
-            text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.trim(text)
+    whole, parts, paragraph = [], set(), []
+    for line in [*_OWNER.sub("", (text or "").lower()).split("\n"), ""]:
+        if words := " ".join([_WORDS.get(x, x) for x in _WORD.findall(line)]):
+            whole.append(words)
+            paragraph.append(words)
+            if lines:
+                parts.add(words)
+        elif paragraph:
+            parts.add(" ".join(paragraph))
+            paragraph = []
+    return _usual(" ".join(whole)).strip(), {_usual(x) for x in parts}
+
+
+def digests(text: Column, lines: bool = True) -> Column:
+    """SHA-256 of a canonical text and short digests of its parts; a text without words has no parts."""
+    @F.pandas_udf("struct<digest: string, parts: array<long>>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            forms = [canonical(x, lines) for x in texts]
+            yield pd.DataFrame({"digest": [sha256(whole.encode("utf-8", "replace")).hexdigest() for whole, _ in forms],
+                                "parts": [sorted({xxh3_64_intdigest(x.encode("utf-8", "replace")) >> 1 for x in parts}) for _, parts in forms]})
+
+    return found(text)
 
 
 def notices() -> Iterator[tuple[str, str]]:
@@ -154,45 +188,6 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([*KNOWN.items(), *untitled, *full, *notices()], "license string, text string")
 
 
-_WORD = re.compile(r"[^\W_]+")
-_OWNER = re.compile(r"^\W*(?:copyright\b|©|\(c\)\s)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$", re.M)
-_WORDS = {a: b for a, b in EQUIVALENT.items() if " " not in a} | {"https": "http"}
-_PHRASES = [(f" {a} ", f" {b} ") for a, b in EQUIVALENT.items() if " " in a]
-
-
-def part_digests(text: str | None, lines: bool = True) -> list[int]:
-    """Digests of the canonical paragraphs of a text and, with ``lines``, of its single lines.
-
-    A line without a letter or digit ends a paragraph, and so does one that names an owner.
-    """
-    parts, paragraph = set(), []
-    for line in [*_OWNER.sub("", (text or "").lower()).split("\n"), ""]:
-        if words := " ".join([_WORDS.get(x, x) for x in _WORD.findall(line)]):
-            paragraph.append(words)
-            if lines:
-                parts.add(words)
-        elif paragraph:
-            parts.add(" ".join(paragraph))
-            paragraph = []
-    found = set()
-    for part in parts:
-        part = f" {part} "
-        for spelling, usual in _PHRASES:
-            if spelling in part:
-                part = part.replace(spelling, usual)
-        found.add(xxh3_64_intdigest(part) >> 1)
-    return sorted(found)
-
-
-def _parts(text: Column, lines: bool) -> Column:
-    @F.pandas_udf("array<long>")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([part_digests(x, lines) for x in texts], dtype=object)
-
-    return digests(text)
-
-
 def match(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     """One row per document: doc_id, digest (SHA-256 of the canonical text), license and licenses.
 
@@ -203,19 +198,19 @@ def match(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     Documents without a letter or digit match none.  Repeated rows are matched each by itself, and
     other columns are ignored.
     """
-    form = lambda table: canonical(table["text"])
-    texts = (licenses.where("license IS NOT NULL").select("license", "text", form(licenses).alias("form")).where("form <> ''")
-             .groupBy(F.sha2("form", 256).alias("known")).agg(F.min("license").alias("name"), F.min_by("text", "license").alias("text")))
-    parts = texts.select("known", "name", _parts(F.col("text"), False).alias("all")).where(F.size("all") > 0)
-    whole = texts.select(F.col("known").alias("digest"), F.col("name").alias("whole"))
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.sha2(form(documents), 256).alias("digest"), _parts(documents["text"], True).alias("own"))
-    # A row of its own for each document, so that no common line or text gathers in one task.
-    hits = (rows.select("row", "doc_id", "digest", F.explode_outer("own").alias("part"))
-            .join(parts.select("known", "name", "all", F.explode("all").alias("part")), "part", "left")
-            .groupBy("row", "doc_id", "digest", "known").agg(F.first("name").alias("name"), F.first("all").alias("all"), F.count_distinct("part").alias("n")))
-    found = hits.groupBy("row", "doc_id", "digest").agg(
-        F.collect_list(F.when(F.col("n") == F.size("all"), F.struct((-F.size("all")).alias("order"), "name", "all"))).alias("found"))
+    texts = (licenses.where("license IS NOT NULL").select("license", digests(F.col("text"), False).alias("own")).where(F.size("own.parts") > 0)
+             .groupBy(F.col("own.digest").alias("known")).agg(F.min("license").alias("name"), F.min("own.parts").alias("all")))
+    texts = stored(texts, "licences")
+    parts = stored(texts.select("known", F.explode("all").alias("part")), "licence-parts")
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", digests(F.col("text")).alias("own")).select("row", "doc_id", "own.*"), "document-parts")
+    # Few lines are in a known text; only those go on, each with its own document.
+    hits = rows.select("row", F.explode("parts").alias("part")).join(parts, "part").groupBy("row", "known").agg(F.count("*").alias("n"))
+    found = (hits.join(texts, "known").where(F.col("n") == F.size("all"))
+             .groupBy("row").agg(F.collect_list(F.struct((-F.size("all")).alias("order"), "name", "all")).alias("found")))
     inside = lambda x: F.exists("found", lambda y: (y["order"] < x["order"]) & (F.size(F.array_except(x["all"], y["all"])) == 0))
-    best = found.select("doc_id", "digest", F.array_sort(F.filter("found", lambda x: ~inside(x))).alias("found")).join(whole, "digest", "left")
-    return best.select("doc_id", "digest", F.coalesce("whole", F.get("found", F.lit(0))["name"]).alias("license"),
-                       F.when(F.col("whole").isNotNull(), F.array("whole")).otherwise(F.array_sort(F.array_distinct(F.col("found")["name"]))).alias("licenses"))
+    best = found.select("row", F.array_sort(F.filter("found", lambda x: ~inside(x))).alias("found"))
+    whole = texts.select(F.col("known").alias("digest"), F.col("name").alias("whole"))
+    names = F.array_sort(F.array_distinct(F.col("found")["name"]))
+    return (rows.select("row", "doc_id", "digest").join(stored(best, "found-licences"), "row", "left").join(whole, "digest", "left")
+            .select("doc_id", "digest", F.coalesce("whole", F.get("found", F.lit(0))["name"]).alias("license"),
+                    F.when(F.col("whole").isNotNull(), F.array("whole")).otherwise(F.coalesce(names, F.array().cast("array<string>"))).alias("licenses")))
