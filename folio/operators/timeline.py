@@ -28,3 +28,27 @@ def first_after(facts: DataFrame, calendar: DataFrame, time: str, at: str, value
     timed = facts.withColumn("_time", F.col(time)).withColumn("_period", period(F.col(time)))
     right = spans.withColumnRenamed("_period", "_at")
     return (timed.join(right, (F.col("_period") == F.col("_at")) & fits, "left").drop("_time", "_period", "_at", "_from", "_until"))
+
+
+def totals_before(facts: DataFrame, keys: list[str], time: str, value: str, period: int = 30 * 86_400) -> DataFrame:
+    """For every ``keys`` and ``time`` in ``facts``: n, total and last of the rows with the same keys and a smaller time.
+
+    ``last`` is the latest such time; without earlier rows, n is 0 and the rest null.  Rows of one moment
+    are added up first.  Running totals are then made within periods of ``period`` and over whole
+    periods, so a key with many rows, or no key at all, is spread over as many tasks as it has periods.
+    """
+    moments = facts.groupBy(*keys, time).agg(F.count("*").alias("_n"), F.sum(value).alias("_total")).withColumn("_period", F.floor(F.col(time) / period))
+    parts = moments.groupBy(*keys, "_period").agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total"), F.max(time).alias("_last"))
+
+    def running(table: DataFrame, by: list[str], order: str, last: str, suffix: str) -> DataFrame:
+        earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        sums = [F.sum("_n").over(earlier).alias(f"n{suffix}"), F.sum("_total").over(earlier).alias(f"total{suffix}"), F.max(last).over(earlier).alias(f"last{suffix}")]
+        return table.select(*keys, "_period", *([time] if time in table.columns else []), *sums)
+
+    inside = running(moments, [*keys, "_period"], time, time, "_inside")
+    whole = running(parts, keys, "_period", "_last", "_whole")
+    zero = F.lit(0)
+    n = F.coalesce("n_inside", zero) + F.coalesce("n_whole", zero)
+    total = F.coalesce("total_inside", zero) + F.coalesce("total_whole", zero)
+    return inside.join(whole, [*keys, "_period"]).select(
+        *keys, time, n.alias("n"), F.when(n > 0, total).alias("total"), F.coalesce("last_inside", "last_whole").alias("last"))

@@ -1,4 +1,4 @@
-"""Jobs that learn from all ratings what a user would think of a book.
+"""Jobs that learn from all ratings what a user would think of a book, and prepare the tables for it.
 
 Each function takes ``(spark, data_dir)`` plus an optional output folder and parameters, like the
 jobs of :mod:`folio.plans.ratings_jobs`.
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from folio.operators import recommend as RC
 from folio.operators.ratings import best_ratings
+from folio.operators.timeline import totals_before
+from folio.operators.together import count_together
 from folio.session import new_work_dir, written
 from folio.sources.tables import load_ratings, read_table
 
@@ -58,3 +60,58 @@ def recommender_holdout(spark: SparkSession, data_dir: str, out_dir: str | None
     guessed.agg(_root_mean_square(F.col("rating") - F.col("estimate")).alias("estimate"),
                 _root_mean_square(F.col("rating") - F.col("baseline")).alias("baseline")).write.mode("overwrite").parquet(f"{root}/errors")
     return guessed
+
+
+def books_liked_together(spark: SparkSession, data_dir: str, out_dir: str | None = None, share: int = 1000) -> DataFrame:
+    """Books that the same readers like (a rating from 4 to 5), and how much more often than by chance.
+
+    A pair needs two common readers, and at least one in ``share`` of all who like any book.
+    """
+    liked = written(read_table(spark, data_dir, "ratings").where("rating BETWEEN 4.0 AND 5.0").select("user_id", "item_id").distinct(), "liked")
+    n_users = liked.select("user_id").distinct().count()
+    pairs = written(count_together(liked, "user_id", "item_id", max(2, -(-n_users // share))), "liked-together")
+    path = f"{out_dir or new_work_dir(spark, 'liked-together')}/pairs"
+    both_ways = pairs.union(pairs.select("b", "a", "n_both", "n_b", "n_a"))
+    confidence = F.col("n_both") / F.col("n_a")
+    both_ways.select(F.col("a").alias("item_id"), F.col("b").alias("other_item_id"), "n_both", F.lit(n_users).cast("long").alias("n_users"),
+                     confidence.alias("confidence"), (confidence / (F.col("n_b") / n_users)).alias("lift")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+BOOKS_LIKED_TOGETHER_SQL = """
+WITH liked AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE rating BETWEEN 4 AND 5),
+likers AS (SELECT item_id, count(*) AS n FROM liked GROUP BY item_id), everyone AS (SELECT count(DISTINCT user_id) AS n_users FROM liked),
+pairs AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n_both FROM liked a JOIN liked b USING (user_id) WHERE a.item_id <> b.item_id GROUP BY ALL)
+SELECT p.item_id, other_item_id, n_both, n_users, n_both / i.n AS confidence, n_both / i.n / (o.n / n_users) AS lift
+FROM pairs p JOIN likers i ON i.item_id = p.item_id JOIN likers o ON o.item_id = other_item_id, everyone
+WHERE n_both >= 2 AND 1000 * n_both >= n_users
+"""
+
+
+def rating_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every rating with what was known before it of its reader, its book and all ratings; saved for later learning.
+
+    Ratings of the same moment don't see each other.  Copies count once; of several ratings of a book by
+    one reader at one moment, the largest counts.
+    """
+    path = f"{out_dir or new_work_dir(spark, 'rating-features')}/features"
+    cells = written(load_ratings(spark, data_dir).usable.groupBy("user_id", "item_id", "ts").agg(F.max("rating").alias("rating")), "rated-moments")
+    features = cells
+    for name, keys in (("user", ["user_id"]), ("item", ["item_id"]), ("all", [])):
+        before = totals_before(cells, keys, "ts", "rating").select(
+            *keys, "ts", F.col("n").alias(f"{name}_n"), (F.col("total") / F.col("n")).alias(f"{name}_mean"), F.col("last").alias(f"{name}_last_ts"))
+        features = features.join(before, [*keys, "ts"])
+    (features.select("user_id", "item_id", "ts", "rating", "user_n", "user_mean", "user_last_ts", "item_n", "item_mean", "all_mean")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
+RATING_FEATURES_SQL = """
+WITH cells AS (SELECT user_id, item_id, ts, max(rating) AS rating FROM ratings WHERE ts IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY ALL)
+SELECT *, count(*) OVER reader AS user_n, avg(rating) OVER reader AS user_mean, max(ts) OVER reader AS user_last_ts,
+       count(*) OVER book AS item_n, avg(rating) OVER book AS item_mean, avg(rating) OVER everything AS all_mean
+FROM cells
+WINDOW reader AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       book AS (PARTITION BY item_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       everything AS (ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

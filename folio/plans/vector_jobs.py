@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.literals import literal_table
+from folio.operators import cluster_count
 from folio.operators import clustering as KM
 from folio.operators import naive_bayes as NB
 from folio.operators.incremental import FoldedState, moment_merge
@@ -262,6 +263,29 @@ def kmeans_many(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return spark.read.parquet(f"{root}/report")
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str, out_dir: str | None = None, counts: tuple[int, ...] = tuple(range(4, 41, 4)),
+                         rounds: int = 100, seed: int = 1) -> DataFrame:
+    """The points in different numbers of groups, and which number sets them apart best.
+
+    One row per number ``k`` and group that has points.  ``cost`` (squared distances to the nearest centre)
+    and ``separation`` (how much nearer that is than the second, from 0 to 1 on average) are those of the
+    whole clustering.  Saves malformed points with the reason, and the centres of the best ``k``.
+    """
+    root = _out(spark, out_dir, "cluster-count")
+    points = clean_points(read_table(spark, data_dir, "points"), POINT_DIM)
+    points.quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
+    valid = written(points.usable, "points")
+    centers = cluster_count.centers_for(valid, list(counts), rounds, seed=seed)
+    groups = cluster_count.measure(valid, centers).collect()  # a row per centre
+    total = {k: [sum(g[x] for g in groups if g.k == k) for x in ("size", "cost", "separation")] for k in {g.k for g in groups}}
+    separation = {k: apart / n for k, (n, _, apart) in total.items()}
+    best = min(separation, key=lambda k: (-separation[k], k), default=None)
+    rows = [(g.k, g.cluster, centers[g.k][g.cluster], g["size"], total[g.k][1], separation[g.k], g.k == best) for g in groups]
+    report = spark.createDataFrame(rows, "k int, cluster int, center array<double>, size long, cost double, separation double, best boolean")
+    report.where("best").select("cluster", "center").write.mode("overwrite").parquet(f"{root}/centers")
+    return report
+
+
 # ------------------------------------------------------------------ Gaussian naive Bayes
 
 
