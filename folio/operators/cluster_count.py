@@ -6,30 +6,117 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.functions.random import hashed_uniform
+
+
+def _nearest(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the nearest centre of each row, and the squared distance to it."""
+    squares = (rows ** 2).sum(1)[:, None] - 2 * rows @ centers.T + (centers ** 2).sum(1)
+    own = squares.argmin(1)
+    return own, np.maximum(squares[np.arange(len(rows)), own], 0)
+
+
+def _draw(points: DataFrame, passes: int, drawn: int, seed: int) -> np.ndarray:
+    """At most ``passes * drawn`` distinct points, far ones likelier: each pass draws by the distance to those before it."""
+    chosen = None
+    for i in range(passes):
+        far = F.lit(1.0)
+        if chosen is not None:
+            known = chosen
+
+            @F.pandas_udf("double")
+            def far_off(features: pd.Series) -> pd.Series:
+                return pd.Series(_nearest(np.stack(features.to_numpy()), known)[1] if len(features) else [], dtype=float)
+
+            far = far_off("features")
+        key = -F.log(hashed_uniform(seed, f"draw{i}", "point_id")) / F.col("far")
+        rows = points.select("point_id", "features", far.alias("far")).where("far > 0").orderBy(key, "point_id").limit(drawn).collect()
+        new = np.array([r.features for r in rows], float).reshape(len(rows), -1)
+        if len(new):
+            chosen = np.unique(new if chosen is None else np.vstack([chosen, new]), axis=0)
+    return chosen
+
+
+def _start(drawn: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, rounds: int = 20) -> tuple[float, np.ndarray]:
+    """Cost and centres of a clustering of the drawn points, each standing for ``weights`` points; begun by k-means++."""
+    centers = drawn[random.choice(len(drawn), p=weights / weights.sum())][None]
+    far = _nearest(drawn, centers)[1]
+    while len(centers) < k:
+        chance = far * weights
+        chance = chance if chance.sum() > 0 else weights
+        centers = np.vstack([centers, drawn[random.choice(len(drawn), p=chance / chance.sum())]])
+        far = np.minimum(far, _nearest(drawn, centers[-1:])[1])
+    for _ in range(rounds):
+        centers = _moved(centers, *_sums(drawn, centers, weights)[:2])
+    return float((_nearest(drawn, centers)[1] * weights).sum()), centers
+
+
+def _sums(rows: np.ndarray, centers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weight, weighted sum of the rows, and cost of each centre."""
+    own, far = _nearest(rows, centers)
+    add = lambda values: np.bincount(own, values * weights, len(centers))
+    return add(np.ones(len(rows))), np.stack([add(x) for x in rows.T], 1), add(far)
+
+
+def _moved(centers: np.ndarray, n: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    return np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], centers)
+
+
+def _round(points: DataFrame, runs: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """:func:`_sums` over all points for each run's centres, in one pass."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = {}
+        for batch in batches:
+            if len(batch):
+                rows = np.stack(batch["features"].to_numpy())
+                for run, centers in runs.items():
+                    found = np.column_stack(_sums(rows, centers, np.ones(len(rows))))
+                    total[run] = total[run] + found if run in total else found
+        for run, found in total.items():
+            yield pd.DataFrame({"run": run, "cluster": range(len(found)), "sums": list(found)})
+
+    width = len(next(iter(runs.values()))[0]) + 2
+    parts = points.select("features").mapInPandas(add, "run int, cluster int, sums array<double>")
+    found = {run: np.zeros((len(centers), width)) for run, centers in runs.items()}
+    for r in parts.groupBy("run", "cluster").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(width)]).collect():
+        found[r.run][r.cluster] = r[2:]
+    return {run: (x[:, 0], x[:, 1:-1], x[:, -1]) for run, x in found.items()}
+
 
 def centers_for(points: DataFrame, counts: list[int], rounds: int = 100, starts: int = 3, seed: int = 1) -> dict[int, list[list[float]]]:
     """k-means centres of ``features`` for each number of groups, the cheapest of several starts.
 
-    Where there are no more distinct points than groups, each distinct point is a centre.
+    A few passes draw up to 1,000 points that stand for all others.  The best of many quick clusterings
+    of those are the starts; all starts of all numbers then share each pass over the points, until no
+    centre moves.  Where there are no more distinct points than groups, each distinct point is a centre.
     """
     distinct = [r.features for r in points.select("features").distinct().limit(max(counts) + 1).collect()]
-    vectors = points.select(array_to_vector("features").alias("features")).persist()
-    try:
-        found = {}
-        for k in counts:
-            if len(distinct) <= k:
-                found[k] = distinct
-                continue
-            models = [KMeans(k=k, maxIter=rounds, seed=seed + i).fit(vectors) for i in range(starts)]
-            found[k] = [c.tolist() for c in min(models, key=lambda m: m.summary.trainingCost).clusterCenters()]
+    found = {k: distinct for k in counts if len(distinct) <= k}
+    if len(found) == len(counts):
         return found
-    finally:
-        vectors.unpersist()
+    drawn = _draw(points, 4, 250, seed)
+    weights = _round(points, {0: drawn})[0][0]
+    random = np.random.default_rng(seed)
+    tried = [(k, c) for k in counts if k not in found
+             for _, c in sorted((_start(drawn, weights, k, random) for _ in range(5 * starts)), key=lambda x: x[0])[:starts]]
+    runs, costs = {i: c for i, (_, c) in enumerate(tried)}, {}
+    active = set(runs)
+    for _ in range(rounds):
+        for i, (n, sums, cost) in _round(points, {i: runs[i] for i in active}).items():
+            moved = _moved(runs[i], n, sums)
+            costs[i] = cost.sum()
+            if np.allclose(moved, runs[i], rtol=1e-6, atol=1e-9):
+                active.discard(i)
+            runs[i] = moved
+        if not active:
+            break
+    for k in counts:
+        if k not in found:
+            found[k] = runs[min((i for i in runs if tried[i][0] == k), key=costs.get)].tolist()
+    return found
 
 
 def measure(points: DataFrame, centers: dict[int, list[list[float]]]) -> DataFrame:

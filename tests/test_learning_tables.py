@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from folio.operators.cluster_count import centers_for
 from folio.operators.timeline import totals_before
 from folio.operators.together import count_together
 from folio.plans import recommender_jobs as C
@@ -56,3 +57,15 @@ def test_number_of_groups_that_sets_points_apart_best(spark, data_root, tmp_path
         assert own[0].separation == pytest.approx(separation[k])
     best = max(separation, key=separation.get)
     assert {r.k for r in rows if r.best} == {best} and spark.read.parquet(f"{tmp_path}/centers").count() == best
+
+
+def test_centres_cost_no_more_than_usual_and_few_distinct_points_are_centres(spark):
+    random = np.random.default_rng(3)
+    middles = random.uniform(-50, 50, (12, 3))
+    rows = np.repeat(middles, 40, 0) + random.normal(size=(480, 3))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "point_id long, features array<double>")
+    centers = np.array(centers_for(table, [12])[12])
+    squares = lambda c: ((rows[:, None] - c[None]) ** 2).sum(2).min(1).sum()
+    assert squares(centers) <= 1.01 * squares(middles)
+    few = table.where("point_id < 3").union(table.where("point_id < 3"))
+    assert sorted(centers_for(few, [4])[4]) == sorted(x.tolist() for x in rows[:3]) and centers_for(table.limit(0), [4]) == {4: []}
