@@ -21,6 +21,23 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert ok and (found or folder == "odd"), message
 
 
+def test_many_reviews_and_ratings_of_one_book_never_meet_one_by_one(spark, tmp_path):
+    ratings = [("u", "b", 1.0 + i % 5, 10 * (i // 2), 1) for i in range(600)] + [(None, "b", 1.0, 7, 1), ("v", "b", 2.0, 7, 1)]
+    reviews = [(i, "u", "b", 3.0, 7 * i - 500) for i in range(900)] + [(900, "v", "c", 3.0, 7), (901, None, "b", 1.0, 7)]
+    spark.createDataFrame(ratings, schemas.RATINGS).write.parquet(f"{tmp_path}/ratings.parquet")
+    (spark.createDataFrame(reviews, "review_id long, reviewer_id string, asin string, overall double, unix_review_time long")
+     .write.parquet(f"{tmp_path}/reviews.parquet"))
+    found = D.reviews_against_ratings(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "Join LeftOuter" not in plan and "Join Inner" not in plan
+    rows = {r.review_id: (r.n_ratings, r.rating, r.ts, r.status) for r in found.collect()}
+    own = [(ts, rating) for user, _, rating, ts, _ in ratings if user == "u"]
+    for number, user, _, overall, at in reviews:
+        _, ts, less = min((abs(ts - at), ts, -rating) for ts, rating in own)
+        assert rows[number] == ((600, -less, ts, "same" if -less == overall else "different") if user == "u" else (0, None, None, "missing"))
+    assert len(rows) == len(reviews)
+
+
 def test_first_event_after_each_time_equals_brute_force(spark):
     events = [(3, 100), (1, 100), (2, 250), (9, 260), (4, 5000), (None, 7), (5, None)]
     times = [None, -50, 0, 99, 100, 101, 249, 250, 259, 260, 4999, 5000, 9000] * 2
