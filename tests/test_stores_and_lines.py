@@ -6,6 +6,8 @@ import random
 import numpy as np
 
 from folio.plans import ratings_jobs, vector_jobs
+from folio.session import materialise
+from folio.sources import schemas
 from folio.sources.history_lines import parse_lines
 
 
@@ -58,3 +60,19 @@ def test_k_means_report_for_few_and_many_centres(spark, tmp_path):
         squares = ((table[:, None] - centres[None]) ** 2).sum(2)
         assert sorted(np.bincount(squares.argmin(1), minlength=k)) == sorted(rows["size"])
         assert np.isclose(squares.min(1).sum(), rows["cost"].iloc[0])
+
+
+def test_single_sorted_file_is_copied_from_ranges_sorted_in_parallel(spark, tmp_path, monkeypatch):
+    saved = []
+    monkeypatch.setattr(ratings_jobs, "materialise", lambda df: saved.append(materialise(df)) or saved[-1])
+    rows = [(f"u{i * 7919 % 5000:04}", f"b{i % 13:02}", 1.0 + i % 5, i, 1) for i in range(20_000)]
+    spark.createDataFrame(rows, schemas.RATINGS).write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ratings_jobs.sorted_ratings_and_histories(spark, str(tmp_path), f"{tmp_path}/out")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert saved[0].columns == ["user", "pair"] and saved[0].rdd.getNumPartitions() > 1
+    [part] = (tmp_path / "out" / "sorted_ratings").glob("part-*")
+    lines = [json.loads(x) for x in part.read_text().splitlines()]
+    assert [(x["user"], *x["pair"]) for x in lines] == sorted((user, item, str(rating)) for user, item, rating, *_ in rows)
