@@ -57,6 +57,30 @@ def test_equal_estimates_go_to_the_smaller_item(spark):
     assert [tuple(r) for r in found] == [("u", 1, "d", 5.0), ("u", 2, "c", 4.0), ("v", 1, "b", 3.0), ("v", 2, "c", 3.0)]
 
 
+def test_users_only_meet_items_that_can_be_better(spark):
+    users = spark.createDataFrame([(0, 1.0), (1, 1.0), (2, 1.0)], "user_idx int, length double")
+    found = spark.createDataFrame([(0, 0, 5.0), (0, 1, 4.5), (1, 0, 4.5), (1, 1, 3.5), (2, 0, 5.0)], "user_idx int, item_idx int, score double")
+    met = recommend.further_blocks(users, found, [2.0, 1.0, 0.25], 3.0, 2).select("user_idx", "item_block", "least").collect()
+    assert {tuple(r) for r in met} == {(1, 1, 3.5), (2, 1, float("-inf")), (2, 2, float("-inf"))}
+
+
+@pytest.mark.parametrize("sizes", [(2, 3, 5), (7, 4, 1)])
+def test_blocks_do_not_change_what_is_found(spark, monkeypatch, sizes):
+    random = np.random.default_rng(3)
+    make = lambda name, n: [(f"{name}{i:02}", i, [float(x) for x in random.integers(-4, 5, 3)]) for i in range(n)]
+    users, items = make("u", 11), make("i", 30)
+    cells = [(u, i, 1.0) for u, a, _ in users for i, b, _ in items if (a * b) % 3 == 1 or a == 5 and b > 3]
+    for name, size in zip(("USER_BLOCK", "ITEM_BLOCK", "FIRST_ITEMS"), sizes):
+        monkeypatch.setattr(recommend, name, size)
+    model = recommend.RatingModel(spark.createDataFrame(users, "user_id string, user_idx int, factors array<double>"),
+                                  spark.createDataFrame(items, "item_id string, item_idx int, factors array<double>"), 3.0)
+    rows = recommend.best_unread(model, spark.createDataFrame(cells, "user_id string, item_id string, rating double"), 6).collect()
+    read = {(u, i) for u, i, _ in cells}
+    expected = {(u, rank, i, -less) for u, _, x in users for rank, (less, i) in enumerate(
+        sorted((-3.0 - float(np.dot(x, y)), i) for i, _, y in items if (u, i) not in read)[:6], 1)}
+    assert {tuple(r) for r in rows} == expected and len(rows) == len(expected)
+
+
 def test_held_out_ratings_are_estimated_without_seeing_them(spark, sf001, tmp_path):
     rows = jobs.recommender_holdout(spark, sf001, f"{tmp_path}/out").collect()
     cells = jobs.latest_cells(jobs.load_ratings(spark, sf001).usable).collect()
