@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +57,16 @@ def _start(drawn: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
 
 def _sums(rows: np.ndarray, centers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weight, weighted sum of the rows, and cost of each centre."""
-    own, far = _nearest(rows, centers)
-    add = lambda values: np.bincount(own, values * weights, len(centers))
-    return add(np.ones(len(rows))), np.stack([add(x) for x in rows.T], 1), add(far)
+    terms, total = np.column_stack([-2 * centers, np.ones(len(centers)), (centers ** 2).sum(1)]), 0
+    for i in range(0, len(rows), 2000):  # stays in the processor's cache
+        some, one = rows[i:i + 2000], np.ones(len(rows[i:i + 2000]))
+        squares = terms @ np.column_stack([some, (some ** 2).sum(1), one]).T
+        far = squares.min(0)
+        own = squares == far
+        if np.count_nonzero(own) != len(some):  # several centres are as near: the first counts
+            own = np.arange(len(centers))[:, None] == squares.argmin(0)
+        total = total + own.astype(float) @ (np.column_stack([one, some, np.maximum(far, 0)]) * weights[i:i + 2000, None])
+    return total[:, 0], total[:, 1:-1], total[:, -1]
 
 
 def _moved(centers: np.ndarray, n: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -67,19 +75,20 @@ def _moved(centers: np.ndarray, n: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 def _round(points: DataFrame, runs: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """:func:`_sums` over all points for each run's centres, in one pass."""
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    width = len(next(iter(runs.values()))[0]) + 2
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {}
         for batch in batches:
-            if len(batch):
-                rows = np.stack(batch["features"].to_numpy())
+            if batch.num_rows:
+                rows = batch.column("features").flatten().to_numpy().reshape(-1, width - 2)
                 for run, centers in runs.items():
                     found = np.column_stack(_sums(rows, centers, np.ones(len(rows))))
                     total[run] = total[run] + found if run in total else found
         for run, found in total.items():
-            yield pd.DataFrame({"run": run, "cluster": range(len(found)), "sums": list(found)})
+            yield pa.RecordBatch.from_pydict({"run": [run] * len(found), "cluster": list(range(len(found))), "sums": found.tolist()})
 
-    width = len(next(iter(runs.values()))[0]) + 2
-    parts = points.select("features").mapInPandas(add, "run int, cluster int, sums array<double>")
+    parts = points.select("features").mapInArrow(add, "run long, cluster long, sums array<double>")
     found = {run: np.zeros((len(centers), width)) for run, centers in runs.items()}
     for r in parts.groupBy("run", "cluster").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(width)]).collect():
         found[r.run][r.cluster] = r[2:]

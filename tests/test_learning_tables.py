@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from folio.operators.cluster_count import centers_for
+from folio.operators.cluster_count import _nearest, _sums, centers_for
 from folio.operators.timeline import totals_before
 from folio.operators.together import count_together
 from folio.plans import recommender_jobs as C
@@ -69,3 +69,15 @@ def test_centres_cost_no_more_than_usual_and_few_distinct_points_are_centres(spa
     assert squares(centers) <= 1.01 * squares(middles)
     few = table.where("point_id < 3").union(table.where("point_id < 3"))
     assert sorted(centers_for(few, [4])[4]) == sorted(x.tolist() for x in rows[:3]) and centers_for(table.limit(0), [4]) == {4: []}
+
+
+def test_sums_of_each_centre_count_a_point_once_also_between_centres():
+    random = np.random.default_rng(4)
+    rows, weights = random.integers(-3, 4, (4500, 2)).astype(float), random.integers(1, 5, 4500).astype(float)
+    centers = np.array([[-1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [0.0, 2.0]])  # many points lie as near to two
+    own, far = _nearest(rows, centers)
+    n, sums, cost = _sums(rows, centers, weights)
+    for j in range(4):
+        mine = own == j
+        assert n[j] == weights[mine].sum() and cost[j] == pytest.approx((far * weights)[mine].sum())
+        assert sums[j].tolist() == (rows * weights[:, None])[mine].sum(0).tolist()
