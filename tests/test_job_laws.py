@@ -62,6 +62,12 @@ def test_perceptron_learns_more_than_the_commonest_label(spark, data_root):
     assert report.accuracy == report.n_correct / report.n_test > report.majority_share
 
 
+def test_perceptron_fit_reports_its_training(spark, sf001):
+    fit, parts = V.mlp_fit(spark, sf001).first(), V.split_weighted(spark, sf001)
+    assert (fit.layers, fit.n_weights, fit.n_train) == ("50-50-50-50-10", 8160, parts.where("part = 0").count())
+    assert 0 < fit.iterations <= 1000 and 0 <= fit.final_loss < np.log(10)
+
+
 def test_accuracy_is_the_share_of_right_predictions(spark, sf001):
     rows, share = V.mlp_predict(spark, sf001).collect(), V.accuracy(spark, sf001).first()
     right = sum(r.prediction == r.label for r in rows)
