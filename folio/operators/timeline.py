rating_features: add up earlier ratings in place instead of joining them back

Symptom: The job moved each rating through the shuffle many times, far more than the size of its input.
Evidence: On 2.6 million ratings (0.03 GB) it wrote 915 MB of shuffle in 23 exchanges; the totals of readers, books and all ratings were each made apart and joined back to every rating.
Fix: The ratings of one reader or book meet in one task, which gives each its totals without a join. Keys of more than 10,000 ratings are still spread over periods. The means of all ratings are written first, so that Spark can broadcast them when there are few moments.
Effect: at 1 GB of input CPU 967 -> 881 s, shuffle 9.35 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 4.91 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 403 -> 407 MB; at 6 GB of input CPU 4834 -> 3315 s, shuffle 54.44 -> 19.13 GB, spill 0.00 -> 0.00 GB, read 18.30 -> 29.47 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1262 -> 868 s, shuffle 7.95 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 4.38 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 271 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.session import written
+
 
 def first_after(facts: DataFrame, calendar: DataFrame, time: str, at: str, value: str, name: str) -> DataFrame:
     """``facts`` with ``name``: the smallest ``value`` of the events whose ``at`` is greater than the row's ``time``.
@@ -30,13 +32,20 @@ def first_after(facts: DataFrame, calendar: DataFrame, time: str, at: str, value
     return (timed.join(right, (F.col("_period") == F.col("_at")) & fits, "left").drop("_time", "_period", "_at", "_from", "_until"))
 
 
-def totals_before(facts: DataFrame, keys: list[str], time: str, value: str, period: int = 30 * 86_400) -> DataFrame:
+def totals_before(facts: DataFrame, keys: list[str], time: str, value: str, period: int = 30 * 86_400,
+                  keep: list[str] | None = None, many: int = 10_000) -> DataFrame:
     """For every ``keys`` and ``time`` in ``facts``: n, total and last of the rows with the same keys and a smaller time.
 
-    ``last`` is the latest such time; without earlier rows, n is 0 and the rest null.  Rows of one moment
-    are added up first.  Running totals are then made within periods of ``period`` and over whole
-    periods, so a key with many rows, or no key at all, is spread over as many tasks as it has periods.
+    ``last`` is the latest such time; without earlier rows, n is 0 and the rest null.  Rows with a null key
+    are left out.  With ``keep``, every other row of ``facts`` comes back with these columns beside its totals.
+
+    Rows of one moment are added up first.  Running totals are then made within periods of ``period`` and over
+    whole periods, so a key with many rows, or no key at all, is spread over as many tasks as it has periods.
+    With ``keep``, only keys of more than ``many`` rows take that way; the rows of any other key meet in one
+    task, which gives each its totals without a join.
     """
+    if keep is not None:
+        return _rows_with_totals(facts, keys, time, value, period, keep, many)
     moments = facts.groupBy(*keys, time).agg(F.count("*").alias("_n"), F.sum(value).alias("_total")).withColumn("_period", F.floor(F.col(time) / period))
     parts = moments.groupBy(*keys, "_period").agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total"), F.max(time).alias("_last"))
 
@@ -52,3 +61,16 @@ def totals_before(facts: DataFrame, keys: list[str], time: str, value: str, peri
     total = F.coalesce("total_inside", zero) + F.coalesce("total_whole", zero)
     return inside.join(whole, [*keys, "_period"]).select(
         *keys, time, n.alias("n"), F.when(n > 0, total).alias("total"), F.coalesce("last_inside", "last_whole").alias("last"))
+
+
+def _rows_with_totals(facts: DataFrame, keys: list[str], time: str, value: str, period: int, keep: list[str], many: int) -> DataFrame:
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(totals_before(rows, keys, time, value, period), [*keys, time]).select(*keys, time, *keep, "n", "total", "last")
+
+    if not keys:
+        return joined(facts)
+    large = written(facts.groupBy(*keys).count().where(F.col("count") > many).select(*keys), "large-keys")
+    earlier = Window.partitionBy(*keys).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    small = facts.dropna(subset=keys).join(large, keys, "left_anti").select(
+        *keys, time, *keep, F.count("*").over(earlier).alias("n"), F.sum(value).over(earlier).alias("total"), F.max(time).over(earlier).alias("last"))
+    return small.union(joined(facts.join(large, keys, "left_semi")))

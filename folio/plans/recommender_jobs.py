@@ -88,6 +88,10 @@ WHERE n_both >= 2 AND 1000 * n_both >= n_users
 """
 
 
+def _mean_before() -> Column:
+    return F.when(F.col("n") > 0, F.col("total") / F.col("n"))
+
+
 def rating_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every rating with what was known before it of its reader, its book and all ratings; saved for later learning.
 
@@ -96,12 +100,16 @@ def rating_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     path = f"{out_dir or new_work_dir(spark, 'rating-features')}/features"
     cells = written(load_ratings(spark, data_dir).usable.groupBy("user_id", "item_id", "ts").agg(F.max("rating").alias("rating")), "rated-moments")
-    features = cells
-    for name, keys in (("user", ["user_id"]), ("item", ["item_id"]), ("all", [])):
-        before = totals_before(cells, keys, "ts", "rating").select(
-            *keys, "ts", F.col("n").alias(f"{name}_n"), (F.col("total") / F.col("n")).alias(f"{name}_mean"), F.col("last").alias(f"{name}_last_ts"))
-        features = features.join(before, [*keys, "ts"])
-    (features.select("user_id", "item_id", "ts", "rating", "user_n", "user_mean", "user_last_ts", "item_n", "item_mean", "all_mean")
+    of_reader = totals_before(cells, ["user_id"], "ts", "rating", keep=["item_id", "rating"]).select(
+        "user_id", "item_id", "ts", "rating", F.col("n").alias("user_n"), _mean_before().alias("user_mean"), F.col("last").alias("user_last_ts"))
+    # Ratings without a reader get no row, but count for their book.
+    rated = written(of_reader.unionByName(cells.where("user_id IS NULL"), allowMissingColumns=True), "reader-features")
+    of_reader_and_book = totals_before(rated, ["item_id"], "ts", "rating", keep=["user_id", "rating", "user_n", "user_mean", "user_last_ts"]).where(
+        "user_id IS NOT NULL").withColumns({"item_n": F.col("n"), "item_mean": _mean_before()}).drop("n", "total", "last")
+    # Written, it has a known size: with few moments, Spark joins it without moving the ratings again.
+    of_all = written(totals_before(cells, [], "ts", "rating").select("ts", _mean_before().alias("all_mean")), "means-before")
+    (of_reader_and_book.join(of_all, "ts")
+     .select("user_id", "item_id", "ts", "rating", "user_n", "user_mean", "user_last_ts", "item_n", "item_mean", "all_mean")
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 

@@ -8,7 +8,7 @@ from folio.operators.timeline import totals_before
 from folio.operators.together import count_together
 from folio.plans import recommender_jobs as C
 from folio.plans import vector_jobs as V
-from tests.oracle import duck, rows_of_spark, rows_of_sql, same_rows, table_folder
+from tests.oracle import canon, duck, rows_of_spark, rows_of_sql, same_rows, table_folder
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -42,6 +42,36 @@ def test_totals_before_each_moment_whatever_the_periods(spark):
         assert {tuple(r) for r in totals_before(facts, ["who"], "ts", "value", period).collect()} == {expected(w, t) for w, t, _ in rows}
 
 
+def test_rows_keep_their_columns_beside_the_totals_before_them(spark):
+    rows = [("a", t, float(t % 4), i) for i, t in enumerate((-9, -1, 0, 3, 3, 3, 10, 11, 25, 40))] + [("b", 3, 1.0, 10), ("b", 3, 1.0, 10), (None, 1, 1.0, 11), (None, 2, 1.0, 12)]
+    facts = spark.createDataFrame(rows, "who string, ts long, value double, mark int")
+
+    def expected(who, t, mark, same_key):
+        earlier = [(ts, x) for w, ts, x, _ in rows if same_key(w, who) and ts < t]
+        return (t, mark, len(earlier), *((sum(x for _, x in earlier), max(ts for ts, _ in earlier)) if earlier else (None, None)))
+
+    own = sorted(((w, *expected(w, t, m, lambda a, b: a == b)) for w, t, _, m in rows if w), key=repr)
+    for many in (0, 5, 100):  # all keys, one key or none have many rows
+        assert sorted((tuple(r) for r in totals_before(facts, ["who"], "ts", "value", 10, ["mark"], many).collect()), key=repr) == own
+    everyone = sorted((expected(w, t, m, lambda a, b: True) for w, t, _, m in rows), key=repr)
+    assert sorted((tuple(r) for r in totals_before(facts, [], "ts", "value", 10, ["mark"]).collect()), key=repr) == everyone
+
+
+def test_rows_of_small_keys_move_once_for_their_totals(spark):
+    facts = spark.range(1000).selectExpr("id % 50 AS who", "id AS ts", "id * 0.5D AS value", "id AS mark")
+    found = totals_before(facts, ["who"], "ts", "value", keep=["mark"])
+    assert len(found.collect()) == 1000
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+def test_ratings_without_reader_or_book_only_count_for_the_other(spark, tmp_path):
+    rows = [("u", "x", 5.0, 10), ("u", "x", 5.0, 10), ("u", "x", 3.0, 10), (None, "x", 2.0, 11), ("u", None, 1.0, 12), ("u", "x", 4.0, 13), ("v", "x", 4.0, 13), ("v", "y", None, 14), ("v", "y", 4.0, None)]
+    spark.createDataFrame([(*r, 1) for r in rows], "user_id string, item_id string, rating double, ts long, batch int").write.parquet(f"{tmp_path}/ratings.parquet")
+    assert sorted(rows_of_spark(C.rating_features(spark, str(tmp_path), str(tmp_path / "out")))) == [
+        ("u", "x", 10, 5.0, 0, None, None, 0, None, None), ("u", "x", 13, 4.0, 2, 3.0, 12, 2, 3.5, canon(8 / 3)), ("v", "x", 13, 4.0, 0, None, None, 2, 3.5, canon(8 / 3))]
+
+
 def test_number_of_groups_that_sets_points_apart_best(spark, data_root, tmp_path):
     path = table_folder(data_root, "sf0.01")
     rows = V.choose_cluster_count(spark, path, str(tmp_path), counts=(2, 4, 8)).collect()
