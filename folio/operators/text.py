hashing_vectorize: clean the reviews once for all steps of stemming

Symptom: The job shuffled the full text of the reviews three times before it hashed anything.
Evidence: On 80,000 reviews (0.02 GB) it wrote 160 MB of shuffle; three stages each read the reviews again and wrote 27 MB to remove repeated ones, for the vocabulary, for the stems and for the labels.
Fix: stem_corpus writes the prepared corpus first, and its steps read that copy. All jobs that stem reviews gain from this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 736 -> 526 s, shuffle 1.58 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.36 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 944 -> 944 MB; at 6 GB of input CPU 3242 -> 1790 s, shuffle 9.50 -> 6.25 GB, spill 2.78 -> 3.02 GB, read 2.99 -> 2.20 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 698 -> 539 s, shuffle 1.58 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.36 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 944 -> 944 MB.

@@ -92,12 +92,14 @@ def token_stems(corpus: DataFrame, tokens_col: str = "tokens") -> DataFrame:
 def stem_corpus(corpus: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Replace each token by the stem of its lower-case form, order kept.
 
+    The corpus is written first, so that what makes it runs once for all steps below.
     Tokens are exploded with their position, the distinct vocabulary is stemmed
     once and written, joined back - Spark broadcasts it while it is small and splits
     popular tokens beyond that - and stems are regrouped per review in
     position order.
     Reviews without tokens keep an empty list.
     """
+    corpus = written(corpus.select("review_id", tokens_col, "class_label"), "corpus")
     flat = corpus.select("review_id", F.posexplode(tokens_col).alias("pos", "t")).select(
         "review_id", "pos", F.lower("t").alias("token"))
     vocab = written(stem_table(flat.select("token").distinct(), "token", "stem"), "stems")

@@ -60,3 +60,8 @@ def test_kmeans_stream_moves_centres_per_micro_batch(spark, tmp_path):
     rows = sorted(out.collect(), key=lambda r: r.center[0])
     assert sum(r.weight for r in rows) == 12
     assert rows[0].center[0] < 1.0 and rows[1].center[0] > 9.0
+
+
+def test_reviews_are_cleaned_once_for_all_steps_of_stemming(spark, sf001):
+    plan = T.hashing_vectorize(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "review_text" not in plan and "overall" not in plan  # the plan starts from the written corpus

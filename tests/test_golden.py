@@ -95,6 +95,14 @@ def test_stemmed_corpus_keeps_order_and_empty_lists(spark):
     assert got == {1: ["book", "", "poni", "cat"], 2: []}
 
 
+def test_stemmed_corpus_of_repeated_and_missing_ids_and_tokens(spark):
+    rows = [(3, ["cats", "a"], 1), (3, ["Dogs"], 0), (4, None, 1), (5, [None, "cats"], None), (None, ["cats"], 1), (None, ["cats"], 1)]
+    corpus = spark.createDataFrame(rows, "review_id bigint, tokens array<string>, class_label int")
+    got = sorted(((r.review_id, r.stems, r.class_label) for r in TX.stem_corpus(corpus).collect()), key=repr)
+    both = ["cat", "dog", "a"]  # rows that share an id share their stems, by position
+    assert got == [(3, both, 0), (3, both, 1), (4, [], 1), (5, ["cat"], None), (None, [], 1), (None, [], 1)]
+
+
 def _three_documents(spark):
     words = spark.createDataFrame([(1, ["good", "good", "book"], 1), (2, ["good", "read"], 1), (3, ["bad", "book"], 0)],
                                   "review_id bigint, words array<string>, class_label int")
