hashing_tf: shuffle whole reviews instead of the stems of their tokens

Symptom: The job shuffled each review's stems with their positions, several times the size of the text, to put the reviews together again.
Evidence: On 80,000 reviews (0.02 GB) the job wrote 160 MB of shuffle, 77 MB of it for this step. Writing the corpus once, the change before this one, took away 55 MB and left this step as the largest.
Fix: With a vocabulary of up to 100,000 tokens, which is broadcast, stem_corpus shuffles whole reviews by id before it splits them into tokens. Labels stay with their reviews, so they are no longer joined back. A larger vocabulary is joined as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 608 -> 500 s, shuffle 1.58 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.36 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 2997 -> 1782 s, shuffle 9.50 -> 6.25 GB, spill 3.13 -> 3.02 GB, read 2.99 -> 2.20 GB, longest task 40 -> 50 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 666 -> 460 s, shuffle 1.58 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.36 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -89,7 +89,7 @@ def token_stems(corpus: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     return stem_table(counts, "token", "stem").select("token", "stem", "n_occurrences")
 
 
-def stem_corpus(corpus: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def stem_corpus(corpus: DataFrame, tokens_col: str = "tokens", small_vocabulary: int = 100_000) -> DataFrame:
     """Replace each token by the stem of its lower-case form, order kept.
 
     The corpus is written first, so that what makes it runs once for all steps below.
@@ -97,23 +97,21 @@ def stem_corpus(corpus: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     once and written, joined back - Spark broadcasts it while it is small and splits
     popular tokens beyond that - and stems are regrouped per review in
     position order.
-    Reviews without tokens keep an empty list.
+    Reviews without tokens or without an id keep an empty list.
     """
     corpus = written(corpus.select("review_id", tokens_col, "class_label"), "corpus")
-    flat = corpus.select("review_id", F.posexplode(tokens_col).alias("pos", "t")).select(
-        "review_id", "pos", F.lower("t").alias("token"))
-    vocab = written(stem_table(flat.select("token").distinct(), "token", "stem"), "stems")
-    regrouped = (
-        flat.join(vocab, "token")
-        .groupBy("review_id")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("_s"))
-        .select("review_id", F.transform("_s", lambda x: x["stem"]).alias("stems"))
-    )
-    return (
-        corpus.select("review_id", "class_label").join(regrouped, "review_id", "left")
-        .select("review_id", F.coalesce("stems", F.array().cast("array<string>")).alias("stems"),
-                "class_label")
-    )
+    distinct = corpus.select(F.explode(tokens_col).alias("t")).select(F.lower("t").alias("token")).distinct()
+    vocab = written(stem_table(distinct, "token", "stem"), "stems")
+    if vocab.count() <= small_vocabulary:
+        # Whole reviews are shuffled instead of their stems one by one: no later step parts them again.
+        corpus, vocab = corpus.repartition("review_id"), F.broadcast(vocab)
+    flat = corpus.select("review_id", "class_label", F.posexplode_outer(tokens_col).alias("pos", "t")).withColumn("token", F.lower("t"))
+    is_first = F.coalesce("pos", F.lit(0)) == 0
+    regrouped = flat.join(vocab, "token", "left").groupBy("review_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("stem").isNotNull(), F.struct("pos", "stem")))).alias("_s"),
+        F.collect_list(F.when(is_first, F.struct("class_label"))).alias("_reviews"))
+    stems = F.when(F.col("review_id").isNotNull(), F.transform("_s", lambda x: x["stem"])).otherwise(F.array().cast("array<string>"))
+    return regrouped.select("review_id", stems.alias("stems"), F.inline("_reviews"))
 
 
 def text_label_pairs(stemmed: DataFrame) -> DataFrame:

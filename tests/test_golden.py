@@ -98,9 +98,17 @@ def test_stemmed_corpus_keeps_order_and_empty_lists(spark):
 def test_stemmed_corpus_of_repeated_and_missing_ids_and_tokens(spark):
     rows = [(3, ["cats", "a"], 1), (3, ["Dogs"], 0), (4, None, 1), (5, [None, "cats"], None), (None, ["cats"], 1), (None, ["cats"], 1)]
     corpus = spark.createDataFrame(rows, "review_id bigint, tokens array<string>, class_label int")
-    got = sorted(((r.review_id, r.stems, r.class_label) for r in TX.stem_corpus(corpus).collect()), key=repr)
     both = ["cat", "dog", "a"]  # rows that share an id share their stems, by position
-    assert got == [(3, both, 0), (3, both, 1), (4, [], 1), (5, ["cat"], None), (None, [], 1), (None, [], 1)]
+    for small_vocabulary in (0, 100):
+        got = sorted(((r.review_id, r.stems, r.class_label) for r in TX.stem_corpus(corpus, small_vocabulary=small_vocabulary).collect()), key=repr)
+        assert got == [(3, both, 0), (3, both, 1), (4, [], 1), (5, ["cat"], None), (None, [], 1), (None, [], 1)]
+
+
+def test_reviews_are_shuffled_once_to_get_their_stems(spark):
+    corpus = spark.createDataFrame([(1, ["cats"], 1), (2, ["dogs"], 0)], "review_id bigint, tokens array<string>, class_label int")
+    plan = TX.stem_corpus(corpus)._jdf.queryExecution().executedPlan().toString()
+    after, _, before = plan.partition("Exchange hashpartitioning")
+    assert "posexplode" in after and "Exchange hashpartitioning" not in before
 
 
 def _three_documents(spark):
